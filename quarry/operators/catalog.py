@@ -180,3 +180,71 @@ def integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the catalog tables as views.
+
+REPOSITORY_OF_PROJECTS_SQL = """
+SELECT p.id, coalesce(r.repository_id, 0) AS repository_id, coalesce(r.url, '') AS repository_url
+FROM projects p LEFT JOIN repositories r ON upper(r.name) = upper(p.download_repository_folder)
+"""
+
+STUDY_NUMBERS_SQL = """
+SELECT id, upper(coalesce(
+  nullif(regexp_extract(coalesce(download_project_folder, ''), '(?i)FSD\\d+'), ''),
+  nullif(regexp_extract(coalesce(project_url, ''), '(?i)FSD\\d+'), ''),
+  nullif(regexp_extract(coalesce(doi, ''), '(?i)FSD\\d+'), ''), '')) AS study_number
+FROM projects
+"""
+
+CURRENT_PROJECTS_SQL = """
+WITH k AS (SELECT *, coalesce(nullif(doi, ''), project_url) AS natural_key FROM projects),
+r AS (SELECT *, row_number() OVER (PARTITION BY repository_id, natural_key ORDER BY run_id DESC, id DESC) AS rn,
+             count(*) OVER (PARTITION BY repository_id, natural_key) AS versions FROM k)
+SELECT id, repository_id, natural_key, run_id, title, versions FROM r WHERE rn = 1
+"""
+
+RUN_CHANGES_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM projects),
+b AS (SELECT max(run_id) AS b FROM runs),
+a AS (SELECT max(run_id) AS a FROM runs WHERE run_id < (SELECT b FROM b)),
+k AS (SELECT repository_id, coalesce(nullif(doi, ''), project_url) AS natural_key, id, run_id FROM projects),
+s AS (SELECT repository_id, natural_key,
+             bool_or(run_id = (SELECT a FROM a)) AS in_a, bool_or(run_id = (SELECT b FROM b)) AS in_b,
+             min(id) FILTER (WHERE run_id = (SELECT a FROM a) OR run_id = (SELECT b FROM b)) AS id
+      FROM k GROUP BY 1, 2)
+SELECT repository_id, natural_key, CASE WHEN in_b THEN 'added' ELSE 'removed' END AS change, id
+FROM s WHERE coalesce(in_a, false) <> coalesce(in_b, false)
+"""
+
+INTEGRITY_VIOLATIONS_SQL = """
+SELECT 'files' AS table_name, 'orphan' AS "check", id AS row_id, NULL::VARCHAR AS "column" FROM files
+  WHERE project_id IS NULL OR project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL)
+UNION ALL SELECT 'keywords', 'orphan', id, NULL FROM keywords
+  WHERE project_id IS NULL OR project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL)
+UNION ALL SELECT 'person_role', 'orphan', id, NULL FROM person_role
+  WHERE project_id IS NULL OR project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL)
+UNION ALL SELECT 'licenses', 'orphan', id, NULL FROM licenses
+  WHERE project_id IS NULL OR project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL)
+UNION ALL SELECT 'projects', 'duplicate_id', id, NULL FROM projects WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'files', 'duplicate_id', id, NULL FROM files WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'keywords', 'duplicate_id', id, NULL FROM keywords WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'person_role', 'duplicate_id', id, NULL FROM person_role WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'licenses', 'duplicate_id', id, NULL FROM licenses WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'projects', 'null', id, c FROM (
+  SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN repository_id IS NULL THEN 'repository_id' END,
+                     CASE WHEN repository_url IS NULL THEN 'repository_url' END]) AS c FROM projects) WHERE c IS NOT NULL
+UNION ALL SELECT 'files', 'null', id, c FROM (
+  SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN project_id IS NULL THEN 'project_id' END,
+                     CASE WHEN file_name IS NULL THEN 'file_name' END]) AS c FROM files) WHERE c IS NOT NULL
+UNION ALL SELECT 'keywords', 'null', id, c FROM (
+  SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN project_id IS NULL THEN 'project_id' END,
+                     CASE WHEN keyword IS NULL THEN 'keyword' END]) AS c FROM keywords) WHERE c IS NOT NULL
+UNION ALL SELECT 'person_role', 'null', id, c FROM (
+  SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN project_id IS NULL THEN 'project_id' END,
+                     CASE WHEN name IS NULL THEN 'name' END, CASE WHEN role IS NULL THEN 'role' END]) AS c
+  FROM person_role) WHERE c IS NOT NULL
+UNION ALL SELECT 'licenses', 'null', id, c FROM (
+  SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN project_id IS NULL THEN 'project_id' END,
+                     CASE WHEN license IS NULL THEN 'license' END]) AS c FROM licenses) WHERE c IS NOT NULL
+"""

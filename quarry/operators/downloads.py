@@ -206,3 +206,193 @@ def download_queue(file_records: DataFrame) -> DataFrame:
     has_url = F.coalesce(F.col("file_url"), F.lit("")) != ""
     return file_records.withColumn("queued", has_url).withColumn(
         "status", F.when(has_url, F.col("status")).otherwise(F.lit(vocab.FAILED_LOGIN)))
+
+
+# Reference SQL (DuckDB dialect) over the landed download tables as views.
+# Heads are read as text with non-printable bytes escaped, which keeps every
+# ASCII marker the sniffing rules look for.
+
+_HEAD = "coalesce(head, ''::BLOB)::VARCHAR"
+_IS_HTML = ("(contains(lower({h}), '<html') OR contains(lower({h}), '<!doctype') "
+            "OR (coalesce({n}, '') LIKE '%.xml' AND NOT starts_with({h}, '<')))")
+_BAD_ZIP = "(coalesce({n}, '') LIKE '%.zip' AND NOT starts_with({h}, 'PK'))"
+
+ATTEMPT_VERDICTS_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (file_id, run_id, attempt) * FROM download_attempts),
+f AS (SELECT *, lower(coalesce(final_url, '')) AS u, lower(coalesce(content_type, '')) AS t,
+             coalesce(content_length > 524288000, false) AS d_large,
+             coalesce(received_bytes > 524288000, false) AS r_large,
+             {_IS_HTML.format(h=_HEAD, n='file_name')} AS html,
+             {_BAD_ZIP.format(h=_HEAD, n='file_name')} AS zip_bad FROM a)
+SELECT file_id, run_id, attempt, CASE WHEN upper(method) = 'POST' THEN
+  CASE WHEN http_status IS NULL THEN 'RETRY'
+       WHEN http_status IN (401, 403) THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN http_status = 404 THEN 'FAILED_SERVER_UNRESPONSIVE'
+       WHEN http_status >= 400 THEN 'RETRY'
+       WHEN contains(t, 'text/html') THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN d_large THEN 'FAILED_TOO_LARGE'
+       WHEN r_large THEN 'FAILED_TOO_LARGE'
+       WHEN html THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN zip_bad THEN 'FAILED_LOGIN_REQUIRED'
+       ELSE 'SUCCEEDED' END
+ELSE
+  CASE WHEN http_status IS NULL THEN 'RETRY'
+       WHEN contains(u, 'login') OR contains(u, 'signin') OR contains(u, 'auth') THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN http_status IN (401, 403) THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN http_status = 404 THEN 'FAILED_SERVER_UNRESPONSIVE'
+       WHEN http_status >= 400 THEN 'RETRY'
+       WHEN contains(t, 'text/html') AND NOT (source <> 'FSD' AND (file_name LIKE '%.html' OR file_name LIKE '%.htm'))
+         THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN source = 'FSD' AND html THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN d_large THEN 'FAILED_TOO_LARGE'
+       WHEN html THEN 'FAILED_LOGIN_REQUIRED'
+       WHEN r_large THEN 'FAILED_TOO_LARGE'
+       WHEN zip_bad THEN 'FAILED_LOGIN_REQUIRED'
+       ELSE 'SUCCEEDED' END
+END AS verdict, method, http_status, retry_after, fetched_at, file_url, source, final_url,
+content_length, received_bytes FROM f
+"""
+
+_WAIT = """CASE WHEN upper(method) = 'POST' THEN 2 * attempt
+  WHEN http_status = 429 THEN CASE WHEN regexp_matches(trim(coalesce(retry_after, '')), '^[+-]?[0-9]+$')
+                                    AND CAST(trim(retry_after) AS BIGINT) <> 0
+                               THEN CAST(trim(retry_after) AS BIGINT) + 5 ELSE least(30 * attempt, 300) END
+  WHEN http_status = 503 THEN 15 * attempt ELSE 0 END"""
+
+RETRY_WAITS_SQL = f"""
+WITH v AS ({ATTEMPT_VERDICTS_SQL})
+SELECT file_id, run_id, attempt, CAST({_WAIT} AS BIGINT) AS wait_seconds FROM v WHERE verdict = 'RETRY'
+"""
+
+DOWNLOAD_OUTCOMES_SQL = f"""
+WITH v AS ({ATTEMPT_VERDICTS_SQL}),
+g AS (SELECT file_id, run_id, min(attempt) FILTER (WHERE verdict <> 'RETRY') AS d, max(attempt) AS last_attempt,
+             bool_or(coalesce(file_url, '') = '') AS no_url, arg_min(source, attempt) AS source
+      FROM v WHERE attempt BETWEEN 1 AND 3 GROUP BY 1, 2)
+SELECT g.file_id, g.run_id,
+       CASE WHEN d IS NOT NULL AND NOT no_url THEN v.verdict ELSE 'FAILED_SERVER_UNRESPONSIVE' END AS status,
+       CAST(CASE WHEN d IS NOT NULL AND NOT no_url THEN d ELSE last_attempt END AS INTEGER) AS attempts_used,
+       g.source
+FROM g LEFT JOIN v ON v.file_id = g.file_id AND v.run_id = g.run_id AND v.attempt = g.d
+"""
+
+RETRY_QUEUE_SQL = f"""
+WITH v AS ({ATTEMPT_VERDICTS_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY file_id, run_id ORDER BY attempt DESC) AS rn,
+             count(*) FILTER (WHERE verdict <> 'RETRY') OVER (PARTITION BY file_id, run_id) AS decided FROM v)
+SELECT file_id, run_id, CAST(attempt + 1 AS INTEGER) AS next_attempt, CAST({_WAIT} AS BIGINT) AS wait_seconds,
+       fetched_at + to_seconds(CAST({_WAIT} AS BIGINT)) AS retry_at
+FROM l WHERE rn = 1 AND verdict = 'RETRY' AND decided = 0 AND attempt < 3
+"""
+
+STATUS_BY_SOURCE_SQL = f"""
+WITH o AS ({DOWNLOAD_OUTCOMES_SQL})
+SELECT source, status, count(*) AS files,
+       count(*) / sum(count(*)) OVER (PARTITION BY source) AS share FROM o GROUP BY source, status
+"""
+
+LOGIN_WALLS_SQL = f"""
+WITH v AS ({ATTEMPT_VERDICTS_SQL})
+SELECT source, coalesce(regexp_extract(lower(coalesce(final_url, '')), '^.*?://([^/?]*)', 1), '') AS host,
+       count(*) AS attempts, count(DISTINCT file_id) AS files
+FROM v WHERE verdict = 'FAILED_LOGIN_REQUIRED' GROUP BY 1, 2
+"""
+
+OVERSIZED_FILES_SQL = f"""
+WITH v AS ({ATTEMPT_VERDICTS_SQL}), o AS ({DOWNLOAD_OUTCOMES_SQL}),
+g AS (SELECT file_id, run_id, max(content_length) AS max_declared, max(received_bytes) AS max_received,
+             bool_or(coalesce(content_length > 524288000, false) OR coalesce(received_bytes > 524288000, false)) AS big
+      FROM v GROUP BY 1, 2)
+SELECT g.file_id, g.run_id, max_declared, max_received, o.status FROM g
+LEFT JOIN o ON o.file_id = g.file_id AND o.run_id = g.run_id WHERE big
+"""
+
+PAYLOAD_FLAGS_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (file_id, path) 'stored' AS origin, file_id, path, 0 AS attempt,
+                  string_split(path, '/')[-1] AS name, head FROM stored_payloads WHERE head IS NOT NULL),
+a AS (SELECT DISTINCT ON (file_id, run_id, attempt) 'attempt' AS origin, file_id, '' AS path, attempt,
+             file_name AS name, head FROM download_attempts WHERE head IS NOT NULL),
+b AS (SELECT DISTINCT ON (origin, file_id, path, attempt) * FROM (SELECT * FROM s UNION ALL SELECT * FROM a))
+SELECT origin, file_id, path, CAST(attempt AS INTEGER) AS attempt,
+       {_IS_HTML.format(h="head::VARCHAR", n='name')} AS is_html,
+       {_BAD_ZIP.format(h="head::VARCHAR", n='name')} AS bad_zip FROM b
+"""
+
+STORED_PAYLOADS_SQL = """
+SELECT DISTINCT ON (path, file_id) source, path, file_id, length, head AS head500, length = 0 AS empty
+FROM stored_payloads
+"""
+
+STORAGE_USAGE_SQL = """
+WITH d AS (SELECT DISTINCT ON (path, file_id) * FROM stored_payloads),
+p AS (SELECT source, path, max(length) AS length FROM d GROUP BY source, path)
+SELECT source, coalesce(string_split(path, '/')[2], '') AS folder, count(*) AS payloads,
+       CAST(sum(length) AS BIGINT) AS bytes FROM p GROUP BY 1, 2
+"""
+
+PAYLOAD_PROBLEMS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (path, file_id) *, string_split(path, '/')[-1] AS name FROM stored_payloads),
+sh AS (SELECT path FROM d GROUP BY path HAVING count(DISTINCT file_id) > 1),
+f AS (SELECT path, file_id, {_IS_HTML.format(h=_HEAD, n='name')} AS is_html,
+             {_BAD_ZIP.format(h=_HEAD, n='name')} AS bad_zip, length = 0 AS empty,
+             path IN (SELECT path FROM sh) AS shared_path FROM d)
+SELECT * FROM f WHERE is_html OR bad_zip OR empty OR shared_path
+"""
+
+PENDING_FILES_SQL = """
+SELECT f.id, f.file_name, f.file_type, f.status, f.project_id, p.repository_url, p.download_repository_folder,
+       p.download_project_folder, p.project_url
+FROM files f JOIN projects p ON p.id = f.project_id
+WHERE f.status IS NOT NULL AND f.status NOT IN ('SUCCEEDED', 'FAILED_LOGIN_REQUIRED', 'FAILED_TOO_LARGE')
+"""
+
+MERGED_FILE_STATUS_SQL = """
+WITH u AS (SELECT file_id, arg_max({'s': status}, seq).s AS status FROM status_updates GROUP BY file_id)
+SELECT f.id, f.project_id, f.file_name, f.file_type,
+       CASE WHEN u.file_id IS NOT NULL THEN u.status ELSE f.status END AS status, f.run_id
+FROM files f LEFT JOIN u ON u.file_id = f.id
+"""
+
+_SEG = """(CASE WHEN x IN ('.', '..') THEN '_' ELSE x END)"""
+
+
+def _safe_sql(c: str) -> str:
+    s = f"regexp_replace(coalesce({c}, ''), '[^A-Za-z0-9._ ()\\-]', '_', 'g')"
+    cut = (f"(CASE WHEN contains({s}, '.') THEN left(left({s}, length({s}) - length(string_split({s}, '.')[-1]) - 1), 95)"
+           f" || '.' || string_split({s}, '.')[-1] ELSE left({s}, 100) END)")
+    return f"(CASE WHEN {cut} IN ('.', '..') THEN '_' ELSE {cut} END)"
+
+
+FILE_PATHS_SQL = f"""
+SELECT f.id AS file_id,
+       {_safe_sql('r.name')} || '/' ||
+       {_safe_sql("CASE WHEN coalesce(p.download_project_folder, '') <> '' THEN p.download_project_folder ELSE CAST(p.id AS VARCHAR) END")}
+       || '/' || (CASE WHEN {_safe_sql('f.file_name')} = '' THEN 'file' ELSE {_safe_sql('f.file_name')} END) AS path
+FROM files f JOIN projects p ON p.id = f.project_id JOIN repositories r ON r.repository_id = p.repository_id
+"""
+
+PROJECT_MANIFEST_SQL = f"""
+WITH p AS ({FILE_PATHS_SQL})
+SELECT f.project_id, f.id, CAST(row_number() OVER (PARTITION BY f.project_id ORDER BY f.id) AS INTEGER) AS file_rank,
+       f.file_name, f.file_type, f.status, p.path
+FROM files f JOIN p ON p.file_id = f.id
+"""
+
+_VALID_HELD = f"""SELECT DISTINCT path FROM stored_payloads
+  WHERE length > 0 AND NOT {_IS_HTML.format(h=_HEAD, n="string_split(path, '/')[-1]")}"""
+
+HELD_OR_QUEUED_SQL = f"""
+WITH pend AS ({PENDING_FILES_SQL}), p AS ({FILE_PATHS_SQL}), h AS ({_VALID_HELD})
+SELECT pend.id AS file_id, p.path,
+       CASE WHEN p.path IN (SELECT path FROM h) THEN 'SUCCEEDED' ELSE 'QUEUED' END AS status
+FROM pend LEFT JOIN p ON p.file_id = pend.id
+"""
+
+RESUME_QUEUE_SQL = f"""
+WITH m AS ({MERGED_FILE_STATUS_SQL}),
+pend AS (SELECT m.* FROM m JOIN projects pr ON pr.id = m.project_id
+         WHERE m.status IS NOT NULL AND m.status NOT IN ('SUCCEEDED', 'FAILED_LOGIN_REQUIRED', 'FAILED_TOO_LARGE')),
+p AS ({FILE_PATHS_SQL}), h AS ({_VALID_HELD})
+SELECT pend.id, pend.project_id, pend.status, p.path FROM pend LEFT JOIN p ON p.file_id = pend.id
+WHERE p.path IS NULL OR p.path NOT IN (SELECT path FROM h)
+"""

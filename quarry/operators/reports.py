@@ -174,3 +174,112 @@ def harvest_summary(json_records: DataFrame, json_files: DataFrame, oai_records:
         "run_id", "source", F.coalesce("projects", F.lit(0)).cast("bigint").alias("projects"),
         F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
         F.coalesce("open_studies", F.lit(0)).cast("bigint").alias("open_studies"))
+
+
+# Reference SQL (DuckDB dialect) over the catalog tables as views, stating what
+# the reports above return. Tests compare each report with its statement.
+
+CATALOG_STATS_SQL = """
+SELECT (SELECT count(*) FROM projects) AS total_projects,
+       (SELECT count(*) FROM files) AS total_files,
+       (SELECT count(*) FROM files WHERE status = 'SUCCEEDED') AS succeeded,
+       (SELECT count(*) FROM files WHERE status = 'FAILED_SERVER_UNRESPONSIVE') AS failed_server,
+       (SELECT count(*) FROM files WHERE status = 'FAILED_LOGIN_REQUIRED') AS failed_login,
+       (SELECT count(*) FROM files WHERE status = 'FAILED_TOO_LARGE') AS failed_large,
+       (SELECT count(*) FROM keywords) AS total_keywords,
+       (SELECT count(*) FROM person_role) AS total_persons,
+       (SELECT count(*) FROM licenses) AS total_licenses
+"""
+
+PROJECTS_PER_REPOSITORY_SQL = """
+SELECT repository_url, count(*) AS projects FROM projects GROUP BY repository_url
+"""
+
+DUPLICATE_DOIS_SQL = """
+SELECT doi, count(*) AS rows, count(DISTINCT run_id) AS runs, min(id) AS first_id
+FROM projects WHERE doi IS NOT NULL AND doi <> '' GROUP BY doi HAVING count(*) > 1
+"""
+
+PROJECTS_WITHOUT_FILES_SQL = """
+SELECT id, repository_id, doi, project_url, run_id FROM projects p
+WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.project_id = p.id)
+"""
+
+_FILE_TYPE = "CASE WHEN contains(coalesce(file_name, ''), '.') THEN lower(string_split(file_name, '.')[-1]) ELSE '' END"
+_QDA_LIST = "('qdpx','qdc','mqda','mqbac','mqtc','mqex','mqmtr','mx24','mx24bac','mc24','mex24','mx22','mex22','mx20','mx18','mx12','mx11','mx5','mx4','mx3','mx2','m2k','loa','sea','mtr','mod','nvp','nvpx','atlasproj','hpr7','ppj','pprj','qlt','f4p','qpd')"
+_PRIMARY_LIST = "('pdf','txt','rtf','docx','doc','odt','mp3','mp4','wav','m4a','jpg','jpeg','png','tiff','xlsx','xls','csv')"
+
+FILE_CLASSES_SQL = f"""
+WITH t AS (SELECT id, {_FILE_TYPE} AS file_type FROM files)
+SELECT id, file_type, file_type IN {_QDA_LIST} AS is_qda,
+       file_type NOT IN {_QDA_LIST} AND file_type IN {_PRIMARY_LIST} AS is_primary,
+       file_type NOT IN {_QDA_LIST} AND file_type NOT IN {_PRIMARY_LIST} AS is_additional
+FROM t
+"""
+
+FILE_TYPE_COUNTS_SQL = f"""
+WITH t AS (SELECT *, {_FILE_TYPE} AS ft FROM files)
+SELECT ft AS file_type,
+       CASE WHEN ft IN {_QDA_LIST} THEN 'qda' WHEN ft IN {_PRIMARY_LIST} THEN 'primary' ELSE 'additional' END
+         AS file_class,
+       count(*) AS files, count(*) FILTER (WHERE status = 'SUCCEEDED') AS succeeded,
+       count(DISTINCT project_id) AS projects
+FROM t GROUP BY ft
+"""
+
+QDA_INVENTORY_SQL = f"""
+WITH t AS (SELECT f.*, {_FILE_TYPE} AS ft FROM files f),
+c AS (SELECT *, ft IN {_QDA_LIST} AS q, ft NOT IN {_QDA_LIST} AND ft IN {_PRIMARY_LIST} AS p FROM t)
+SELECT c.project_id, pr.repository_id,
+       count(*) FILTER (WHERE q) AS qda_files, count(*) FILTER (WHERE p) AS primary_files,
+       count(*) FILTER (WHERE NOT q AND NOT p) AS other_files,
+       count(*) FILTER (WHERE q AND status = 'SUCCEEDED') AS qda_succeeded,
+       coalesce(list_sort(list_distinct(list(ft) FILTER (WHERE q))), []) AS qda_types
+FROM c JOIN projects pr ON pr.id = c.project_id GROUP BY c.project_id, pr.repository_id
+"""
+
+# Unicode white space as Python's str.strip sees it, for DuckDB's regular expressions.
+_WS_SQL = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+KEYWORD_COUNTS_SQL = f"""
+WITH k AS (SELECT lower(regexp_replace(keyword, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')) AS kw, project_id FROM keywords)
+SELECT kw AS keyword, count(DISTINCT project_id) AS projects, count(*) AS rows FROM k WHERE kw <> '' GROUP BY kw
+"""
+
+AUTHOR_COUNTS_SQL = f"""
+WITH a AS (SELECT regexp_replace(name, '^({_WS_SQL}|,)+|({_WS_SQL}|,)+$', '', 'g') AS n, project_id
+           FROM person_role WHERE role = 'AUTHOR')
+SELECT n AS name, count(DISTINCT project_id) AS projects FROM a WHERE n <> '' GROUP BY n
+"""
+
+_OPEN_SQL = ("regexp_matches(lower(coalesce({c}, '')), "
+             "'cc0|cc by|cc-by|creative commons|public domain|open data commons|odc|pddl|odbl|mit|apache|gpl')")
+
+OPEN_ACCESS_SHARE_SQL = f"""
+WITH o AS (SELECT DISTINCT project_id FROM licenses WHERE {_OPEN_SQL.format(c='license')})
+SELECT repository_id, count(*) AS projects, count(o.project_id) AS open_projects,
+       count(o.project_id) / count(*) AS share
+FROM projects p LEFT JOIN o ON o.project_id = p.id GROUP BY repository_id
+"""
+
+_NORM_SQL = """CASE
+  WHEN s LIKE '%cc0%' OR s LIKE '%public domain%' THEN 'CC0'
+  WHEN s LIKE '%cc by-nc-nd%' THEN 'CC BY-NC-ND' || v
+  WHEN s LIKE '%cc by-nc-sa%' THEN 'CC BY-NC-SA' || v
+  WHEN s LIKE '%cc by-nc%' THEN 'CC BY-NC' || v
+  WHEN s LIKE '%cc by-nd%' THEN 'CC BY-ND' || v
+  WHEN s LIKE '%cc by-sa%' THEN 'CC BY-SA' || v
+  WHEN s LIKE '%cc by%' OR s LIKE '%cc-by%' THEN 'CC BY' || v
+  WHEN s LIKE '%odbl%' THEN 'ODbL'
+  WHEN s LIKE '%odc-by%' THEN 'ODC-By'
+  WHEN s LIKE '%pddl%' THEN 'PDDL'
+  ELSE raw END"""
+
+LICENSE_COUNTS_SQL = f"""
+WITH l AS (SELECT license AS raw, project_id,
+                  lower(regexp_replace(license, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')) AS s FROM licenses
+           WHERE project_id IN (SELECT id FROM projects)),
+v AS (SELECT *, CASE WHEN regexp_matches(s, '\\d+\\.\\d+') THEN ' ' || regexp_extract(s, '\\d+\\.\\d+') ELSE '' END AS v
+      FROM l)
+SELECT {_NORM_SQL} AS license, count(DISTINCT project_id) AS projects, count(*) AS rows FROM v GROUP BY 1
+"""

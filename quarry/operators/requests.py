@@ -84,3 +84,25 @@ def request_error_summary(responses: DataFrame) -> DataFrame:
     return d.groupBy("source", "kind", "http_status").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.countDistinct(F.struct("run_id", "url", "keyword", "page")).alias("requests"))
+
+
+# Reference SQL (DuckDB dialect) over the landed responses as a view.
+
+SETTLED_REQUESTS_SQL = """
+WITH a AS (SELECT * FROM responses WHERE attempt BETWEEN 1 AND 3),
+d AS (SELECT run_id, source, kind, url, keyword, page,
+             min(attempt) FILTER (WHERE http_status < 400 OR http_status IN (404, 410)) AS decided_attempt
+      FROM a GROUP BY ALL)
+SELECT d.run_id, d.source, d.kind, d.url, d.keyword, d.page, d.decided_attempt, x.http_status,
+       coalesce(x.http_status < 400, false) AS ok, CASE WHEN x.http_status < 400 THEN x.body END AS body
+FROM d LEFT JOIN (SELECT DISTINCT ON (run_id, source, kind, url, keyword, page, attempt) * FROM a) x
+  ON x.run_id = d.run_id AND x.source = d.source AND x.kind = d.kind AND x.url = d.url
+ AND x.keyword IS NOT DISTINCT FROM d.keyword AND x.page IS NOT DISTINCT FROM d.page
+ AND x.attempt = d.decided_attempt
+"""
+
+REQUEST_ERRORS_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id, source, kind, url, keyword, page, attempt) * FROM responses)
+SELECT source, kind, http_status, count(*) AS attempts,
+       count(DISTINCT (run_id, url, keyword, page)) AS requests FROM d GROUP BY source, kind, http_status
+"""

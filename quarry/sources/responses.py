@@ -161,3 +161,29 @@ def catalogue_page_scan(responses: DataFrame) -> DataFrame:
         lambda s: F.upper(s))
     return pages.select("run_id", "url", "attempt", "page", studies.alias("studies"),
                         shown.alias("shown"), total.alias("total"))
+
+
+# Reference SQL (DuckDB dialect) over the landed responses as a view.
+
+CATALOGUE_PAGES_SQL = """
+WITH p AS (SELECT DISTINCT ON (run_id, source, kind, url, keyword, page, attempt) * FROM responses
+           WHERE kind = 'catalogue' AND http_status BETWEEN 200 AND 399)
+SELECT run_id, url, attempt, page,
+       list_transform(regexp_extract_all(coalesce(body, ''), '(?i)/catalogue/(FSD\\d+)\\?', 1), lambda x: upper(x))
+         AS studies,
+       CAST(nullif(regexp_extract(body, 'Showing\\s+(\\d+)\\s*/\\s*(\\d+)', 1), '') AS BIGINT) AS shown,
+       CAST(nullif(regexp_extract(body, 'Showing\\s+(\\d+)\\s*/\\s*(\\d+)', 2), '') AS BIGINT) AS total
+FROM p
+"""
+
+SEARCH_ITEMS_SQL = """
+WITH p AS (SELECT DISTINCT ON (run_id, source, kind, url, keyword, page, attempt) * FROM responses
+           WHERE kind = 'search' AND http_status BETWEEN 200 AND 399 AND json_valid(body)
+             AND json_type(body) = 'OBJECT'
+             AND json_type(json_extract(body, '$._embedded."stash:datasets"')) = 'ARRAY'),
+i AS (SELECT run_id, url, keyword, keyword_rank, page, attempt,
+             unnest(range(CAST(json_array_length(json_extract(body, '$._embedded."stash:datasets"')) AS BIGINT)))
+               AS pos, body FROM p)
+SELECT run_id, url, keyword, keyword_rank, page, attempt, CAST(pos AS INTEGER) AS pos,
+       json_extract(body, '$._embedded."stash:datasets"[' || pos || ']')::VARCHAR AS item FROM i
+"""
