@@ -16,8 +16,9 @@ from quarry.functions.identifiers import absolute_url, doi_parts, percent_encode
 from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_text, vfield, vkind, vtext
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import contiguous_pages
+from quarry.operators.pages import settle_pages
 from quarry.operators.requests import request_outcome
-from quarry.sources.responses import SEARCH_PAGE_SCHEMA, file_listing_scan
+from quarry.sources.responses import file_listing_scan, search_items_of
 
 ITEM_SCHEMA = (
     "struct<identifier: variant, title: variant, abstract: variant, description: variant, "
@@ -110,10 +111,12 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
     )
 
 
-def _page_has_open_item(markers: list[str] | None = None) -> Column:
-    items = F.from_json(F.col("body"), SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"]
-    licences = F.transform(items, lambda x: license_text(F.from_json(x, "struct<license: variant>")["license"]))
-    return F.coalesce(F.exists(licences, lambda lic: is_open_license(lic, markers)), F.lit(False))
+def search_cutoff_of(settled: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
+    """Kept search pages from settled requests carrying the ``usable`` page fact."""
+    usable = (settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable"))
+              .groupBy("run_id", "keyword", "page").agg(F.min("keyword_rank").alias("keyword_rank")))
+    kept = contiguous_pages(usable, ["run_id", "keyword"], start=1, max_page=max_pages)
+    return kept.select("run_id", "keyword", "keyword_rank", "page")
 
 
 def search_page_cutoff(responses: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES,
@@ -123,30 +126,26 @@ def search_page_cutoff(responses: DataFrame, max_pages: int = vocab.MAX_SEARCH_P
     Usability is decided on each attempt before the shuffle, so page bodies
     never move; only (run, term, page, flag) rows are grouped.
     """
-    search = responses.filter(F.col("kind") == "search")
-    settled = request_outcome(search, with_body=False, extra={"usable": _page_has_open_item(markers)})
-    usable = (settled.filter(F.col("ok") & F.col("usable"))
-              .groupBy("run_id", "keyword", "page").agg(F.min("keyword_rank").alias("keyword_rank")))
-    kept = contiguous_pages(usable, ["run_id", "keyword"], start=1, max_page=max_pages)
-    return kept.select("run_id", "keyword", "keyword_rank", "page")
+
+    settled = settle_pages(responses.filter(F.col("kind") == "search"), with_body=False, markers=markers)
+    return search_cutoff_of(settled, max_pages)
 
 
-def settled_search_items(responses: DataFrame) -> DataFrame:
+def settled_search_items(settled: DataFrame) -> DataFrame:
     """Items of the deciding attempt of each successful search request."""
-    search = responses.filter(F.col("kind") == "search")
-    settled = request_outcome(search).filter(F.col("ok"))
-    items = F.from_json(F.col("body"), SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"]
-    return settled.select(
-        "run_id", "url", "keyword", "keyword_rank", "page",
-        F.col("decided_attempt").alias("attempt"), F.posexplode(items).alias("pos", "item"))
+    pages = settled.filter((F.col("kind") == "search") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
+    return search_items_of(pages)
 
 
-def harvested_records(responses: DataFrame, repositories: DataFrame,
+def harvested_records(settled: DataFrame, repositories: DataFrame,
                       max_pages: int = vocab.MAX_SEARCH_PAGES,
                       markers: list[str] | None = None) -> DataFrame:
-    """Normalised open records on the pages the harvest reads (before deduplication)."""
-    items = settled_search_items(responses)
-    pages = search_page_cutoff(responses, max_pages, markers).select("run_id", "keyword", "page")
+    """Normalised open records on the pages the harvest reads (before deduplication).
+
+    ``settled`` is the output of :func:`quarry.operators.pages.settle_pages` with bodies.
+    """
+    items = settled_search_items(settled)
+    pages = search_cutoff_of(settled, max_pages).select("run_id", "keyword", "page")
     items = items.join(pages, ["run_id", "keyword", "page"], "left_semi")
     return dataset_normalize(open_license_filter(items, markers), dryad_base_url(repositories))
 
@@ -175,11 +174,13 @@ def first_seen_dedup(records: DataFrame) -> DataFrame:
 def term_yield(responses: DataFrame, repositories: DataFrame,
                max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Per run and term: pages read, open hits on them and projects first found by the term."""
+
     terms = (responses.filter(F.col("kind") == "search")
              .groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank")))
-    pages = search_page_cutoff(responses, max_pages)
+    settled = settle_pages(responses.filter(F.col("kind") == "search"), with_body=True)
+    pages = search_cutoff_of(settled, max_pages)
     pages_read = pages.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("pages_read"))
-    items = settled_search_items(responses).join(
+    items = settled_search_items(settled).join(
         pages.select("run_id", "keyword", "page"), ["run_id", "keyword", "page"], "left_semi")
     open_items = open_license_filter(items)
     hits = open_items.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("open_hits"))
@@ -194,18 +195,17 @@ def term_yield(responses: DataFrame, repositories: DataFrame,
                       F.coalesce("new_projects", F.lit(0)).cast("bigint").alias("new_projects"))
 
 
-def file_listing_resolve(records: DataFrame, responses: DataFrame, dryad_url: Column) -> DataFrame:
+def file_listing_resolve(records: DataFrame, settled: DataFrame, dryad_url: Column) -> DataFrame:
     """Each record's file listing URL through four ranked routes; the first whose last request succeeded wins.
 
     Routes: 1 the dataset's ``stash:files`` link; 2 its ``stash:version`` link,
     then that document's ``stash:files`` link; 3 the DOI's version list, then
     the ``stash:files`` link of its first version; 4 the DOI's files endpoint.
     Every lookup is an equi-join of URLs against settled requests of the run.
-    Records without a DOI have no listing.
+    Records without a DOI have no listing. ``settled`` holds settled requests with bodies.
     """
     api = F.concat(dryad_url, F.lit("/api/v2"))
-    settled = request_outcome(responses.filter(F.col("kind").isin("version", "versions", "files")))
-    ok = settled.filter(F.col("ok"))
+    ok = settled.filter(F.col("ok") & F.col("kind").isin("version", "versions", "files"))
     files_ok = ok.filter(F.col("kind") == "files").select("run_id", F.col("url").alias("listing_url"))
     version_docs = ok.filter(F.col("kind") == "version").select(
         "run_id", F.col("url").alias("version_url"),
@@ -240,15 +240,12 @@ def file_listing_resolve(records: DataFrame, responses: DataFrame, dryad_url: Co
                     F.col("b.listing_url").alias("listing_url")))
 
 
-def listed_files(records: DataFrame, responses: DataFrame, dryad_url: Column) -> DataFrame:
-    """File records of each record's resolved listing (deciding attempt of the listing request)."""
-    listing = file_listing_resolve(records, responses, dryad_url)
-    settled_files = request_outcome(responses.filter(F.col("kind") == "files"), with_body=False)
-    decided = settled_files.filter(F.col("ok")).select(
-        "run_id", F.col("url").alias("listing_url"), F.col("decided_attempt").alias("l_attempt"))
-    scan = file_listing_scan(responses, dryad_url).withColumnRenamed("url", "listing_url") \
-        .withColumnRenamed("attempt", "l_attempt")
-    scan = scan.join(decided, ["run_id", "listing_url", "l_attempt"], "left_semi")
+def listed_files(records: DataFrame, settled: DataFrame, dryad_url: Column) -> DataFrame:
+    """File records of each record's resolved listing (the deciding attempt of the listing request)."""
+    listing = file_listing_resolve(records, settled, dryad_url)
+    pages = settled.filter((F.col("kind") == "files") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
+    scan = file_listing_scan(None, dryad_url, pages).withColumnRenamed("url", "listing_url") \
+        .withColumnRenamed("attempt", "listing_attempt")
     return listing.join(scan, ["run_id", "listing_url"]).select(
         "run_id", "url", "attempt", "pos", "listing_url", "file_pos", "file_name", "file_url",
         "file_type", "status")

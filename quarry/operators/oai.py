@@ -12,13 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry import vocab
-from quarry.functions.identifiers import STUDY_PATTERN, first_study_number, strip_doi_prefix, study_number
+from quarry.functions.identifiers import query_param, strip_doi_prefix, study_number
 from quarry.functions.text import py_strip, strip_join
 from quarry.operators.ordering import contiguous_pages, ordered_positions
-from quarry.operators.requests import request_outcome
-from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts, catalogue_page_scan,
-                                      oai_parsed, parse_oai)
-from quarry.functions.identifiers import query_param
 from quarry.session import checkpoint_root
 
 RECORD_KEY = ["run_id", "url", "attempt", "pos"]
@@ -64,35 +60,18 @@ def identifier_resolve(records: DataFrame, host_marker: str = vocab.OAI_HOST_MAR
     return resolved.select(*RECORD_KEY, "doi", landing.alias("source_url"), "study_number")
 
 
-def _oai_is_last() -> Column:
-    x = parse_oai(F.col("body"))
-    token = py_strip(x["ListRecords"]["resumptionToken"]["_VALUE"])
-    has_token = oai_parsed(x, F.col("body")) & F.coalesce(token != "", F.lit(False))
-    return ~has_token
+def harvest_page_cutoff(settled: DataFrame) -> DataFrame:
+    """Per run, the catalogue (from page 0) and OAI (from page 1) pages read, up to each chain's last page.
 
-
-def _catalogue_is_last() -> Column:
-    shown, total = catalogue_counts(F.col("body"))
-    return shown.isNull() | (shown >= total)
-
-
-def harvest_pages(responses: DataFrame) -> DataFrame:
-    """Settled catalogue and OAI pages with their ``is_last`` flag, decided before any shuffle."""
-    cat = request_outcome(responses.filter(F.col("kind") == "catalogue"), with_body=False,
-                          extra={"is_last": _catalogue_is_last()})
-    oai = request_outcome(responses.filter(F.col("kind") == "oai"), with_body=False,
-                          extra={"is_last": _oai_is_last()})
-    both = cat.unionByName(oai).filter(F.col("ok"))
-    return both.groupBy("run_id", "kind", "page").agg(F.bool_or("is_last").alias("is_last"))
-
-
-def harvest_page_cutoff(responses: DataFrame) -> DataFrame:
-    """Per run, the catalogue (from page 0) and OAI (from page 1) pages read, up to each chain's last page."""
-    pages = harvest_pages(responses)
+    ``settled`` holds settled requests with page facts (:func:`settle_pages`).
+    A page that is absent or failed ends its chain unkept; the first kept page
+    flagged last ends it kept.
+    """
+    pages = (settled.filter(F.col("kind").isin("catalogue", "oai") & F.col("ok"))
+             .groupBy("run_id", "kind", "page").agg(F.bool_or("is_last").alias("is_last")))
     runs = []
     for kind, start in (("catalogue", 0), ("oai", 1)):
-        p = pages.filter(F.col("kind") == kind)
-        runs.append(contiguous_pages(p, ["run_id", "kind"], start=start))
+        runs.append(contiguous_pages(pages.filter(F.col("kind") == kind), ["run_id", "kind"], start=start))
     chain = runs[0].unionByName(runs[1])
     last = chain.filter("is_last").groupBy("run_id", "kind").agg(F.min("page").alias("_last"))
     out = chain.join(last, ["run_id", "kind"], "left").filter(
@@ -100,17 +79,15 @@ def harvest_page_cutoff(responses: DataFrame) -> DataFrame:
     return out.select("run_id", "kind", "page", "is_last")
 
 
-def open_study_set(responses: DataFrame, fallback: list[str] | None = None) -> DataFrame:
+def open_study_set(settled: DataFrame, fallback: list[str] | None = None) -> DataFrame:
     """Per run, distinct open study numbers from the catalogue pages read, ranked by first appearance.
 
-    Runs whose pages list none get the fallback list.
+    Runs with catalogue requests whose pages list none get the fallback list.
     """
     fallback = fallback or vocab.FALLBACK_OPEN_STUDIES
-    kept = harvest_page_cutoff(responses).filter(F.col("kind") == "catalogue").select("run_id", "page")
-    settled = request_outcome(responses.filter(F.col("kind") == "catalogue")).filter("ok")
-    studies = F.transform(
-        F.regexp_extract_all(F.coalesce(F.col("body"), F.lit("")), F.lit(CATALOGUE_LINK_PATTERN), 1), F.upper)
-    links = settled.select("run_id", "page", studies.alias("studies")).join(kept, ["run_id", "page"], "left_semi")
+    kept = harvest_page_cutoff(settled).filter(F.col("kind") == "catalogue").select("run_id", "page")
+    cat = settled.filter(F.col("kind") == "catalogue")
+    links = cat.filter("ok").select("run_id", "page", "studies").join(kept, ["run_id", "page"], "left_semi")
     seen = links.select("run_id", "page", F.posexplode("studies").alias("idx", "study_number"))
     first = seen.groupBy("run_id", "study_number").agg(F.min(F.struct("page", "idx")).alias("f")) \
         .select("run_id", "study_number", F.col("f.page").alias("page"), F.col("f.idx").alias("idx"))
@@ -118,9 +95,9 @@ def open_study_set(responses: DataFrame, fallback: list[str] | None = None) -> D
     run_start = ranked.groupBy("run_id").agg(F.min("gpos").alias("_start"))
     found = ranked.join(run_start, "run_id").select(
         "run_id", "study_number", (F.col("gpos") - F.col("_start")).cast("int").alias("rank"))
-    runs = responses.filter(F.col("kind") == "catalogue").select("run_id").distinct()
+    runs = cat.select("run_id").distinct()
     empty = runs.join(found.select("run_id").distinct(), "run_id", "left_anti")
-    fb = F.explode(F.arrays_zip(F.array(*[F.lit(s) for s in fallback]),
+    fb = F.explode(F.arrays_zip(F.array(*[F.lit(x) for x in fallback]),
                                 F.sequence(F.lit(0), F.lit(len(fallback) - 1))))
     fill = empty.select("run_id", fb.alias("z")).select(
         "run_id", F.col("z")["0"].alias("study_number"), F.col("z")["1"].cast("int").alias("rank"))
@@ -167,7 +144,7 @@ def study_file_rows(records: DataFrame, open_studies: DataFrame,
         F.when(is_open, ref).otherwise(F.lit("")).alias("file_url_referrer"))
 
 
-def oai_token_chain(responses: DataFrame, max_hops: int | None = None) -> DataFrame:
+def oai_token_chain(settled: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Follow resumption tokens from each run's first OAI request; one row per request reached.
 
     Each hop is one equi-join of the frontier (one request per run) with the
@@ -175,12 +152,8 @@ def oai_token_chain(responses: DataFrame, max_hops: int | None = None) -> DataFr
     loop ends when no run advances; visited requests end a chain, so cycles
     stop. Lineage is cut by checkpointing the reached set every few hops.
     """
-    checkpoint_root(responses.sparkSession)
-    oai = responses.filter(F.col("kind") == "oai")
-    x = parse_oai(F.col("body"))
-    token = py_strip(x["ListRecords"]["resumptionToken"]["_VALUE"])
-    tok = F.when(oai_parsed(x, F.col("body")) & (token != ""), token)
-    nodes = request_outcome(oai, with_body=False, extra={"token": tok}).select(
+    checkpoint_root(settled.sparkSession)
+    nodes = settled.filter(F.col("kind") == "oai").select(
         "run_id", "url", "page", "ok", F.when(F.col("ok"), F.col("token")).alias("token"),
         query_param(F.col("url"), "resumptionToken").alias("in_token")).cache()
     starts = nodes.filter(F.col("in_token").isNull())
@@ -188,19 +161,21 @@ def oai_token_chain(responses: DataFrame, max_hops: int | None = None) -> DataFr
                                                   F.struct("page", "url")).alias("s"))
     reached = first.select("run_id", F.col("s.url").alias("url"), F.col("s.page").alias("page"),
                            F.lit(0).alias("hop"), F.col("s.token").alias("token"))
-    by_token = nodes.filter(F.col("in_token").isNotNull()).groupBy("run_id", "in_token").agg(
-        F.min_by(F.struct("url", "page", "token"), F.struct("page", "url")).alias("n"))
+    by_token = (nodes.filter(F.col("in_token").isNotNull()).groupBy("run_id", "in_token")
+                .agg(F.min_by(F.struct("url", "page", "token"), F.struct("page", "url")).alias("n"))
+                .select("run_id", F.col("in_token").alias("token"), F.col("n.url").alias("next_url"),
+                        F.col("n.page").alias("next_page"), F.col("n.token").alias("next_token"))).cache()
     frontier = reached
     hop = 0
     limit = max_hops if max_hops is not None else 1_000_000
     while hop < limit:
         hop += 1
-        step = (frontier.filter(F.col("token").isNotNull())
-                .join(by_token, (frontier["run_id"] == by_token["run_id"]) & (frontier["token"] == by_token["in_token"]))
-                .select(frontier["run_id"], F.col("n.url").alias("url"), F.col("n.page").alias("page"),
-                        F.lit(hop).alias("hop"), F.col("n.token").alias("token")))
+        step = (frontier.filter(F.col("token").isNotNull()).select("run_id", "token")
+                .join(by_token, ["run_id", "token"])
+                .select("run_id", F.col("next_url").alias("url"), F.col("next_page").alias("page"),
+                        F.lit(hop).alias("hop"), F.col("next_token").alias("token")))
         step = step.join(reached.select("run_id", "url"), ["run_id", "url"], "left_anti")
-        step = step.checkpoint(eager=True) if hop % 8 == 0 else step.cache()
+        step = step.checkpoint(eager=True)
         if step.isEmpty():
             break
         reached = reached.unionByName(step)

@@ -15,8 +15,9 @@ from quarry.operators import catalog as C
 from quarry.operators import downloads as DL
 from quarry.operators import dryad as D
 from quarry.operators import oai as O
-from quarry.operators.requests import request_outcome
-from quarry.sources.responses import oai_record_scan
+from quarry.operators.pages import settle_pages
+from quarry.session import checkpoint_root
+from quarry.sources.responses import oai_records_of
 
 PROJECT_ORDER = ["run_id", "source_rank", "keyword_rank", "page", "pos"]
 
@@ -26,22 +27,32 @@ def run_times(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id").agg(F.max("fetched_at").alias("run_ts"))
 
 
-def json_harvest_records(responses: DataFrame, repositories: DataFrame,
+def settle(responses: DataFrame) -> DataFrame:
+    """Settle every request once and keep the result as a checkpointed table.
+
+    This is the harvest's one shuffle of landed responses: each request keeps
+    only its deciding attempt's body and page facts. Every later step (search
+    pages, items, link documents, listings, OAI pages, catalogue pages) reads
+    this table, so lineage is cut here and lost executors do not replay it.
+    """
+    checkpoint_root(responses.sparkSession)
+    return settle_pages(responses, with_body=True).checkpoint(eager=True)
+
+
+def json_harvest_records(settled: DataFrame, repositories: DataFrame,
                          max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Deduplicated JSON-source project records of every run, in arrival order."""
-    recs = D.harvested_records(responses, repositories, max_pages)
+    recs = D.harvested_records(settled, repositories, max_pages)
     return D.first_seen_dedup(recs).withColumn("source_rank", F.lit(0))
 
 
-def oai_harvest_records(responses: DataFrame) -> DataFrame:
+def oai_harvest_records(settled: DataFrame) -> DataFrame:
     """OAI records on the pages the harvest reads, marked with access class and licence."""
-    kept = O.harvest_page_cutoff(responses).filter(F.col("kind") == "oai").select("run_id", "page")
-    settled = request_outcome(responses.filter(F.col("kind") == "oai"), with_body=False).filter("ok") \
-        .select("run_id", "url", F.col("decided_attempt").alias("attempt"))
-    recs = oai_record_scan(responses).join(settled, ["run_id", "url", "attempt"], "left_semi") \
-        .join(kept, ["run_id", "page"], "left_semi")
+    kept = O.harvest_page_cutoff(settled).filter(F.col("kind") == "oai").select("run_id", "page")
+    pages = settled.filter((F.col("kind") == "oai") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
+    recs = oai_records_of(pages).join(kept, ["run_id", "page"], "left_semi")
     full = O.oai_records(recs)
-    enriched = O.access_class_enrich(full, O.open_study_set(responses))
+    enriched = O.access_class_enrich(full, O.open_study_set(settled))
     return enriched.withColumn("source_rank", F.lit(1)).withColumn("keyword_rank", F.lit(0)) \
         .withColumn("keyword", F.lit(None).cast("string"))
 
@@ -73,15 +84,15 @@ def catalog_tables(records: DataFrame, file_records: DataFrame, repositories: Da
     return {"projects": proj, "files": fr, "keywords": kw, "person_role": pr, "licenses": li}
 
 
-def json_file_records(records: DataFrame, responses: DataFrame, repositories: DataFrame,
+def json_file_records(records: DataFrame, settled: DataFrame, repositories: DataFrame,
                       download: bool = True) -> DataFrame:
-    files = D.listed_files(records, responses, D.dryad_base_url(repositories)).withColumn("source_rank", F.lit(0))
+    files = D.listed_files(records, settled, D.dryad_base_url(repositories)).withColumn("source_rank", F.lit(0))
     files = files.withColumn("source", F.lit(vocab.JSON_SOURCE))
     return DL.download_queue(files) if download else files
 
 
-def oai_file_records(records: DataFrame, responses: DataFrame, download: bool = True) -> DataFrame:
-    files = O.study_file_rows(records, O.open_study_set(responses)).withColumn("source_rank", F.lit(1)) \
+def oai_file_records(records: DataFrame, settled: DataFrame, download: bool = True) -> DataFrame:
+    files = O.study_file_rows(records, O.open_study_set(settled)).withColumn("source_rank", F.lit(1)) \
         .withColumn("file_pos", F.lit(0)).withColumn("source", F.lit(vocab.OAI_SOURCE))
     return DL.download_queue(files) if download else files
 
@@ -90,15 +101,18 @@ def harvest_catalog(responses: DataFrame, repositories: DataFrame, projects: Dat
                     sources: tuple[str, ...] = (vocab.JSON_SOURCE, vocab.OAI_SOURCE),
                     max_pages: int = vocab.MAX_SEARCH_PAGES, download: bool = True) -> dict[str, DataFrame]:
     """Landed responses of the chosen sources to the five catalog tables (JSON source first)."""
+    kinds = ([*vocab.JSON_KINDS] if vocab.JSON_SOURCE in sources else []) + \
+        (["oai", "catalogue"] if vocab.OAI_SOURCE in sources else [])
+    settled = settle(responses.filter(F.col("kind").isin(kinds)))
     recs, files = [], []
     if vocab.JSON_SOURCE in sources:
-        j = json_harvest_records(responses, repositories, max_pages)
+        j = json_harvest_records(settled, repositories, max_pages)
         recs.append(j)
-        files.append(json_file_records(j, responses, repositories, download))
+        files.append(json_file_records(j, settled, repositories, download))
     if vocab.OAI_SOURCE in sources:
-        o = oai_harvest_records(responses)
+        o = oai_harvest_records(settled)
         recs.append(o)
-        files.append(oai_file_records(o, responses, download))
+        files.append(oai_file_records(o, settled, download))
     records = recs[0]
     for r in recs[1:]:
         records = records.unionByName(r, allowMissingColumns=True)

@@ -18,6 +18,7 @@ from quarry.operators import dryad as D
 from quarry.operators import oai as O
 from quarry.operators import reports as RP
 from quarry.operators import requests as RQ
+from quarry.operators.pages import settle_pages
 from quarry.plans import harvest as H
 from quarry.session import scratch_path
 from quarry.sources import responses as SR
@@ -171,9 +172,14 @@ def search_page_cutoff(spark, root, max_pages: int = vocab.MAX_SEARCH_PAGES):
                  "run_id bigint, keyword string, keyword_rank int, page int")
 
 
+def _settled(spark, root, kinds, with_body=True):
+    r = _t(spark, root).responses
+    return settle_pages(r.filter(F.col("kind").isin(kinds)), with_body=with_body)
+
+
 def _first_seen(spark, root):
     t = _t(spark, root)
-    return D.first_seen_dedup(D.harvested_records(t.responses, t.repositories))
+    return D.first_seen_dedup(D.harvested_records(_settled(spark, root, ["search"]), t.repositories))
 
 
 def first_seen_dedup(spark, root):
@@ -195,14 +201,17 @@ def term_yield(spark, root):
 
 def file_listing_resolve(spark, root):
     t = _t(spark, root)
-    return D.file_listing_resolve(_first_seen(spark, root), t.responses, D.dryad_base_url(t.repositories))
+    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
+    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories))
+    return D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
 
 
 def download_queue(spark, root):
     """Listed files of the harvested JSON projects: queued with their storage path, or login-required."""
     t = _t(spark, root)
-    recs = H.json_harvest_records(t.responses, t.repositories)
-    q = H.json_file_records(recs, t.responses, t.repositories, download=True)
+    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
+    recs = H.json_harvest_records(settled, t.repositories)
+    q = H.json_file_records(recs, settled, t.repositories, download=True)
     from quarry.functions.files import storage_path
     from quarry.functions.identifiers import first_study_number
     folder = F.coalesce(F.when(F.col("doi") != "", F.substring_index(F.col("doi"), "/", -1)))
@@ -239,18 +248,19 @@ def identifier_resolve(spark, root):
 
 
 def harvest_page_cutoff(spark, root):
-    return _cast(O.harvest_page_cutoff(_t(spark, root).responses),
+    return _cast(O.harvest_page_cutoff(_settled(spark, root, ["catalogue", "oai"], False)),
                  "run_id bigint, kind string, page int, is_last boolean")
 
 
 def open_study_set(spark, root):
-    return _cast(O.open_study_set(_t(spark, root).responses), "run_id bigint, study_number string, rank int")
+    return _cast(O.open_study_set(_settled(spark, root, ["catalogue"], False)),
+                 "run_id bigint, study_number string, rank int")
 
 
 def access_class_enrich(spark, root):
     t = _t(spark, root)
     recs = O.oai_records(SR.oai_record_scan(t.responses))
-    out = O.access_class_enrich(recs, O.open_study_set(t.responses))
+    out = O.access_class_enrich(recs, O.open_study_set(_settled(spark, root, ["catalogue"], False)))
     return _cast(out, "run_id bigint, url string, attempt int, pos int, study_number string, "
                       "access_class string, license string, license_url string, query_string string")
 
@@ -258,13 +268,13 @@ def access_class_enrich(spark, root):
 def study_file_rows(spark, root):
     t = _t(spark, root)
     recs = O.identifier_resolve(SR.oai_record_scan(t.responses))
-    return _cast(O.study_file_rows(recs, O.open_study_set(t.responses)),
+    return _cast(O.study_file_rows(recs, O.open_study_set(_settled(spark, root, ["catalogue"], False))),
                  "run_id bigint, url string, attempt int, pos int, study_number string, file_name string, "
                  "file_type string, status string, file_url string, file_url_referrer string")
 
 
 def oai_token_chain(spark, root):
-    return _cast(O.oai_token_chain(_t(spark, root).responses),
+    return _cast(O.oai_token_chain(_settled(spark, root, ["oai"], False)),
                  "run_id bigint, url string, page int, hop int, token string")
 
 
@@ -281,7 +291,7 @@ def source_union(spark, root):
         F.lit(vocab.JSON_SOURCE).alias("source"), F.lit(0).alias("source_rank"), "run_id", "url", "pos",
         F.lit("").alias("study_number"), "doi")
     recs = O.oai_records(SR.oai_record_scan(t.responses))
-    o = O.access_class_enrich(recs, O.open_study_set(t.responses)).select(
+    o = O.access_class_enrich(recs, O.open_study_set(_settled(spark, root, ["catalogue"], False))).select(
         "source", "run_id", "url", "pos", "study_number", "doi")
     return _cast(C.source_union(j.drop("source_rank"), o),
                  "source string, source_rank int, run_id bigint, url string, pos int, study_number string, "
@@ -296,10 +306,11 @@ def harvest_catalog(spark, root):
 
 def harvest_summary(spark, root):
     t = _t(spark, root)
-    j = H.json_harvest_records(t.responses, t.repositories)
-    jf = H.json_file_records(j, t.responses, t.repositories)
-    o = H.oai_harvest_records(t.responses)
-    of = H.oai_file_records(o, t.responses)
+    settled = H.settle(t.responses)
+    j = H.json_harvest_records(settled, t.repositories)
+    jf = H.json_file_records(j, settled, t.repositories)
+    o = H.oai_harvest_records(settled)
+    of = H.oai_file_records(o, settled)
     return RP.harvest_summary(j, jf, o, of)
 
 

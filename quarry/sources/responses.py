@@ -62,23 +62,30 @@ def oai_parsed(x, body):
     return body.isNotNull() & (py_strip(body) != "") & x.isNotNull() & x["_corrupt_record"].isNull()
 
 
+def search_items_of(pages: DataFrame) -> DataFrame:
+    """Explode search page bodies (with run, url, term, page and attempt) into one row per item."""
+    p = pages.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt",
+                     F.from_json("body", SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"].alias("items"))
+    return p.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt",
+                    F.posexplode("items").alias("pos", "item"))
+
+
 def search_page_scan(responses: DataFrame) -> DataFrame:
     """One row per item of ``_embedded["stash:datasets"]`` of successful search pages.
 
     ``item`` is the element as JSON text. A body that is not a JSON object, or
     that has no dataset array, yields nothing.
     """
-    pages = landed_attempts(responses, "search").select(
-        "run_id", "url", "keyword", "keyword_rank", "page", "attempt",
-        F.from_json("body", SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"].alias("items"))
-    return pages.select(
-        "run_id", "url", "keyword", "keyword_rank", "page", "attempt",
-        F.posexplode("items").alias("pos", "item"))
+    return search_items_of(landed_attempts(responses, "search"))
+
 
+def file_listing_elements(responses: DataFrame, dryad_url, pages: DataFrame | None = None) -> DataFrame:
+    """Every element of ``_embedded["stash:files"]`` of successful listings, with its resolved URL.
 
-def file_listing_elements(responses: DataFrame, dryad_url) -> DataFrame:
-    """Every element of ``_embedded["stash:files"]`` of successful listings, with its resolved URL."""
-    pages = landed_attempts(responses, "files").select(
+    ``pages`` (run, url, attempt, body) replaces the landed listings when given.
+    """
+    src = landed_attempts(responses, "files") if pages is None else pages
+    pages = src.select(
         "run_id", "url", "attempt",
         F.from_json("body", FILE_LISTING_SCHEMA)["_embedded"]["stash:files"].alias("items"))
     el = pages.select("run_id", "url", "attempt", F.posexplode("items").alias("file_pos", "item"))
@@ -97,9 +104,9 @@ def link_resolve(responses: DataFrame, dryad_url) -> DataFrame:
         "run_id", "url", "attempt", "file_pos", "file_url")
 
 
-def file_listing_scan(responses: DataFrame, dryad_url) -> DataFrame:
+def file_listing_scan(responses: DataFrame, dryad_url, pages: DataFrame | None = None) -> DataFrame:
     """File records of successful listings: named elements with URL, type and default status."""
-    el = file_listing_elements(responses, dryad_url).filter(F.col("file_name").isNotNull())
+    el = file_listing_elements(responses, dryad_url, pages).filter(F.col("file_name").isNotNull())
     return el.select("run_id", "url", "attempt", "file_pos", "file_name", "file_url",
                      file_type(F.col("file_name")).alias("file_type"),
                      F.lit(vocab.FAILED_SERVER).alias("status"))
@@ -107,7 +114,12 @@ def file_listing_scan(responses: DataFrame, dryad_url) -> DataFrame:
 
 def oai_record_scan(responses: DataFrame) -> DataFrame:
     """One row per live Dublin Core record of well-formed, error-free OAI-PMH pages."""
-    pages = landed_attempts(responses, "oai").select(
+    return oai_records_of(landed_attempts(responses, "oai"))
+
+
+def oai_records_of(pages: DataFrame) -> DataFrame:
+    """Live Dublin Core records of OAI page bodies (with run, url, attempt and page)."""
+    pages = pages.select(
         "run_id", "url", "attempt", "page", "body", parse_oai(F.col("body")).alias("x"))
     pages = pages.filter(oai_parsed(F.col("x"), F.col("body")) & F.col("x.error").isNull())
     rec = pages.select("run_id", "url", "attempt", "page",
