@@ -75,13 +75,43 @@ def catalog_tables(records: DataFrame, file_records: DataFrame, repositories: Da
         c = rows.join(parent, key)
         return C.surrogate_ids(c, ["project_id", pos_col], None, "id")
 
-    kw = children(C.keyword_rows(with_ids, key), "kw_pos").select("id", "project_id", "keyword", "run_id")
-    pr = children(C.person_rows(with_ids, key), "person_pos").select("id", "project_id", "name", "role", "run_id")
-    li = children(C.license_rows(with_ids, key).withColumn("_p", F.lit(0)), "_p") \
-        .select("id", "project_id", "license", "run_id")
-    fr = children(C.file_rows(file_records, key + ["file_pos"]), "file_pos") \
-        .select("id", "project_id", "file_name", "file_type", "status", "run_id")
-    return {"projects": proj, "files": fr, "keywords": kw, "person_role": pr, "licenses": li}
+    builders = {
+        "projects": lambda: proj,
+        "files": lambda: children(C.file_rows(file_records, key + ["file_pos"]), "file_pos")
+        .select("id", "project_id", "file_name", "file_type", "status", "run_id"),
+        "keywords": lambda: children(C.keyword_rows(with_ids, key), "kw_pos")
+        .select("id", "project_id", "keyword", "run_id"),
+        "person_role": lambda: children(C.person_rows(with_ids, key), "person_pos")
+        .select("id", "project_id", "name", "role", "run_id"),
+        "licenses": lambda: children(C.license_rows(with_ids, key).withColumn("_p", F.lit(0)), "_p")
+        .select("id", "project_id", "license", "run_id"),
+    }
+    return CatalogTables(builders)
+
+
+class CatalogTables(dict):
+    """The five catalog tables, each planned (and its ids numbered) only when first asked for."""
+
+    def __init__(self, builders):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name):
+        df = self._builders[name]()
+        self[name] = df
+        return df
+
+    def keys(self):
+        return self._builders.keys()
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self):
+        return len(self._builders)
+
+    def items(self):
+        return [(n, self[n]) for n in self._builders]
 
 
 def json_file_records(records: DataFrame, settled: DataFrame, repositories: DataFrame,
