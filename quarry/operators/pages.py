@@ -18,15 +18,20 @@ from quarry.functions.jsonvals import license_text
 from quarry.functions.licence import is_open_license
 from quarry.functions.text import py_strip
 from quarry.operators.requests import request_outcome
-from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, SEARCH_PAGE_SCHEMA, catalogue_counts,
+from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts,
                                       oai_parsed, parse_oai)
 
 FLAG_NAMES = ["usable", "is_last", "token", "studies"]
 
 
+# Search page with each dataset item kept as VARIANT: the page is parsed once,
+# and items that are not objects simply have no licence.
+SEARCH_PAGE_VARIANT_SCHEMA = "struct<_embedded: struct<`stash:datasets`: array<variant>>>"
+
+
 def page_has_open_item(markers: list[str] | None = None) -> Column:
-    items = F.from_json(F.col("body"), SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"]
-    licences = F.transform(items, lambda x: license_text(F.from_json(x, "struct<license: variant>")["license"]))
+    items = F.from_json(F.col("body"), SEARCH_PAGE_VARIANT_SCHEMA)["_embedded"]["stash:datasets"]
+    licences = F.transform(items, lambda x: license_text(F.try_variant_get(x, "$.license", "variant")))
     return F.coalesce(F.exists(licences, lambda lic: is_open_license(lic, markers)), F.lit(False))
 
 
@@ -46,23 +51,25 @@ def catalogue_studies() -> Column:
     return F.transform(found, F.upper)
 
 
-def page_flags(markers: list[str] | None = None) -> dict[str, Column]:
-    """The page facts as expressions over ``kind`` and ``body``; NULL for kinds they do not apply to."""
+def with_page_flags(df: DataFrame, markers: list[str] | None = None) -> DataFrame:
+    """Add the page facts as columns over ``kind`` and ``body``; NULL for kinds they do not apply to.
+
+    The OAI token is parsed once; whether an OAI page is the last one reads it.
+    """
     kind = F.col("kind")
-    return {
-        "usable": F.when(kind == "search", page_has_open_item(markers)),
-        "is_last": F.when(kind == "catalogue", catalogue_is_last()).when(kind == "oai", oai_token().isNull()),
-        "token": F.when(kind == "oai", oai_token()),
-        "studies": F.when(kind == "catalogue", catalogue_studies()),
-    }
+    df = df.withColumn("token", F.when(kind == "oai", oai_token()))
+    return (df.withColumn("usable", F.when(kind == "search", page_has_open_item(markers)))
+            .withColumn("is_last", F.when(kind == "catalogue", catalogue_is_last())
+                        .when(kind == "oai", F.col("token").isNull()))
+            .withColumn("studies", F.when(kind == "catalogue", catalogue_studies())))
 
 
 def settle_pages(responses: DataFrame, with_body: bool = False,
                  markers: list[str] | None = None) -> DataFrame:
     """Settled requests with the page facts of their deciding attempt."""
     if not with_body:
-        return request_outcome(responses, with_body=False, extra=page_flags(markers))
-    settled = request_outcome(responses)
-    for name, expr in page_flags(markers).items():
-        settled = settled.withColumn(name, F.when(F.col("ok"), expr))
-    return settled
+        flagged = with_page_flags(responses, markers)
+        return request_outcome(flagged, with_body=False, extra={n: F.col(n) for n in FLAG_NAMES})
+    settled = with_page_flags(request_outcome(responses), markers)
+    return settled.select(*[c for c in settled.columns if c not in FLAG_NAMES],
+                          *[F.when(F.col("ok"), F.col(n)).alias(n) for n in FLAG_NAMES])
