@@ -7,6 +7,9 @@ the same catalog.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,32 +61,34 @@ def oai_harvest_records(settled: DataFrame) -> DataFrame:
 
 
 def catalog_tables(records: DataFrame, file_records: DataFrame, repositories: DataFrame,
-                   projects: DataFrame | None, responses: DataFrame) -> dict[str, DataFrame]:
+                   existing: dict[str, DataFrame] | None, responses: DataFrame) -> dict[str, DataFrame]:
     """Records (any sources) and their file records to the five catalog tables with dense ids.
 
     ``file_records`` carries the record key (run_id, url, attempt, pos, source_rank)
-    and a file position. Child ids continue after the largest project id too,
-    numbered in the order of their parent and position.
+    and a file position. Each table's ids continue after the largest id of the
+    same table in ``existing`` (the stored catalog), numbered in the order of
+    parent and position.
     """
+    existing = existing or {}
     key = ["run_id", "url", "attempt", "pos", "source_rank"]
-    with_ids = C.surrogate_ids(records, PROJECT_ORDER, projects).cache()
+    with_ids = C.surrogate_ids(records, PROJECT_ORDER, existing.get("projects")).cache()
     ts = run_times(responses)
     proj = C.project_rows(with_ids.join(ts, "run_id", "left"), repositories, F.col("run_ts"))
     parent = with_ids.select(*key, F.col("id").alias("project_id"))
 
-    def children(rows: DataFrame, pos_col: str) -> DataFrame:
+    def children(rows: DataFrame, pos_col: str, table: str) -> DataFrame:
         c = rows.join(parent, key)
-        return C.surrogate_ids(c, ["project_id", pos_col], None, "id")
+        return C.surrogate_ids(c, ["project_id", pos_col], existing.get(table), "id")
 
     builders = {
         "projects": lambda: proj,
-        "files": lambda: children(C.file_rows(file_records, key + ["file_pos"]), "file_pos")
+        "files": lambda: children(C.file_rows(file_records, key + ["file_pos"]), "file_pos", "files")
         .select("id", "project_id", "file_name", "file_type", "status", "run_id"),
-        "keywords": lambda: children(C.keyword_rows(with_ids, key), "kw_pos")
+        "keywords": lambda: children(C.keyword_rows(with_ids, key), "kw_pos", "keywords")
         .select("id", "project_id", "keyword", "run_id"),
-        "person_role": lambda: children(C.person_rows(with_ids, key), "person_pos")
+        "person_role": lambda: children(C.person_rows(with_ids, key), "person_pos", "person_role")
         .select("id", "project_id", "name", "role", "run_id"),
-        "licenses": lambda: children(C.license_rows(with_ids, key).withColumn("_p", F.lit(0)), "_p")
+        "licenses": lambda: children(C.license_rows(with_ids, key).withColumn("_p", F.lit(0)), "_p", "licenses")
         .select("id", "project_id", "license", "run_id"),
     }
     return CatalogTables(builders)
@@ -127,29 +132,81 @@ def oai_file_records(records: DataFrame, settled: DataFrame, download: bool = Tr
     return DL.download_queue(files) if download else files
 
 
-def harvest_catalog(responses: DataFrame, repositories: DataFrame, projects: DataFrame | None = None,
+@dataclass(frozen=True)
+class SourceAdapter:
+    """One repository's part of a harvest: which response kinds it reads and two transforms.
+
+    ``records(settled, repositories)`` turns settled requests into project
+    records carrying ``run_id, url, attempt, pos, source_rank, keyword_rank, page``
+    and the record fields; ``files(records, settled, repositories)`` lists the
+    file records of those projects with a ``file_pos``. Any repository can be
+    added to a harvest by writing these two DataFrame transforms.
+    """
+    name: str
+    kinds: tuple[str, ...]
+    records: Callable[[DataFrame, DataFrame], DataFrame]
+    files: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
+
+def json_adapter(max_pages: int = vocab.MAX_SEARCH_PAGES) -> SourceAdapter:
+    return SourceAdapter(
+        vocab.JSON_SOURCE, tuple(vocab.JSON_KINDS),
+        lambda settled, repos: json_harvest_records(settled, repos, max_pages),
+        lambda recs, settled, repos: json_file_records(recs, settled, repos, download=False))
+
+
+def oai_adapter() -> SourceAdapter:
+    return SourceAdapter(
+        vocab.OAI_SOURCE, ("oai", "catalogue"),
+        lambda settled, repos: oai_harvest_records(settled),
+        lambda recs, settled, repos: oai_file_records(recs, settled, download=False))
+
+
+def harvest_catalog(responses: DataFrame, repositories: DataFrame, catalog: DataFrame | dict | None = None,
                     sources: tuple[str, ...] = (vocab.JSON_SOURCE, vocab.OAI_SOURCE),
-                    max_pages: int = vocab.MAX_SEARCH_PAGES, download: bool = True) -> dict[str, DataFrame]:
-    """Landed responses of the chosen sources to the five catalog tables (JSON source first)."""
-    kinds = ([*vocab.JSON_KINDS] if vocab.JSON_SOURCE in sources else []) + \
-        (["oai", "catalogue"] if vocab.OAI_SOURCE in sources else [])
+                    max_pages: int = vocab.MAX_SEARCH_PAGES, download: bool = True,
+                    adapters: list[SourceAdapter] | None = None,
+                    attempts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Landed responses to the five catalog tables, sources in adapter order (JSON source first).
+
+    ``catalog`` is the stored catalog (a dict of its tables, or its projects
+    table alone) whose ids the new rows continue. With ``download`` the listed files are queued (no URL: login required).
+    With ``attempts`` (the download log of the new files' ids) each file takes
+    the outcome of its attempts; without it the harvest is metadata-only. A
+    project whose listing failed is kept with no files.
+    """
+    if adapters is None:
+        adapters = [a for a in (json_adapter(max_pages), oai_adapter()) if a.name in sources]
+    kinds = sorted({k for a in adapters for k in a.kinds})
     settled = settle(responses.filter(F.col("kind").isin(kinds)))
     recs, files = [], []
-    if vocab.JSON_SOURCE in sources:
-        j = json_harvest_records(settled, repositories, max_pages)
-        recs.append(j)
-        files.append(json_file_records(j, settled, repositories, download))
-    if vocab.OAI_SOURCE in sources:
-        o = oai_harvest_records(settled)
-        recs.append(o)
-        files.append(oai_file_records(o, settled, download))
+    for a in adapters:
+        r = a.records(settled, repositories)
+        recs.append(r)
+        f = a.files(r, settled, repositories)
+        files.append(DL.download_queue(f) if download else f)
     records = recs[0]
     for r in recs[1:]:
         records = records.unionByName(r, allowMissingColumns=True)
     file_records = files[0]
     for f in files[1:]:
         file_records = file_records.unionByName(f, allowMissingColumns=True)
-    return catalog_tables(records, file_records, repositories, projects, responses)
+    existing = catalog if isinstance(catalog, dict) or catalog is None else {"projects": catalog}
+    tables = catalog_tables(records, file_records, repositories, existing, responses)
+    if attempts is not None:
+        tables = with_download_outcomes(tables, attempts)
+    return tables
+
+
+def with_download_outcomes(tables, attempts: DataFrame):
+    """The catalog tables with each file's status replaced by its download outcome (latest run)."""
+    outcome = download_outcomes(attempts).groupBy("file_id").agg(
+        F.max_by("status", "run_id").alias("new_status")).withColumnRenamed("file_id", "id")
+    base = tables._builders if isinstance(tables, CatalogTables) else {n: (lambda d=d: d) for n, d in tables.items()}
+    builders = dict(base)
+    builders["files"] = lambda: base["files"]().join(outcome, "id", "left").withColumn(
+        "status", F.coalesce(F.col("new_status"), F.col("status"))).drop("new_status")
+    return CatalogTables(builders)
 
 
 def download_outcomes(attempts: DataFrame) -> DataFrame:

@@ -224,7 +224,7 @@ def download_queue(spark, root):
 def dryad_keyword_harvest(spark, root):
     """JSON-source harvest of every run: catalog project rows, ids continuing after the stored catalog."""
     t = _t(spark, root)
-    tabs = H.harvest_catalog(t.responses, t.repositories, t.projects, sources=(vocab.JSON_SOURCE,))
+    tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t), sources=(vocab.JSON_SOURCE,))
     return tabs["projects"]
 
 
@@ -281,7 +281,7 @@ def oai_token_chain(spark, root):
 def fsd_oai_harvest(spark, root):
     """OAI-source harvest of every run: catalog project rows of the records the harvest reads."""
     t = _t(spark, root)
-    tabs = H.harvest_catalog(t.responses, t.repositories, t.projects, sources=(vocab.OAI_SOURCE,))
+    tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t), sources=(vocab.OAI_SOURCE,))
     return tabs["projects"]
 
 
@@ -298,10 +298,34 @@ def source_union(spark, root):
                  "doi string")
 
 
+def _stored_catalog(t):
+    return {n: getattr(t, n) for n in vocab.CATALOG_TABLES}
+
+
 def harvest_catalog(spark, root):
     """Both sources to the five catalog tables; returns the project rows (other tables in the plan)."""
     t = _t(spark, root)
-    return H.harvest_catalog(t.responses, t.repositories, t.projects)["projects"]
+    return H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))["projects"]
+
+
+def harvest_files(spark, root):
+    """The files table of the whole harvest: ids after the stored files, parent project ids, queued statuses."""
+    t = _t(spark, root)
+    return _cast(H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))["files"],
+                 "id bigint, project_id bigint, file_name string, file_type string, status string, run_id bigint")
+
+
+def listing_route_summary(spark, root):
+    """Per run, how many deduplicated JSON datasets found their file listing by each route, or none."""
+    t = _t(spark, root)
+    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
+    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories))
+    routes = D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
+    key = ["run_id", "url", "attempt", "pos"]
+    j = recs.select(*key).join(routes.select(*key, "route"), key, "left")
+    label = F.when(F.col("route").isNull(), F.lit("none")).otherwise(F.col("route").cast("string"))
+    return _cast(j.groupBy("run_id", label.alias("route")).agg(F.count(F.lit(1)).alias("datasets")),
+                 "run_id bigint, route string, datasets bigint")
 
 
 def harvest_summary(spark, root):
@@ -316,7 +340,7 @@ def harvest_summary(spark, root):
 
 def project_rows(spark, root):
     t = _t(spark, root)
-    return H.harvest_catalog(t.responses, t.repositories, t.projects)["projects"]
+    return H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))["projects"]
 
 
 # ---------------------------------------------------------------- catalog
