@@ -93,3 +93,17 @@ def test_payload_sink_keeps_only_successes(spark, data_dir):
     SK.payload_sink(o, out)
     back = spark.read.parquet(out).collect()
     assert [(r.file_id, bytes(r.content)) for r in back] == [(1, b"PK\x03\x04")]
+
+
+def test_payload_tree_scan(spark):
+    from quarry.sources.payloads import payload_tree_scan
+    root = tempfile.mkdtemp(prefix="quarry-tree-")
+    os.makedirs(f"{root}/Dryad/repo.1")
+    with open(f"{root}/Dryad/repo.1/a.zip", "wb") as fh:
+        fh.write(b"PK" + b"x" * 1000)
+    with open(f"{root}/Dryad/repo.1/login.pdf", "wb") as fh:
+        fh.write(b"<html>sign in</html>")
+    got = {r.path: r for r in payload_tree_scan(spark, root).collect()}
+    assert set(got) == {"Dryad/repo.1/a.zip", "Dryad/repo.1/login.pdf"}
+    assert got["Dryad/repo.1/a.zip"].length == 1002 and len(got["Dryad/repo.1/a.zip"].head) == 500
+    assert got["Dryad/repo.1/login.pdf"].source == "Dryad"
