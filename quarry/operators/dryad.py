@@ -16,7 +16,7 @@ from quarry.functions.identifiers import absolute_url, doi_parts, percent_encode
 from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_text, vfield, vkind, vtext
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import contiguous_pages
-from quarry.operators.pages import settle_pages
+from quarry.operators.pages import settle_pages, settled_table
 from quarry.operators.requests import request_outcome
 from quarry.sources.responses import file_listing_scan, search_items_of
 
@@ -177,7 +177,7 @@ def term_yield(responses: DataFrame, repositories: DataFrame,
 
     terms = (responses.filter(F.col("kind") == "search")
              .groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank")))
-    settled = settle_pages(responses.filter(F.col("kind") == "search"), with_body=True)
+    settled = settled_table(responses.filter(F.col("kind") == "search"))
     pages = search_cutoff_of(settled, max_pages)
     pages_read = pages.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("pages_read"))
     items = settled_search_items(settled).join(

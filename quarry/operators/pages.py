@@ -18,6 +18,7 @@ from quarry.functions.jsonvals import license_text
 from quarry.functions.licence import is_open_license
 from quarry.functions.text import py_strip
 from quarry.operators.requests import request_outcome
+from quarry.session import checkpoint_root
 from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts,
                                       oai_parsed, parse_oai)
 
@@ -73,3 +74,14 @@ def settle_pages(responses: DataFrame, with_body: bool = False,
     settled = with_page_flags(request_outcome(responses), markers)
     return settled.select(*[c for c in settled.columns if c not in FLAG_NAMES],
                           *[F.when(F.col("ok"), F.col(n)).alias(n) for n in FLAG_NAMES])
+
+
+def settled_table(responses: DataFrame, markers: list[str] | None = None) -> DataFrame:
+    """Settled requests with bodies and page facts, checkpointed to the shared checkpoint folder.
+
+    This is the one shuffle of landed bodies that a harvest needs. Every later
+    step reads the checkpointed table, so the settle runs once even where a
+    plan reads it twice, and lost executors do not replay it.
+    """
+    checkpoint_root(responses.sparkSession)
+    return settle_pages(responses, with_body=True, markers=markers).checkpoint(eager=True)

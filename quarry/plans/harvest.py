@@ -18,8 +18,7 @@ from quarry.operators import catalog as C
 from quarry.operators import downloads as DL
 from quarry.operators import dryad as D
 from quarry.operators import oai as O
-from quarry.operators.pages import settle_pages
-from quarry.session import checkpoint_root
+from quarry.operators.pages import settled_table
 from quarry.sources.responses import oai_records_of
 
 PROJECT_ORDER = ["run_id", "source_rank", "keyword_rank", "page", "pos"]
@@ -38,8 +37,7 @@ def settle(responses: DataFrame) -> DataFrame:
     pages, items, link documents, listings, OAI pages, catalogue pages) reads
     this table, so lineage is cut here and lost executors do not replay it.
     """
-    checkpoint_root(responses.sparkSession)
-    return settle_pages(responses, with_body=True).checkpoint(eager=True)
+    return settled_table(responses)
 
 
 def json_harvest_records(settled: DataFrame, repositories: DataFrame,

@@ -179,7 +179,8 @@ def _settled(spark, root, kinds, with_body=True):
 
 def _first_seen(spark, root):
     t = _t(spark, root)
-    return D.first_seen_dedup(D.harvested_records(_settled(spark, root, ["search"]), t.repositories))
+    settled = H.settle(t.responses.filter(F.col("kind") == "search"))
+    return D.first_seen_dedup(D.harvested_records(settled, t.repositories))
 
 
 def first_seen_dedup(spark, root):
