@@ -497,3 +497,77 @@ def response_validation(root):
         late = (r["landed_at"] - r["fetched_at"]).total_seconds() > 3600
         out.append({**dict(zip(KEY, k)), "copies": g["n"], "verdict": v, "late": late})
     return out
+
+
+def person_rows(root):
+    return [{"run_id": r["run_id"], "url": r["url"], "attempt": r["attempt"], "pos": r["pos"], "person_pos": k,
+             "name": w, "role": "AUTHOR"} for r in dataset_normalize(root) for k, w in enumerate(split_strip(r["authors"]))]
+
+
+def author_format(root):
+    return [{"run_id": i["run_id"], "url": i["url"], "attempt": i["attempt"], "pos": i["pos"],
+             "authors": authors(get(i["obj"], "authors"))} for i in search_items(root)]
+
+
+def doi_normalize(root):
+    out = {}
+    for i in search_items(root):
+        ident = get(i["obj"], "identifier")
+        if not isinstance(ident, str) or ident == "":
+            continue
+        if ident.startswith("http"):
+            doi, url = re.sub(r"^(https://doi\.org/|http://doi\.org/)", "", ident), ident
+        else:
+            doi, url = ident, "https://doi.org/" + ident
+        from urllib.parse import quote
+        out[ident] = {"identifier": ident, "doi": doi, "doi_url": url, "doi_encoded": quote(doi, safe="")}
+    return list(out.values())
+
+
+def file_rows(root):
+    return [{"run_id": r["run_id"], "url": r["url"], "attempt": r["attempt"], "file_pos": r["file_pos"],
+             "file_name": r["file_name"] or "", "file_type": r["file_type"] or "", "status": r["status"]}
+            for r in listing_elements(root) if r["file_name"]]
+
+
+def study_file_rows(root, base="https://services.fsd.example"):
+    opened = {(o["run_id"], o["study_number"]) for o in open_study_set(root)}
+    out = []
+    for i in identifier_resolve(root):
+        st = i["study_number"] or study(i["source_url"])
+        if not st:
+            continue
+        a = (i["run_id"], st) in opened
+        out.append({"run_id": i["run_id"], "url": i["url"], "attempt": i["attempt"], "pos": i["pos"],
+                    "study_number": st, "file_name": st + ".zip", "file_type": "zip",
+                    "status": "FAILED_LOGIN_REQUIRED",
+                    "file_url": f"{base}/catalogue/download?lang=en&study_language=en" if a else "",
+                    "file_url_referrer": f"{base}/catalogue/{st}?tab=download&lang=en&study_language=en" if a else ""})
+    return out
+
+
+def license_normalize(root):
+    texts = {t for t in load(root, "licenses")["license"].tolist() if nn(t) is not None}
+    texts |= {licence(i["obj"]) for i in search_items(root)}
+    return [{"license_raw": t, "license_norm": norm_licence(t)} for t in texts]
+
+
+def term_yield(root):
+    cut = search_page_cutoff(root)
+    kept = {(c["run_id"], c["keyword"], c["page"]) for c in cut}
+    terms = {}
+    for r in distinct_responses(root):
+        if r["kind"] == "search":
+            k = (r["run_id"], r["keyword"])
+            terms[k] = min(terms.get(k, r["keyword_rank"]), r["keyword_rank"])
+    first = first_seen_dedup(root)
+    out = []
+    for (run, kw), rank in terms.items():
+        out.append({"run_id": run, "keyword": kw, "keyword_rank": rank,
+                    "pages_read": sum(1 for c in cut if (c["run_id"], c["keyword"]) == (run, kw)),
+                    "open_hits": sum(1 for r in dataset_normalize(root)
+                                     if (r["run_id"], r["keyword"], r["page"]) in kept and r["keyword"] == kw
+                                     and r["run_id"] == run),
+                    "new_projects": sum(1 for f in first if f["run_id"] == run and f["query_string"] == kw)})
+    return out
+

@@ -35,6 +35,13 @@ CASES = {
                                         "keywords": B.list_text(B.get(i["obj"], "keywords")),
                                         "subject_area": B.list_text(B.get(i["obj"], "fieldOfScience"))}
                                        for i in B.search_items(root)],
+    "person_rows": B.person_rows,
+    "author_format": B.author_format,
+    "doi_normalize": B.doi_normalize,
+    "file_rows": B.file_rows,
+    "study_file_rows": B.study_file_rows,
+    "license_normalize": B.license_normalize,
+    "term_yield": B.term_yield,
     "license_rows": lambda root: [{"run_id": r["run_id"], "url": r["url"], "attempt": r["attempt"], "pos": r["pos"],
                                    "license": B.norm_licence(r["license"])}
                                   for r in B.dataset_normalize(root) if r["license"]],
