@@ -20,6 +20,8 @@ from quarry.operators import reports as RP
 from quarry.operators import requests as RQ
 from quarry.operators.pages import settle_pages
 from quarry.plans import harvest as H
+from quarry.functions.files import storage_path as path_of
+from quarry.functions.licence import normalize_license
 from quarry.session import scratch_path
 from quarry.sources import responses as SR
 from quarry.sources import sinks as SK
@@ -213,11 +215,9 @@ def download_queue(spark, root):
     settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
     recs = H.json_harvest_records(settled, t.repositories)
     q = H.json_file_records(recs, settled, t.repositories, download=True)
-    from quarry.functions.files import storage_path
-    from quarry.functions.identifiers import first_study_number
-    folder = F.coalesce(F.when(F.col("doi") != "", F.substring_index(F.col("doi"), "/", -1)))
+    folder = F.when(F.col("doi") != "", F.substring_index(F.col("doi"), "/", -1))
     q = q.join(recs.select(*ITEM_KEY, "doi"), ITEM_KEY, "left")
-    path = F.when(F.col("queued"), storage_path(F.col("source"), folder, F.col("file_name")))
+    path = F.when(F.col("queued"), path_of(F.col("source"), folder, F.col("file_name")))
     return q.select(*ITEM_KEY, "file_pos", "file_name", "file_url", "file_type", "status", "queued",
                     path.alias("path"))
 
@@ -433,7 +433,6 @@ def open_access_share(spark, root):
 
 def license_normalize(spark, root):
     """Canonical names of every distinct licence text of the catalog and of the search items."""
-    from quarry.functions.licence import normalize_license
     t = _t(spark, root)
     a = t.licenses.select(F.col("license").alias("license_raw"))
     items = D.parse_items(SR.search_page_scan(t.responses)).select(D.item_license().alias("license_raw"))
@@ -622,3 +621,10 @@ def response_stream_validation(spark, root):
     return _cast(run(spark, table_path(root, "responses"), out, ck),
                  "run_id bigint, source string, kind string, url string, keyword string, page int, "
                  "attempt int, copies bigint, verdict string, late boolean")
+
+
+def harvested_projects_by_repository(spark, root):
+    """Projects per repository of a fresh harvest of both sources: landed pages to catalog to report."""
+    t = _t(spark, root)
+    tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))
+    return _cast(RP.projects_by_repository(tabs["projects"]), "repository_url string, projects bigint")
