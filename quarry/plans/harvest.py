@@ -19,6 +19,7 @@ from quarry.operators import downloads as DL
 from quarry.operators import dryad as D
 from quarry.operators import oai as O
 from quarry.operators.pages import settled_table
+from quarry.sources import sinks as SK
 from quarry.sources.responses import oai_records_of
 
 PROJECT_ORDER = ["run_id", "source_rank", "keyword_rank", "page", "pos"]
@@ -217,17 +218,43 @@ def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, r
     """Whole download step of the queued catalog files.
 
     Pending files held as a valid payload are SUCCEEDED without a fetch; the
-    rest take the outcome of their attempts; files without attempts stay
-    queued. Returns one row per pending file with its new status and path.
+    rest take the outcome of their attempts (latest run); files without
+    attempts stay queued. Returns one row per pending file with its new status,
+    path, deciding attempt and the head bytes of a succeeded attempt.
     """
     pending = DL.pending_files(files, projects)
     paths = DL.catalog_paths(files, projects, repositories).select("id", "path")
     skip = DL.already_stored_skip(pending, paths, stored)
-    out = download_outcomes(attempts).groupBy("file_id").agg(
-        F.max_by(F.struct("status", "attempts_used", "run_id"), "run_id").alias("o"))
+    verdicts = DL.attempt_verdict(attempts)
+    outcomes = DL.download_outcome(verdicts)
+    heads = verdicts.filter(F.col("verdict") == vocab.SUCCEEDED).select(
+        "file_id", "run_id", F.col("attempt").alias("attempts_used"), F.col("head").alias("content"))
+    out = (outcomes.join(heads, ["file_id", "run_id", "attempts_used"], "left")
+           .groupBy("file_id").agg(F.max_by(F.struct("status", "attempts_used", "run_id", "source", "content"),
+                                            "run_id").alias("o")))
     j = skip.join(out, "file_id", "left")
-    status = (F.when(F.col("status") == vocab.SUCCEEDED, F.lit(vocab.SUCCEEDED))
-              .when(F.col("o").isNotNull(), F.col("o.status")).otherwise(F.col("status")))
-    return j.select("file_id", "path", status.alias("status"),
-                    F.col("o.attempts_used").alias("attempts_used"),
-                    (F.col("status") == vocab.SUCCEEDED).alias("already_held"))
+    held = F.col("status") == vocab.SUCCEEDED
+    status = F.when(held, F.lit(vocab.SUCCEEDED)).when(F.col("o").isNotNull(), F.col("o.status")) \
+        .otherwise(F.col("status"))
+    return j.select("file_id", "path", status.alias("status"), F.col("o.attempts_used").alias("attempts_used"),
+                    held.alias("already_held"), F.col("o.run_id").alias("run_id"), F.col("o.source").alias("source"),
+                    F.when(~held, F.col("o.content")).alias("content"))
+
+
+def run_download_step(attempts: DataFrame, files: DataFrame, projects: DataFrame, repositories: DataFrame,
+                      stored: DataFrame, out_root: str) -> DataFrame:
+    """Run the download step and keep its results under ``out_root``.
+
+    Writes the per-file results, stores the bytes of newly succeeded files
+    (``payloads``) and writes a new files snapshot with the statuses merged
+    (``files``); the input tables are never written over.
+    """
+    spark = files.sparkSession
+    step = download_files(attempts, files, projects, repositories, stored)
+    step.write.parquet(f"{out_root}/results")
+    results = spark.read.parquet(f"{out_root}/results")
+    fetched = results.filter(~F.col("already_held") & F.col("content").isNotNull())
+    SK.payload_sink(fetched.withColumn("source", F.coalesce("source", F.lit(""))), f"{out_root}/payloads")
+    updates = results.select(F.col("file_id"), F.lit(0).cast("bigint").alias("seq"), "status")
+    DL.file_status_merge(files, updates).write.parquet(f"{out_root}/files")
+    return results.drop("content")

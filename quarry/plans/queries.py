@@ -550,8 +550,10 @@ def stored_payload_audit(spark, root):
 
 
 def download_files(spark, root):
+    """The download step of every pending file: results, stored payloads and a merged files snapshot."""
     t = _t(spark, root)
-    return H.download_files(t.download_attempts, t.files, t.projects, t.repositories, t.stored_payloads)
+    return H.run_download_step(t.download_attempts, t.files, t.projects, t.repositories, t.stored_payloads,
+                               scratch_path(spark, "download_files"))
 
 
 def payload_sink(spark, root):

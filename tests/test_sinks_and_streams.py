@@ -107,3 +107,20 @@ def test_payload_tree_scan(spark):
     assert set(got) == {"Dryad/repo.1/a.zip", "Dryad/repo.1/login.pdf"}
     assert got["Dryad/repo.1/a.zip"].length == 1002 and len(got["Dryad/repo.1/a.zip"].head) == 500
     assert got["Dryad/repo.1/login.pdf"].source == "Dryad"
+
+
+def test_download_step_writes_payloads_and_snapshot(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    out = tempfile.mkdtemp(prefix="quarry-dl-") + "/step"
+    res = H.run_download_step(t.download_attempts, t.files, t.projects, t.repositories, t.stored_payloads, out)
+    res = res.cache()
+    assert res.count() == DL.pending_files(t.files, t.projects).count()
+    payloads = spark.read.parquet(f"{out}/payloads")
+    new_ok = res.filter((F.col("status") == "SUCCEEDED") & ~F.col("already_held"))
+    assert payloads.select("file_id").distinct().count() <= new_ok.count()
+    assert payloads.join(res.filter(F.col("status") != "SUCCEEDED"), "file_id", "left_semi").count() == 0
+    snap = spark.read.parquet(f"{out}/files")
+    assert snap.count() == t.files.count()
+    merged = snap.join(res.select(F.col("file_id").alias("id"), F.col("status").alias("s")), "id")
+    assert merged.filter(~F.col("status").eqNullSafe(F.col("s"))).count() == 0
