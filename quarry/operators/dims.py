@@ -1,0 +1,20 @@
+"""Small dimension tables: broadcast only after checking their size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dictionary broadcast without asking the optimizer; beyond it the join
+# is left to adaptive execution, which broadcasts or shuffles by runtime size.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
