@@ -36,3 +36,16 @@ def test_metadata_only_and_json_only(spark, data_dir):
     assert p.filter(F.col("repository_id") != 2).count() == 0
     assert p.agg(F.min("id")).first()[0] in (None, 1)
     assert tabs["files"].filter(F.col("status") != vocab.FAILED_SERVER).count() == 0
+
+
+def test_harvest_with_download_log(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    tabs = H.harvest_catalog(t.responses, t.repositories, None, attempts=t.download_attempts)
+    files = tabs["files"].cache()
+    outcome = H.download_outcomes(t.download_attempts).groupBy("file_id").agg(
+        F.max_by("status", "run_id").alias("o"))
+    j = files.join(outcome, files["id"] == outcome["file_id"])
+    assert j.count() > 0
+    assert j.filter(F.col("status") != F.col("o")).count() == 0
+    untouched = files.join(outcome, files["id"] == outcome["file_id"], "left_anti")
+    assert untouched.filter(~F.col("status").isin(vocab.FAILED_SERVER, vocab.FAILED_LOGIN)).count() == 0
