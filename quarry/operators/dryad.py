@@ -15,7 +15,7 @@ from quarry import vocab
 from quarry.functions.identifiers import absolute_url, doi_parts, percent_encode
 from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_text, vfield, vkind, vtext
 from quarry.functions.licence import is_open_license
-from quarry.operators.ordering import contiguous_pages
+from quarry.operators.ordering import bounded_page_runs
 from quarry.operators.pages import settle_pages, settled_table
 from quarry.operators.requests import request_outcome
 from quarry.sources.responses import file_listing_scan, search_items_of
@@ -113,9 +113,9 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
 
 def search_cutoff_of(settled: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Kept search pages from settled requests carrying the ``usable`` page fact."""
-    usable = (settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable"))
-              .groupBy("run_id", "keyword", "page").agg(F.min("keyword_rank").alias("keyword_rank")))
-    kept = contiguous_pages(usable, ["run_id", "keyword"], start=1, max_page=max_pages)
+    usable = settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable"))
+    kept = bounded_page_runs(usable, ["run_id", "keyword"], start=1, max_page=max_pages,
+                             carry={"keyword_rank": F.min("keyword_rank")})
     return kept.select("run_id", "keyword", "keyword_rank", "page")
 
 

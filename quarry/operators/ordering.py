@@ -54,3 +54,25 @@ def contiguous_pages(pages: DataFrame, group_cols: list[str], start: int,
     gaps = (cands.join(keys, [*group_cols, page_col], "left_anti")
             .groupBy(*group_cols).agg(F.min(page_col).alias("_gap")))
     return p.join(gaps, group_cols).filter(F.col(page_col) < F.col("_gap")).drop("_gap")
+
+
+def bounded_page_runs(pages: DataFrame, group_cols: list[str], start: int, max_page: int,
+                      page_col: str = "page", carry: dict | None = None) -> DataFrame:
+    """One row per group and page ``start..k``, where every page up to ``k`` is present and ``k <= max_page``.
+
+    Each group's page set is capped at ``max_page - start + 1`` entries, so it
+    is gathered with one partial aggregate; the first missing page is where the
+    sorted set stops counting up from ``start``. ``carry`` maps output names to
+    aggregate expressions kept per group (for example the term's rank).
+    """
+    carry = carry or {}
+    p = pages.filter(F.col(page_col).between(start, max_page))
+    g = p.groupBy(*group_cols).agg(F.array_sort(F.collect_set(page_col)).alias("_pages"),
+                                   *[e.alias(n) for n, e in carry.items()])
+    steps = F.zip_with(F.col("_pages"), F.sequence(F.lit(start), F.lit(start) + F.size("_pages") - 1),
+                       lambda a, b: a == b)
+    first_bad = F.array_position(steps, False)
+    run_len = F.when(first_bad == 0, F.size("_pages")).otherwise(first_bad - 1)
+    g = g.withColumn("_len", run_len).filter(F.col("_len") > 0)
+    return g.select(*group_cols, *carry.keys(),
+                    F.explode(F.sequence(F.lit(start), F.lit(start) + F.col("_len") - 1)).alias(page_col))
