@@ -1,4 +1,4 @@
-"""Plan properties: no Python in any query plan, pruned scans and pushed filters."""
+"""Plan properties: no Python and no pairwise joins in any query plan, pruned scans and pushed filters."""
 
 import os
 import re
@@ -7,7 +7,8 @@ import pytest
 
 from quarry.plans import queries as q
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+FORBIDDEN_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",
+                   "BroadcastNestedLoopJoin", "CartesianProduct")
 SKIP = {"catalog_append", "csv_export", "status_update_stream", "download_outcome_stream",
         "response_stream_validation", "payload_sink", "resume_pending_downloads", "response_validation",
         "file_status_merge", "catalog_current_view", "oai_token_chain", "harvest_catalog", "project_rows",
@@ -23,9 +24,9 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_no_python_in_plan(spark, data_dir, name):
+def test_no_python_or_pairwise_join_in_plan(spark, data_dir, name):
     plan = plan_of(getattr(q, name)(spark, os.path.join(data_dir, "sf0.001")))
-    assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in FORBIDDEN_NODES), name
 
 
 def test_report_scans_prune_columns(spark, data_dir):
