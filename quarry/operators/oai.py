@@ -125,13 +125,20 @@ def access_class_enrich(records: DataFrame, open_studies: DataFrame) -> DataFram
     return out.drop("_open")
 
 
-def study_file_rows(records: DataFrame, open_studies: DataFrame,
+def study_file_rows(records: DataFrame, open_studies: DataFrame | None,
                     services_base: str = vocab.OAI_SERVICES_BASE) -> DataFrame:
-    """One ZIP file record per study; open studies get the download and referrer URLs."""
+    """One ZIP file record per study; open studies get the download and referrer URLs.
+
+    With ``open_studies`` the study is looked up in the run's open set; without
+    it the records must already carry their ``access_class`` (class A is open).
+    """
     study = F.when(F.col("study_number") != "", F.col("study_number")).otherwise(study_number(F.col("source_url")))
     r = records.withColumn("study", study).filter(F.col("study") != "")
-    o = open_studies.select("run_id", F.col("study_number").alias("study"), F.lit(True).alias("_open"))
-    j = r.join(o, ["run_id", "study"], "left")
+    if open_studies is None:
+        j = r.withColumn("_open", F.col("access_class") == "A")
+    else:
+        o = open_studies.select("run_id", F.col("study_number").alias("study"), F.lit(True).alias("_open"))
+        j = r.join(o, ["run_id", "study"], "left")
     is_open = F.coalesce(F.col("_open"), F.lit(False))
     url = F.lit(f"{services_base}/catalogue/download?lang=en&study_language=en")
     ref = F.concat(F.lit(f"{services_base}/catalogue/"), F.col("study"),

@@ -126,7 +126,8 @@ def json_file_records(records: DataFrame, settled: DataFrame, repositories: Data
 
 
 def oai_file_records(records: DataFrame, settled: DataFrame, download: bool = True) -> DataFrame:
-    files = O.study_file_rows(records, O.open_study_set(settled)).withColumn("source_rank", F.lit(1)) \
+    """Study files of OAI records that already carry their access class (see :func:`oai_harvest_records`)."""
+    files = O.study_file_rows(records, None).withColumn("source_rank", F.lit(1)) \
         .withColumn("file_pos", F.lit(0)).withColumn("source", F.lit(vocab.OAI_SOURCE))
     return DL.download_queue(files) if download else files
 
