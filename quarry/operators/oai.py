@@ -20,11 +20,11 @@ from quarry.session import checkpoint_root
 RECORD_KEY = ["run_id", "url", "attempt", "pos"]
 
 
-def dublin_core_flatten(records: DataFrame) -> DataFrame:
-    """Repeated Dublin Core elements joined into record text fields (values stripped, blanks dropped)."""
+def flat_columns() -> list[Column]:
+    """Record text fields from repeated Dublin Core elements (values stripped, blanks dropped)."""
     rights = strip_join(F.col("rights"), " | ")
-    return records.select(
-        *RECORD_KEY, F.lit(vocab.OAI_SOURCE).alias("source"),
+    return [
+        F.lit(vocab.OAI_SOURCE).alias("source"),
         strip_join(F.col("title"), "; ").alias("project_title"),
         strip_join(F.col("creator"), "; ").alias("authors"),
         strip_join(F.col("subject"), "; ").alias("keywords"),
@@ -34,12 +34,15 @@ def dublin_core_flatten(records: DataFrame) -> DataFrame:
         F.when(rights != "", rights).otherwise(F.lit("Unknown")).alias("license"),
         F.coalesce(F.try_element_at(F.filter(F.transform(F.col("date"), py_strip), lambda x: x != ""),
                                     F.lit(1)), F.lit("")).alias("publication_date"),
-    )
+    ]
 
 
-def identifier_resolve(records: DataFrame, host_marker: str = vocab.OAI_HOST_MARKER,
-                       services_base: str = vocab.OAI_SERVICES_BASE) -> DataFrame:
-    """DOI (last doi.org identifier), landing URL and study number of each record."""
+def dublin_core_flatten(records: DataFrame) -> DataFrame:
+    """Repeated Dublin Core elements joined into record text fields."""
+    return records.select(*RECORD_KEY, *flat_columns())
+
+
+def _identifier_parts(host_marker: str) -> list[Column]:
     ids = F.filter(F.transform(F.coalesce(F.col("identifier"), F.array().cast("array<string>")), py_strip),
                    lambda x: x != "")
     dois = F.filter(ids, lambda x: x.contains("doi.org"))
@@ -50,14 +53,22 @@ def identifier_resolve(records: DataFrame, host_marker: str = vocab.OAI_HOST_MAR
     study = F.coalesce(F.try_element_at(found, F.lit(1)),
                        F.when(study_number(F.col("header_id")) != "", study_number(F.col("header_id"))),
                        F.lit(""))
-    landing = F.coalesce(
+    return [doi.alias("doi"), study.alias("study_number"), links.alias("_links"), home.alias("_home")]
+
+
+def _landing(services_base: str) -> Column:
+    return F.coalesce(
         F.try_element_at(F.col("_home"), F.lit(-1)), F.try_element_at(F.col("_links"), F.lit(1)),
         F.when(F.col("study_number") != "",
                F.concat(F.lit(f"{services_base}/catalogue/"), F.col("study_number"), F.lit("?lang=en"))),
-        F.lit(""))
-    resolved = records.select(*RECORD_KEY, doi.alias("doi"), study.alias("study_number"),
-                              links.alias("_links"), home.alias("_home"))
-    return resolved.select(*RECORD_KEY, "doi", landing.alias("source_url"), "study_number")
+        F.lit("")).alias("source_url")
+
+
+def identifier_resolve(records: DataFrame, host_marker: str = vocab.OAI_HOST_MARKER,
+                       services_base: str = vocab.OAI_SERVICES_BASE) -> DataFrame:
+    """DOI (last doi.org identifier), landing URL and study number of each record."""
+    resolved = records.select(*RECORD_KEY, *_identifier_parts(host_marker))
+    return resolved.select(*RECORD_KEY, "doi", _landing(services_base), "study_number")
 
 
 def harvest_page_cutoff(settled: DataFrame) -> DataFrame:
@@ -69,10 +80,8 @@ def harvest_page_cutoff(settled: DataFrame) -> DataFrame:
     """
     pages = (settled.filter(F.col("kind").isin("catalogue", "oai") & F.col("ok"))
              .groupBy("run_id", "kind", "page").agg(F.bool_or("is_last").alias("is_last")))
-    runs = []
-    for kind, start in (("catalogue", 0), ("oai", 1)):
-        runs.append(contiguous_pages(pages.filter(F.col("kind") == kind), ["run_id", "kind"], start=start))
-    chain = runs[0].unionByName(runs[1])
+    start = F.when(F.col("kind") == "catalogue", F.lit(0)).otherwise(F.lit(1))
+    chain = contiguous_pages(pages, ["run_id", "kind"], start=start)
     last = chain.filter("is_last").groupBy("run_id", "kind").agg(F.min("page").alias("_last"))
     out = chain.join(last, ["run_id", "kind"], "left").filter(
         F.col("_last").isNull() | (F.col("page") <= F.col("_last")))
@@ -106,11 +115,9 @@ def open_study_set(settled: DataFrame, fallback: list[str] | None = None) -> Dat
 
 def oai_records(records: DataFrame, host_marker: str = vocab.OAI_HOST_MARKER,
                 services_base: str = vocab.OAI_SERVICES_BASE) -> DataFrame:
-    """OAI records with their text fields and resolved identifiers (one row per record)."""
-    flat = dublin_core_flatten(records)
-    ids = identifier_resolve(records, host_marker, services_base)
-    base = records.select(*RECORD_KEY, "page", "header_id")
-    return base.join(flat, RECORD_KEY).join(ids, RECORD_KEY)
+    """OAI records with their text fields and resolved identifiers (one row per record, no join)."""
+    parts = records.select(*RECORD_KEY, "page", "header_id", *flat_columns(), *_identifier_parts(host_marker))
+    return parts.select(*[c for c in parts.columns if c not in ("_links", "_home")], _landing(services_base))
 
 
 def access_class_enrich(records: DataFrame, open_studies: DataFrame) -> DataFrame:

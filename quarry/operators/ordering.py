@@ -37,20 +37,23 @@ def ordered_positions(df: DataFrame, order_cols: list[str], name: str = "positio
     return out.withColumn(name, pos.cast("bigint")).drop("_pid", "_mid", "_before", "_first")
 
 
-def contiguous_pages(pages: DataFrame, group_cols: list[str], start: int,
+def contiguous_pages(pages: DataFrame, group_cols: list[str], start,
                      max_page: int | None = None, page_col: str = "page") -> DataFrame:
     """Rows of ``pages`` whose page lies in ``start..k`` where every page from ``start`` to ``k`` is present.
 
-    ``pages`` holds one row per group and page. The first missing page of a
-    group is the smallest candidate (``start`` or a present page plus one) that
-    is not present; pages before it form the run.
+    ``pages`` holds one row per group and page. ``start`` is a number or an
+    expression over the group columns (chains of different kinds start at
+    different pages). The first missing page of a group is the smallest
+    candidate (``start`` or a present page plus one) that is not present; pages
+    before it form the run.
     """
+    start = F.lit(start) if isinstance(start, int) else start
     p = pages.filter(F.col(page_col) >= start)
     if max_page is not None:
         p = p.filter(F.col(page_col) <= max_page)
     keys = p.select(*group_cols, page_col)
     cands = keys.select(*group_cols, (F.col(page_col) + 1).alias(page_col)).unionByName(
-        keys.select(*group_cols).distinct().withColumn(page_col, F.lit(start)))
+        keys.select(*group_cols).distinct().withColumn(page_col, start))
     gaps = (cands.join(keys, [*group_cols, page_col], "left_anti")
             .groupBy(*group_cols).agg(F.min(page_col).alias("_gap")))
     return p.join(gaps, group_cols).filter(F.col(page_col) < F.col("_gap")).drop("_gap")
