@@ -158,42 +158,45 @@ def study_file_rows(records: DataFrame, open_studies: DataFrame | None,
         F.when(is_open, ref).otherwise(F.lit("")).alias("file_url_referrer"))
 
 
-def oai_token_chain(settled: DataFrame, max_hops: int | None = None) -> DataFrame:
+def oai_token_chain(settled: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Follow resumption tokens from each run's first OAI request; one row per request reached.
 
-    Each hop is one equi-join of the frontier (one request per run) with the
-    run's requests keyed by their decoded ``resumptionToken`` parameter. The
-    loop ends when no run advances; visited requests end a chain, so cycles
-    stop. Lineage is cut by checkpointing the reached set every few hops.
+    The start of a run is its request without a ``resumptionToken`` parameter
+    and with the lowest page. A request whose deciding attempt is ok leads to
+    the request of the same run whose decoded ``resumptionToken`` equals its
+    token. The walk is found by pointer doubling: round ``k`` holds every
+    request's successor ``2**k`` hops ahead, and the reached set grows from hops
+    ``0..2**k-1`` to ``0..2**(k+1)-1`` by one join, so a chain of ``L`` pages
+    takes about ``log2(L)`` rounds. A request's hop is its first visit; the
+    walk ends when a round reaches nothing new (chain end or a cycle).
     """
     checkpoint_root(settled.sparkSession)
     nodes = settled.filter(F.col("kind") == "oai").select(
-        "run_id", "url", "page", "ok", F.when(F.col("ok"), F.col("token")).alias("token"),
-        query_param(F.col("url"), "resumptionToken").alias("in_token")).cache()
-    starts = nodes.filter(F.col("in_token").isNull())
-    first = starts.groupBy("run_id").agg(F.min_by(F.struct("url", "page", "token"),
-                                                  F.struct("page", "url")).alias("s"))
-    reached = first.select("run_id", F.col("s.url").alias("url"), F.col("s.page").alias("page"),
-                           F.lit(0).alias("hop"), F.col("s.token").alias("token"))
-    by_token = (nodes.filter(F.col("in_token").isNotNull()).groupBy("run_id", "in_token")
-                .agg(F.min_by(F.struct("url", "page", "token"), F.struct("page", "url")).alias("n"))
-                .select("run_id", F.col("in_token").alias("token"), F.col("n.url").alias("next_url"),
-                        F.col("n.page").alias("next_page"), F.col("n.token").alias("next_token"))).cache()
-    frontier = reached
-    hop = 0
-    limit = max_hops if max_hops is not None else 1_000_000
-    while hop < limit:
-        hop += 1
-        step = (frontier.filter(F.col("token").isNotNull()).select("run_id", "token")
-                .join(by_token, ["run_id", "token"])
-                .select("run_id", F.col("next_url").alias("url"), F.col("next_page").alias("page"),
-                        F.lit(hop).alias("hop"), F.col("next_token").alias("token")))
-        step = step.join(reached.select("run_id", "url"), ["run_id", "url"], "left_anti")
-        step = step.checkpoint(eager=True)
-        if step.isEmpty():
+        "run_id", "url", "page", F.when(F.col("ok"), F.col("token")).alias("token"),
+        query_param(F.col("url"), "resumptionToken").alias("in_token"))
+    nodes = nodes.checkpoint(eager=True)
+    starts = nodes.filter(F.col("in_token").isNull()).groupBy("run_id").agg(
+        F.min_by("url", F.struct("page", "url")).alias("url"))
+    targets = (nodes.filter(F.col("in_token").isNotNull()).groupBy("run_id", "in_token")
+               .agg(F.min_by("url", F.struct("page", "url")).alias("next_url"))
+               .withColumnRenamed("in_token", "token"))
+    jump = (nodes.filter(F.col("token").isNotNull()).select("run_id", "url", "token")
+            .join(targets, ["run_id", "token"]).select("run_id", "url", "next_url")).checkpoint(eager=True)
+    reached = starts.withColumn("hop", F.lit(0).cast("bigint")).checkpoint(eager=True)
+    size, step = reached.count(), 1
+    for _ in range(max_rounds):
+        ahead = reached.join(jump, ["run_id", "url"]).select(
+            "run_id", F.col("next_url").alias("url"), (F.col("hop") + step).alias("hop"))
+        grown = reached.unionByName(ahead).groupBy("run_id", "url").agg(F.min("hop").alias("hop")) \
+            .checkpoint(eager=True)
+        new_size = grown.count()
+        reached = grown
+        if new_size == size:
             break
-        reached = reached.unionByName(step)
-        if hop % 8 == 0:
-            reached = reached.checkpoint(eager=True)
-        frontier = step
-    return reached.select("run_id", "url", "page", F.col("hop").cast("int").alias("hop"), "token")
+        size, step = new_size, step * 2
+        near = jump.select("run_id", "url", F.col("next_url").alias("mid"))
+        far = jump.select("run_id", F.col("url").alias("mid"), F.col("next_url").alias("far"))
+        jump = (near.join(far, ["run_id", "mid"])
+                .select("run_id", "url", F.col("far").alias("next_url"))).checkpoint(eager=True)
+    out = reached.join(nodes.select("run_id", "url", "page", "token"), ["run_id", "url"])
+    return out.select("run_id", "url", "page", F.col("hop").cast("int").alias("hop"), "token")

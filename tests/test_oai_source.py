@@ -90,3 +90,24 @@ def test_access_class_and_study_files(spark):
     f = O.study_file_rows(recs, opened).first()
     assert (f.file_name, f.file_type, f.status) == ("FSD0001.zip", "zip", "FAILED_LOGIN_REQUIRED")
     assert f.file_url == "https://services.fsd.example/catalogue/download?lang=en&study_language=en"
+
+
+def _token_page(token):
+    tok = f"<resumptionToken>{token}</resumptionToken>" if token else ""
+    return f'<OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/"><ListRecords>{tok}</ListRecords></OAI-PMH>'
+
+
+def test_token_chain_long_and_cyclic(spark):
+    base = "https://services.fsd.example/v0/oai?verb=ListRecords"
+    rows = [oai(base, _token_page("t1"), 1)]
+    for i in range(1, 20):                      # pages 2..20, page 20 ends the list
+        rows.append(oai(f"{base}&resumptionToken=t{i}", _token_page(f"t{i + 1}" if i < 19 else ""), i + 1))
+    got = sorted((x.hop, x.page) for x in O.oai_token_chain(settle_pages(responses_df(spark, rows))).collect())
+    assert got == [(h, h + 1) for h in range(20)]
+    # a cycle: the fourth page's token leads back to the second page; the walk stops at the revisit
+    cyc = [oai(base, _token_page("a"), 1, ), oai(f"{base}&resumptionToken=a", _token_page("b"), 2),
+           oai(f"{base}&resumptionToken=b", _token_page("c"), 3),
+           oai(f"{base}&resumptionToken=c", _token_page("a"), 4),
+           oai(f"{base}&resumptionToken=z", _token_page(""), 5)]
+    got = sorted((x.hop, x.page) for x in O.oai_token_chain(settle_pages(responses_df(spark, cyc))).collect())
+    assert got == [(0, 1), (1, 2), (2, 3), (3, 4)]
