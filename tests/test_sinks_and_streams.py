@@ -124,3 +124,18 @@ def test_download_step_writes_payloads_and_snapshot(spark, data_dir):
     assert snap.count() == t.files.count()
     merged = snap.join(res.select(F.col("file_id").alias("id"), F.col("status").alias("s")), "id")
     assert merged.filter(~F.col("status").eqNullSafe(F.col("s"))).count() == 0
+
+
+def test_response_stream_equals_batch_and_quarantines_rows(spark, data_dir):
+    from quarry.operators.requests import response_validation
+    from quarry.streaming.snapshots import read_latest
+    root = os.path.join(data_dir, "sf0.001")
+    base = tempfile.mkdtemp(prefix="quarry-stream-")
+    got = SJ.response_stream_validation(spark, table_path(root, "responses"), f"{base}/out", f"{base}/ck")
+    want = response_validation(Tables(spark, root).responses)
+    assert rows_of(got.toPandas()) == rows_of(want.select(*got.columns).toPandas())
+    bad = read_latest(spark, f"{base}/out/quarantine", "run_id bigint")
+    assert bad.count() == want.filter(F.col("verdict") != "ok").count()
+    assert "body" in bad.columns
+    accepted = read_latest(spark, f"{base}/out/accepted", "run_id bigint")
+    assert accepted.count() == want.filter(F.col("verdict") == "ok").count()
