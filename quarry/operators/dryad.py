@@ -17,7 +17,6 @@ from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import bounded_page_runs
 from quarry.operators.pages import settle_pages, settled_table
-from quarry.operators.requests import request_outcome
 from quarry.sources.responses import file_listing_scan, search_items_of
 
 ITEM_SCHEMA = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.identifiers import absolute_url, STUDY_PATTERN
+from quarry.functions.identifiers import absolute_url
 from quarry.functions.text import ascii_digits, py_strip
 from quarry.functions.files import file_type
 from quarry import vocab
