@@ -148,7 +148,7 @@ def dryad_url(root):
 def dataset_normalize(root):
     d = dryad_url(root)
     return [{**{k: i[k] for k in ["run_id", "url", "attempt", "pos", "keyword", "keyword_rank", "page"]},
-             **normalize(i["obj"], d)} for i in search_items(root) if is_open(licence(i["obj"]))]
+             **normalize(i["obj"], d), "obj": i["obj"]} for i in search_items(root) if is_open(licence(i["obj"]))]
 
 
 def split_strip(s):
@@ -238,7 +238,8 @@ def first_seen_dedup(root, max_pages=50):
             best[k] = (o, r)
     out += [v[1] for v in best.values()]
     return [{"run_id": r["run_id"], "keyword_rank": r["keyword_rank"], "page": r["page"], "pos": r["pos"],
-             "query_string": r["keyword"], "doi": r["doi"], "source_url": r["source_url"]} for r in out]
+             "query_string": r["keyword"], "doi": r["doi"], "source_url": r["source_url"], "url": r["url"],
+             "attempt": r["attempt"], "obj": r["obj"]} for r in out]
 
 
 def surrogate_ids(root):
@@ -571,3 +572,62 @@ def term_yield(root):
                     "new_projects": sum(1 for f in first if f["run_id"] == run and f["query_string"] == kw)})
     return out
 
+
+
+def file_listing_resolve(root):
+    from urllib.parse import quote
+    d = dryad_url(root)
+    api = d + "/api/v2"
+    settled_ = {(x["run_id"], x["kind"], x["url"]): x for x in settled(root, ["version", "versions", "files"])}
+
+    def ok(run, kind, url):
+        x = settled_.get((run, kind, url))
+        return x is not None and x["ok"]
+
+    def absolute(h):
+        return "" if not h else (h if h.startswith("http") else d + h)
+
+    out = []
+    for r in first_seen_dedup(root):
+        if not r["doi"]:
+            continue
+        run, links = r["run_id"], get(r["obj"], "_links")
+        enc = quote(r["doi"], safe="")
+        found = None
+        u1 = absolute(text(get(get(links, "stash:files"), "href")))
+        if u1 and ok(run, "files", u1):
+            found = (1, u1)
+        if found is None:
+            v = absolute(text(get(get(links, "stash:version"), "href")))
+            if v and ok(run, "version", v):
+                body = jobj(settled_[(run, "version", v)]["body"])
+                u2 = absolute(text(get(get(get(body, "_links"), "stash:files"), "href")))
+                if u2 and ok(run, "files", u2):
+                    found = (2, u2)
+        if found is None:
+            vs = f"{api}/datasets/{enc}/versions"
+            if ok(run, "versions", vs):
+                body = jobj(settled_[(run, "versions", vs)]["body"])
+                lst = get(get(body, "_embedded"), "stash:versions")
+                first = lst[0] if isinstance(lst, list) and lst else None
+                u3 = absolute(text(get(get(get(first, "_links"), "stash:files"), "href")))
+                if u3 and ok(run, "files", u3):
+                    found = (3, u3)
+        if found is None:
+            u4 = f"{api}/datasets/{enc}/files"
+            if ok(run, "files", u4):
+                found = (4, u4)
+        if found:
+            out.append({"run_id": run, "url": r["url"], "attempt": r["attempt"], "pos": r["pos"],
+                        "route": found[0], "listing_url": found[1]})
+    return out
+
+
+def source_union(root):
+    dois = {(i["run_id"], i["url"], i["attempt"], i["pos"]): i["doi"] for i in identifier_resolve(root)}
+    out = [{"source": "Dryad", "source_rank": 0, "run_id": f["run_id"], "url": f["url"], "pos": f["pos"],
+            "study_number": "", "doi": f["doi"]} for f in first_seen_dedup(root)]
+    out += [{"source": "FSD", "source_rank": 1, "run_id": a["run_id"], "url": a["url"], "pos": a["pos"],
+             "study_number": a["study_number"], "doi": dois[(a["run_id"], a["url"], a["attempt"], a["pos"])]}
+            for a in access_class_enrich(root)]
+    return out
