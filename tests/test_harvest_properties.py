@@ -49,3 +49,32 @@ def test_harvest_with_download_log(spark, data_dir):
     assert j.filter(F.col("status") != F.col("o")).count() == 0
     untouched = files.join(outcome, files["id"] == outcome["file_id"], "left_anti")
     assert untouched.filter(~F.col("status").isin(vocab.FAILED_SERVER, vocab.FAILED_LOGIN)).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from quarry.operators import dryad as D
+    from quarry.operators.pages import settle_pages
+    from quarry.testing import rows_of
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    cols = ["run_id", "keyword_rank", "page", "pos", "query_string", "doi", "source_url"]
+
+    def dedup(responses):
+        settled = settle_pages(responses, with_body=True)
+        return D.first_seen_dedup(D.harvested_records(settled, t.repositories)).select(*cols)
+
+    base = rows_of(dedup(t.responses).toPandas())
+    shuffled = t.responses.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    assert rows_of(dedup(shuffled).toPandas()) == base
+    assert rows_of(dedup(t.responses.coalesce(1)).toPandas()) == base
+
+
+def test_dedup_is_idempotent(spark, data_dir):
+    from quarry.operators import dryad as D
+    from quarry.operators.pages import settle_pages
+    from quarry.testing import rows_of
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    recs = D.harvested_records(settle_pages(t.responses, with_body=True), t.repositories)
+    once = D.first_seen_dedup(recs)
+    twice = D.first_seen_dedup(once.drop("dedup_key", "query_string"))
+    cols = ["run_id", "keyword_rank", "page", "pos", "doi", "source_url"]
+    assert rows_of(twice.select(*cols).toPandas()) == rows_of(once.select(*cols).toPandas())
