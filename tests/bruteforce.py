@@ -631,3 +631,33 @@ def source_union(root):
              "study_number": a["study_number"], "doi": dois[(a["run_id"], a["url"], a["attempt"], a["pos"])]}
             for a in access_class_enrich(root)]
     return out
+
+
+def harvest_summary(root):
+    """Per run and source: deduplicated projects, listed files and open (class A) studies."""
+    out = {}
+    listings = {}
+    decided = {(x["run_id"], x["url"]): x["decided_attempt"] for x in settled(root, ["files"]) if x["ok"]}
+    for e in listing_elements(root):
+        if e["file_name"] and decided.get((e["run_id"], e["url"])) == e["attempt"]:
+            listings.setdefault((e["run_id"], e["url"]), []).append(e)
+    json_files = {}
+    for r in file_listing_resolve(root):
+        json_files[r["run_id"]] = json_files.get(r["run_id"], 0) + len(listings.get((r["run_id"], r["listing_url"]), []))
+    for f in first_seen_dedup(root):
+        k = (f["run_id"], "Dryad")
+        out.setdefault(k, {"projects": 0, "files": json_files.get(f["run_id"], 0), "open_studies": 0})
+        out[k]["projects"] += 1
+    kept = {(c["run_id"], c["page"]) for c in harvest_page_cutoff(root) if c["kind"] == "oai"}
+    oai_decided = {(x["run_id"], x["url"]): x["decided_attempt"] for x in settled(root, ["oai"]) if x["ok"]}
+    classes = {(a["run_id"], a["url"], a["attempt"], a["pos"]): a for a in access_class_enrich(root)}
+    for r in oai_records(root):
+        if (r["run_id"], r["page"]) not in kept or oai_decided.get((r["run_id"], r["url"])) != r["attempt"]:
+            continue
+        a = classes[(r["run_id"], r["url"], r["attempt"], r["pos"])]
+        k = (r["run_id"], "FSD")
+        row = out.setdefault(k, {"projects": 0, "files": 0, "open_studies": 0})
+        row["projects"] += 1
+        row["open_studies"] += a["access_class"] == "A"
+        row["files"] += 1 if a["study_number"] else 0
+    return [{"run_id": k[0], "source": k[1], **v} for k, v in out.items()]

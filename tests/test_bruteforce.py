@@ -44,6 +44,7 @@ CASES = {
     "term_yield": B.term_yield,
     "file_listing_resolve": B.file_listing_resolve,
     "source_union": B.source_union,
+    "harvest_summary": B.harvest_summary,
     "license_rows": lambda root: [{"run_id": r["run_id"], "url": r["url"], "attempt": r["attempt"], "pos": r["pos"],
                                    "license": B.norm_licence(r["license"])}
                                   for r in B.dataset_normalize(root) if r["license"]],
