@@ -38,3 +38,28 @@ def test_kind_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(q.catalogue_page_scan(spark, os.path.join(data_dir, "sf0.001")))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert any("EqualTo(kind,catalogue)" in p and "LessThan(http_status,400)" in p for p in pushed)
+
+
+def formatted_plan(df):
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def exchange_inputs(text):
+    """The ``Input`` attribute lists of every Exchange node in a formatted plan."""
+    return re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", text)
+
+
+@pytest.mark.parametrize("name", ["search_page_cutoff", "harvest_page_cutoff", "open_study_set",
+                                  "request_error_summary", "oai_page_audit"])
+def test_page_facts_never_shuffle_bodies(spark, data_dir, name):
+    df = getattr(q, name)(spark, os.path.join(data_dir, "sf0.001"))
+    inputs = exchange_inputs(formatted_plan(df))
+    assert inputs and not any(re.search(r"\bbody#", i) for i in inputs), (name, inputs)
+
+
+def test_validation_summary_never_shuffles_bodies(spark, data_dir):
+    from quarry.operators.requests import response_validation
+    from quarry.tables import Tables
+    df = response_validation(Tables(spark, os.path.join(data_dir, "sf0.001")).responses)
+    inputs = exchange_inputs(formatted_plan(df))
+    assert inputs and not any(re.search(r"\bbody#", i) for i in inputs)
