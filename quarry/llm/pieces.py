@@ -147,7 +147,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and how many each text has."""
         if len(self.words.known) > WORDS_KEPT:
-            self.words = WordIds()
+            self.words = self.words.trimmed()
         cut = list(map(self._cut, texts))
         words = list(chain.from_iterable(cut))
         if new := list(set(words).difference(self.words.known)):

@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, repeat
+from itertools import chain, compress
 
 import numpy as np
 
-WORDS_KEPT = 600_000        # distinct words remembered per worker
+WORDS_KEPT = 1_000_000      # distinct words remembered per worker
 RUN = 1000                  # words handed to the tokenizer in one string
 CHARS_AT_ONCE = 2_000_000   # text worked on at a time
 SEPARATORS = "×®°©€"
@@ -42,6 +42,14 @@ class WordIds:
         self.used = 0
         self.starts = np.empty(1 << 14, np.int64)
         self.lengths = np.empty(1 << 14, np.int64)
+        self.uses = np.zeros(1 << 14, np.int64)
+
+    def trimmed(self) -> "WordIds":
+        """Only the words that were used more than once."""
+        kept, often = WordIds(), self.uses[: len(self.known)] > 1
+        starts, lengths = self.starts[: len(often)][often], self.lengths[: len(often)][often]
+        kept.add(list(compress(self.known, often.tolist())), gather(self.ids, starts, lengths), lengths)
+        return kept
 
     def add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         first, end = len(self.known), self.used + len(ids)
@@ -50,6 +58,7 @@ class WordIds:
         while first + len(words) > len(self.starts):
             self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
             self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
         self.ids[self.used:end] = ids
         self.lengths[first:first + len(words)] = lengths
         self.starts[first:first + len(words)] = self.used + np.cumsum(lengths) - lengths
@@ -59,6 +68,7 @@ class WordIds:
     def of_texts(self, words: list[str], per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts given as consecutive words, and how many ids each text has."""
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.uses[: len(self.known)] += np.bincount(at, minlength=len(self.known))
         lengths = self.lengths[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum(per_text)
@@ -129,7 +139,7 @@ class TextTokenizer:
             each = self._encode(texts)
             return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64)
         if len(self.words.known) > WORDS_KEPT:
-            self.words = WordIds()
+            self.words = self.words.trimmed()
         cut = list(map(self._cut, texts))
         words = list(chain.from_iterable(cut))
         if new := set(words).difference(self.words.known):
