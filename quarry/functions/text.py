@@ -18,20 +18,6 @@ def py_strip(c: Column) -> Column:
     return F.regexp_replace(c, STRIP_PATTERN, "")
 
 
-def is_blank(c: Column) -> Column:
-    return py_strip(c) == ""
-
-
-def nonblank_or_null(c: Column) -> Column:
-    """NULL for NULL or ``''``; the value otherwise (Python's ``x or ...`` fallback)."""
-    return F.when(c != "", c)
-
-
-def first_nonblank(*cols: Column) -> Column:
-    """The first value that is neither NULL nor ``''``; ``''`` when none is."""
-    return F.coalesce(*[nonblank_or_null(c) for c in cols], F.lit(""))
-
-
 def split_strip(c: Column, sep: str = ";") -> Column:
     """Split on ``sep``, strip each piece and drop blank pieces, keeping order and repeats."""
     pieces = F.split(F.coalesce(c, F.lit("")), sep, -1)

@@ -9,7 +9,6 @@ from quarry import vocab
 from quarry.functions.identifiers import first_study_number
 from quarry.functions.licence import normalize_license
 from quarry.functions.text import split_strip
-from quarry.operators.dims import small_dimension
 from quarry.operators.ordering import ordered_positions
 
 
@@ -25,7 +24,7 @@ def repository_lookup(df: DataFrame, repositories: DataFrame, source_col: str =
     """
     repos = repositories.select(F.upper("name").alias("_rkey"), F.col("repository_id").alias("_rid"),
                                 F.col("url").alias("_rurl")).dropDuplicates(["_rkey"])
-    j = df.join(small_dimension(repos), F.upper(F.col(source_col)) == F.col("_rkey"), "left")
+    j = df.join(repos, F.upper(F.col(source_col)) == F.col("_rkey"), "left")
     return (j.withColumn("repository_id", F.coalesce(F.col("_rid"), F.lit(0)).cast("int"))
             .withColumn("repository_url", F.coalesce(F.col("_rurl"), F.lit("")))
             .drop("_rkey", "_rid", "_rurl"))

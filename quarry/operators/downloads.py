@@ -9,7 +9,6 @@ from quarry import vocab
 from quarry.functions.files import storage_path as path_expr
 from quarry.functions.payloads import bad_zip, is_html, last_segment
 from quarry.functions.text import parse_int
-from quarry.operators.dims import small_dimension
 from quarry.tables import ATTEMPT_KEY
 
 L = vocab.MAX_FILE_BYTES
@@ -89,6 +88,11 @@ def retry_backoff(verdicts: DataFrame) -> DataFrame:
     return verdicts.filter(F.col("verdict") == vocab.RETRY).withColumn("wait_seconds", wait_expr())
 
 
+def verdicts_only(attempts: DataFrame) -> DataFrame:
+    """What settles a download, without the bodies' first bytes. Copies of an attempt stay: they can't change an outcome."""
+    return attempts.select("file_id", "run_id", "attempt", "source", "file_url", verdict_expr().alias("verdict"))
+
+
 def download_outcome(verdicts: DataFrame) -> DataFrame:
     """Per file and run, the verdict of the lowest attempt that is not RETRY.
 
@@ -150,11 +154,11 @@ def catalog_paths(files: DataFrame, projects: DataFrame, repositories: DataFrame
     """Storage path of every file whose project exists and whose repository is known.
 
     Joins files to projects on the project id (adaptive execution splits a hot
-    project's partition) and to the repositories dictionary, broadcast after a size check.
+    project's partition) and to the repositories dictionary.
     """
     p = projects.select(F.col("id").alias("project_id"), "repository_id", "download_project_folder")
     r = repositories.select("repository_id", F.col("name").alias("source_name"))
-    j = files.join(p, "project_id").join(small_dimension(r), "repository_id")
+    j = files.join(p, "project_id").join(r, "repository_id")
     folder = F.when(F.coalesce(F.col("download_project_folder"), F.lit("")) != "",
                     F.col("download_project_folder")).otherwise(F.col("project_id").cast("string"))
     return j.withColumn("path", path_expr(F.col("source_name"), folder, F.col("file_name")))

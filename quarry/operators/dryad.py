@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry import vocab
 from quarry.functions.identifiers import absolute_url, doi_parts, percent_encode
-from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_text, vfield, vkind, vtext
+from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_text, list_or_string, vfield, vkind, vtext
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import bounded_page_runs
 from quarry.operators.pages import settle_pages, settled_table
@@ -81,7 +81,7 @@ def _first_text(*vs: Column) -> Column:
 def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
     """Open items (from :func:`open_license_filter`) as project records.
 
-    Keeps the item key, its term, page and raw JSON alongside the record fields.
+    Keeps the item key, its term and page alongside the record fields.
     """
     j = F.col("j")
     doi, doi_url = doi_parts(_text_or_blank(j["identifier"]))
@@ -97,14 +97,13 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
         _first_text(j["abstract"], j["description"]).alias("project_description"),
         _first_text(j["publicationDate"], j["lastModificationDate"]).alias("publication_date"),
         author_list(j["authors"]).alias("authors"),
-        list_or_scalar_text(j["keywords"]).alias("keywords"),
-        list_or_scalar_text(j["fieldOfScience"]).alias("subject_area"),
+        list_or_string(j["keywords"]).alias("keywords"),
+        list_or_string(j["fieldOfScience"]).alias("subject_area"),
         lic.alias("license"),
         F.when(lic.startswith("http"), lic).otherwise(F.lit("")).alias("license_url"),
         F.lit("").alias("language"),
         F.lit("").alias("study_number"),
         F.lit("").alias("access_class"),
-        F.col("item").alias("raw_metadata"),
         vfield(j["_links"], '$["stash:files"].href').alias("files_href"),
         vfield(j["_links"], '$["stash:version"].href').alias("version_href"),
     )

@@ -158,7 +158,7 @@ def study_file_rows(records: DataFrame, open_studies: DataFrame | None,
         F.when(is_open, ref).otherwise(F.lit("")).alias("file_url_referrer"))
 
 
-def oai_token_chain(settled: DataFrame, max_rounds: int = 64) -> DataFrame:
+def oai_token_chain(settled: DataFrame) -> DataFrame:
     """Follow resumption tokens from each run's first OAI request; one row per request reached.
 
     The start of a run is its request without a ``resumptionToken`` parameter
@@ -184,7 +184,7 @@ def oai_token_chain(settled: DataFrame, max_rounds: int = 64) -> DataFrame:
             .join(targets, ["run_id", "token"]).select("run_id", "url", "next_url")).checkpoint(eager=True)
     reached = starts.withColumn("hop", F.lit(0).cast("bigint")).checkpoint(eager=True)
     size, step = reached.count(), 1
-    for _ in range(max_rounds):
+    while True:
         ahead = reached.join(jump, ["run_id", "url"]).select(
             "run_id", F.col("next_url").alias("url"), (F.col("hop") + step).alias("hop"))
         grown = reached.unionByName(ahead).groupBy("run_id", "url").agg(F.min("hop").alias("hop")) \

@@ -141,7 +141,7 @@ def oversized_files(verdicts: DataFrame, outcomes: DataFrame, limit: int = vocab
 def storage_usage(stored: DataFrame) -> DataFrame:
     d = stored.select("source", "path", "file_id", "length").dropDuplicates(["path", "file_id"])
     per_path = d.groupBy("source", "path").agg(F.max("length").alias("length"))
-    folder = F.element_at(F.split(F.col("path"), "/", -1), 2)
+    folder = F.try_element_at(F.split(F.col("path"), "/", -1), F.lit(2))
     return per_path.withColumn("folder", F.coalesce(folder, F.lit(""))).groupBy("source", "folder").agg(
         F.count(F.lit(1)).alias("payloads"), F.sum("length").cast("bigint").alias("bytes"))
 

@@ -211,7 +211,7 @@ def with_download_outcomes(tables, attempts: DataFrame):
 
 def download_outcomes(attempts: DataFrame) -> DataFrame:
     """Verdict of every distinct attempt, settled per file and run."""
-    return DL.download_outcome(DL.attempt_verdict(attempts))
+    return DL.download_outcome(DL.verdicts_only(attempts))
 
 
 def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, repositories: DataFrame,
@@ -229,9 +229,9 @@ def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, r
     verdicts = DL.attempt_verdict(attempts)
     outcomes = DL.download_outcome(verdicts)
     heads = verdicts.filter(F.col("verdict") == vocab.SUCCEEDED).select(
-        "file_id", "run_id", F.col("attempt").alias("attempts_used"), F.col("head").alias("content"))
+        "file_id", "run_id", F.col("attempt").alias("attempts_used"), F.col("head").alias("content"), "received_bytes")
     out = (outcomes.join(heads, ["file_id", "run_id", "attempts_used"], "left")
-           .groupBy("file_id").agg(F.max_by(F.struct("status", "attempts_used", "run_id", "source", "content"),
+           .groupBy("file_id").agg(F.max_by(F.struct("status", "attempts_used", "run_id", "source", "content", "received_bytes"),
                                             "run_id").alias("o")))
     j = skip.join(out, "file_id", "left")
     held = F.col("status") == vocab.SUCCEEDED
@@ -239,7 +239,7 @@ def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, r
         .otherwise(F.col("status"))
     return j.select("file_id", "path", status.alias("status"), F.col("o.attempts_used").alias("attempts_used"),
                     held.alias("already_held"), F.col("o.run_id").alias("run_id"), F.col("o.source").alias("source"),
-                    F.when(~held, F.col("o.content")).alias("content"))
+                    F.when(~held, F.col("o.content")).alias("content"), F.col("o.received_bytes").alias("received_bytes"))
 
 
 def run_download_step(attempts: DataFrame, files: DataFrame, projects: DataFrame, repositories: DataFrame,
@@ -256,6 +256,7 @@ def run_download_step(attempts: DataFrame, files: DataFrame, projects: DataFrame
     results = spark.read.parquet(f"{out_root}/results")
     fetched = results.filter(~F.col("already_held") & F.col("content").isNotNull())
     SK.payload_sink(fetched.withColumn("source", F.coalesce("source", F.lit(""))), f"{out_root}/payloads")
-    updates = results.select(F.col("file_id"), F.lit(0).cast("bigint").alias("seq"), "status")
+    settled = results.filter(F.col("already_held") | F.col("attempts_used").isNotNull())   # others keep their status
+    updates = settled.select(F.col("file_id"), F.lit(0).cast("bigint").alias("seq"), "status")
     DL.file_status_merge(files, updates).write.parquet(f"{out_root}/files")
-    return results.drop("content")
+    return results.drop("content", "received_bytes")

@@ -8,6 +8,8 @@ under a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def response_validation(spark, root):
     rows = RQ.validated_rows(t.responses)
     out = scratch_path(spark, "response_validation")
     rows.write.partitionBy("verdict").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(rows.schema).parquet(out)
     return _cast(stored, "run_id bigint, source string, kind string, url string, keyword string, page int, "
                          "attempt int, copies bigint, verdict string, late boolean")
 
@@ -304,9 +306,13 @@ def _stored_catalog(t):
 
 
 def harvest_catalog(spark, root):
-    """Both sources to the five catalog tables; returns the project rows (other tables in the plan)."""
+    """Harvest both sources into a stored catalog of five tables; returns the rows that each run brought per table."""
     t = _t(spark, root)
-    return H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))["projects"]
+    target = scratch_path(spark, "harvest_catalog")
+    SK.catalog_append(H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t)), target)
+    stored = [SK.read_catalog(spark, target, n).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "run_id", "rows") for n in vocab.CATALOG_TABLES]
+    return reduce(DataFrame.unionByName, stored)
 
 
 def harvest_files(spark, root):
@@ -490,7 +496,7 @@ def storage_path(spark, root):
 
 
 def project_file_manifest(spark, root):
-    """Ordered manifest of each project's files; ranks come from a per-project window on file id."""
+    """Ordered manifest of each project's files, ranked by their place in the order of projects and file ids."""
     t = _t(spark, root)
     p = DL.catalog_paths(t.files, t.projects, t.repositories)
     ranked = C.surrogate_ids(p, ["project_id", "id"], None, "_g")
@@ -530,8 +536,9 @@ def resume_pending_downloads(spark, root):
     skip = DL.already_stored_skip(pending, paths, t.stored_payloads)
     out = scratch_path(spark, "resume_pending_downloads")
     skip.write.partitionBy("status").parquet(out)
-    held = spark.read.parquet(out).filter(F.col("status") == vocab.SUCCEEDED)
-    queue = spark.read.parquet(out).filter(F.col("status") == vocab.QUEUED)
+    stored = spark.read.schema(skip.schema).parquet(out)
+    held = stored.filter(F.col("status") == vocab.SUCCEEDED)
+    queue = stored.filter(F.col("status") == vocab.QUEUED)
     snapshot = merged.join(held.select(F.col("file_id").alias("id"), F.lit(True).alias("_held")), "id", "left") \
         .withColumn("status", F.when(F.col("_held"), F.lit(vocab.SUCCEEDED)).otherwise(F.col("status"))).drop("_held")
     snapshot.write.parquet(out + "_files")
@@ -557,20 +564,22 @@ def download_files(spark, root):
 
 
 def payload_sink(spark, root):
-    """Store the held bytes of succeeded attempts under their storage path; returns what was stored."""
+    """Store the held bytes of succeeded attempts under their storage path; returns what was stored.
+
+    Files that the catalog can't place (no project or repository) have no path and aren't stored.
+    """
     t = _t(spark, root)
     v = DL.attempt_verdict(t.download_attempts)
     o = DL.download_outcome(v)
     heads = v.filter(F.col("verdict") == vocab.SUCCEEDED).select("file_id", "run_id", "attempt",
-                                                                  F.col("head").alias("content"))
+                                                                  F.col("head").alias("content"), "received_bytes")
     ok = o.filter(F.col("status") == vocab.SUCCEEDED).join(
         heads.withColumnRenamed("attempt", "attempts_used"), ["file_id", "run_id", "attempts_used"])
     paths = DL.catalog_paths(t.files, t.projects, t.repositories).select(F.col("id").alias("file_id"), "path")
-    ok = ok.join(paths, "file_id", "left").withColumn(
-        "path", F.coalesce(F.col("path"), F.concat_ws("/", F.col("source"), F.col("file_id").cast("string"))))
+    ok = ok.join(paths, "file_id")
     out = scratch_path(spark, "payload_sink")
     SK.payload_sink(ok, out)
-    return spark.read.parquet(out)
+    return spark.read.schema(SK.PAYLOAD_SCHEMA).parquet(out)
 
 
 # ---------------------------------------------------------------- sinks

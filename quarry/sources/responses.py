@@ -17,8 +17,6 @@ from quarry.functions.files import file_type
 from quarry import vocab
 from quarry.tables import RESPONSE_KEY
 
-SEARCH_PAGE_SCHEMA = "struct<_embedded: struct<`stash:datasets`: array<string>>>"
-FILE_LISTING_SCHEMA = "struct<_embedded: struct<`stash:files`: array<string>>>"
 FILE_ITEM_SCHEMA = "struct<path: string, name: string, _links: variant>"
 
 DC_ELEMENTS = ["title", "creator", "subject", "description", "date", "language", "identifier", "rights"]
@@ -48,9 +46,38 @@ def landed_attempts(responses: DataFrame, kind: str | None = None, ok_only: bool
     return df.dropDuplicates(RESPONSE_KEY)
 
 
+def json_documents(body):
+    """The JSON values that a body holds one after the other, as VARIANT; NULL when it isn't JSON.
+
+    Read as the inside of an array, so that text behind the first value isn't passed over.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>")
+
+
+def one_object(documents):
+    """True when a body's documents are a single JSON object."""
+    return F.coalesce((F.size(documents) == 1) & F.schema_of_variant(F.get(documents, 0)).startswith("OBJECT"), F.lit(False))
+
+
+def embedded_items(pages: DataFrame, name: str) -> DataFrame:
+    """Add ``items``, the array at ``_embedded[name]`` of bodies that are a JSON object; ``body`` is dropped."""
+    read = pages.withColumn("documents", json_documents(F.col("body"))).drop("body").filter(one_object(F.col("documents")))
+    items = F.try_variant_get(F.get("documents", 0), f'$._embedded["{name}"]', "array<variant>")
+    return read.withColumn("items", items).drop("documents")
+
+
 def json_object_body(body):
-    """True when the body parses as a JSON object."""
-    return F.from_json(body, "map<string,string>").isNotNull()
+    """True when the body is a JSON object and nothing else."""
+    return one_object(json_documents(body))
+
+
+def one_root_element(body):
+    """True when a body is one XML element with nothing but a declaration before it and nothing behind."""
+    inside = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>|<!DOCTYPE[^>]*>", "")
+    x = F.from_xml(F.concat(F.lit("<all>"), inside, F.lit("</all>")),
+                   "struct<xs_any: array<string>, _VALUE: string, _corrupt_record: string>", XML_OPTIONS)
+    return F.coalesce((F.size(x["xs_any"]) == 1) & (F.coalesce(py_strip(x["_VALUE"]), F.lit("")) == "")
+                      & x["_corrupt_record"].isNull(), F.lit(False))
 
 
 def parse_oai(body):
@@ -59,15 +86,15 @@ def parse_oai(body):
 
 def oai_parsed(x, body):
     """Well-formed XML: a non-blank body that the XML reader did not mark corrupt."""
-    return body.isNotNull() & (py_strip(body) != "") & x.isNotNull() & x["_corrupt_record"].isNull()
+    return (body.isNotNull() & (py_strip(body) != "") & x.isNotNull() & x["_corrupt_record"].isNull()
+            & one_root_element(body))
 
 
 def search_items_of(pages: DataFrame) -> DataFrame:
     """Explode search page bodies (with run, url, term, page and attempt) into one row per item."""
-    p = pages.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt",
-                     F.from_json("body", SEARCH_PAGE_SCHEMA)["_embedded"]["stash:datasets"].alias("items"))
-    return p.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt",
-                    F.posexplode("items").alias("pos", "item"))
+    p = embedded_items(pages.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt", "body"), "stash:datasets")
+    p = p.select("run_id", "url", "keyword", "keyword_rank", "page", "attempt", F.posexplode("items").alias("pos", "item"))
+    return p.withColumn("item", F.to_json("item"))
 
 
 def search_page_scan(responses: DataFrame) -> DataFrame:
@@ -85,11 +112,9 @@ def file_listing_elements(responses: DataFrame, dryad_url, pages: DataFrame | No
     ``pages`` (run, url, attempt, body) replaces the landed listings when given.
     """
     src = landed_attempts(responses, "files") if pages is None else pages
-    pages = src.select(
-        "run_id", "url", "attempt",
-        F.from_json("body", FILE_LISTING_SCHEMA)["_embedded"]["stash:files"].alias("items"))
+    pages = embedded_items(src.select("run_id", "url", "attempt", "body"), "stash:files")
     el = pages.select("run_id", "url", "attempt", F.posexplode("items").alias("file_pos", "item"))
-    el = el.withColumn("j", F.from_json("item", FILE_ITEM_SCHEMA))
+    el = el.withColumn("j", F.from_json(F.to_json("item"), FILE_ITEM_SCHEMA))
     hrefs = [F.try_variant_get(F.col("j._links"), f'$["{n}"].href', "string") for n in vocab.FILE_LINK_NAMES]
     href = F.coalesce(*[F.when(h != "", h) for h in hrefs])
     name = F.coalesce(F.when(F.col("j.path") != "", F.col("j.path")),

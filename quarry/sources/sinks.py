@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import vocab
-from quarry.tables import COLUMNS
+from quarry.tables import COLUMNS, SCHEMAS
 
 # Children first, projects last: a reader that keys on the runs present in
 # projects never sees a run whose children are still being written.
@@ -25,7 +25,7 @@ def catalog_append(tables: dict[str, DataFrame], target: str) -> None:
 
 def read_catalog(spark: SparkSession, target: str, name: str, run_id=None) -> DataFrame:
     """Read one stored catalog table, optionally only one run (a partition read)."""
-    df = spark.read.parquet(f"{target.rstrip('/')}/{name}")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{target.rstrip('/')}/{name}")
     if run_id is not None:
         df = df.filter(F.col("run_id") == run_id)
     return df.select(*COLUMNS[name])
@@ -57,8 +57,7 @@ def csv_export(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     order. Empty tables write nothing and report 0.
     """
     written = {}
-    for name in vocab.CATALOG_TABLES:
-        df = tables[name]
+    for name, df in tables.items():
         if df.isEmpty():
             written[name] = 0
             continue
@@ -71,9 +70,15 @@ def csv_export(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
 def payload_sink(outcomes: DataFrame, target: str) -> None:
     """Keep the bytes of succeeded downloads under their storage path; failures store nothing.
 
-    ``outcomes`` carries ``status``, ``path``, ``file_id``, ``run_id``, ``source`` and
-    ``content``. Rows are keyed by path and file id, partitioned by source.
+    ``outcomes`` carries ``status``, ``path``, ``file_id``, ``run_id``, ``source``, ``received_bytes``
+    and ``content``. ``length`` is the payload's own, and ``complete`` says whether ``content`` has
+    all of it. Rows are keyed by path and file id, partitioned by source.
     """
+    size = F.length("content").cast("bigint")
+    length = F.coalesce(F.col("received_bytes"), size)
     ok = outcomes.filter(F.col("status") == vocab.SUCCEEDED).select(
-        "source", "path", "file_id", "run_id", F.length("content").cast("bigint").alias("length"), "content")
+        "source", "path", "file_id", "run_id", length.alias("length"), (size == length).alias("complete"), "content")
     ok.write.mode("append").partitionBy("source").parquet(target)
+
+
+PAYLOAD_SCHEMA = "path string, file_id bigint, run_id bigint, length bigint, complete boolean, content binary, source string"

@@ -28,6 +28,18 @@ COLUMNS = {
     "status_updates": ["file_id", "seq", "status", "updated_at"],
 }
 
+# Types of the catalog tables, for stored tables that may hold no rows yet.
+SCHEMAS = {
+    "projects": "id bigint, query_string string, repository_id int, repository_url string, project_url string, version string, "
+                "title string, description string, language string, doi string, upload_date string, download_date timestamp, "
+                "download_repository_folder string, download_project_folder string, download_version_folder string, "
+                "download_method string, run_id bigint",
+    "files": "id bigint, project_id bigint, file_name string, file_type string, status string, run_id bigint",
+    "keywords": "id bigint, project_id bigint, keyword string, run_id bigint",
+    "person_role": "id bigint, project_id bigint, name string, role string, run_id bigint",
+    "licenses": "id bigint, project_id bigint, license string, run_id bigint",
+}
+
 # Columns that identify one landed response attempt; rows equal in these are copies.
 RESPONSE_KEY = ["run_id", "source", "kind", "url", "keyword", "page", "attempt"]
 # Columns that identify one metadata request (its attempts share them).

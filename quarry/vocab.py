@@ -3,15 +3,6 @@
 Every operator takes these as parameters; the values here are the defaults.
 """
 
-# Search terms of the keyword harvest, in harvest order (order matters: the
-# first term that finds a dataset is recorded as its query string).
-SEARCH_TERMS = [
-    "qdpx", "qdc", "mqda", "mqex", "mx24", "mx22", "mx20", "mx18", "mx12", "nvivo",
-    "nvp", "nvpx", "atlasti", "atlasproj", "hpr7", "ppj", "pprj", "qlt", "f4p", "qpd",
-    "qualitative research", "interview study", "interview transcript",
-    "qualitative data analysis", "thematic analysis", "grounded theory",
-]
-
 # File extensions of qualitative-data-analysis (QDA) project files.
 QDA_EXTENSIONS = [
     "qdpx", "qdc", "mqda", "mqbac", "mqtc", "mqex", "mqmtr", "mx24", "mx24bac", "mc24",

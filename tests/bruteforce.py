@@ -109,6 +109,10 @@ def list_text(v):
     return text(v)
 
 
+def list_or_string(v):
+    return list_text(v) if isinstance(v, (list, str)) else ""
+
+
 def authors(v):
     if not isinstance(v, list):
         return ""
@@ -135,8 +139,8 @@ def normalize(obj, dryad):
     return {"doi": doi, "source_url": self_url or doi_url, "project_title": text(get(obj, "title")) or "",
             "project_description": text(get(obj, "abstract")) or text(get(obj, "description")) or "",
             "publication_date": text(get(obj, "publicationDate")) or text(get(obj, "lastModificationDate")) or "",
-            "authors": authors(get(obj, "authors")), "keywords": list_text(get(obj, "keywords")),
-            "subject_area": list_text(get(obj, "fieldOfScience")), "license": lic,
+            "authors": authors(get(obj, "authors")), "keywords": list_or_string(get(obj, "keywords")),
+            "subject_area": list_or_string(get(obj, "fieldOfScience")), "license": lic,
             "license_url": lic if lic.startswith("http") else ""}
 
 

@@ -27,7 +27,7 @@ def test_catalog_append_round_trip_and_rerun(spark, data_dir):
     SK.catalog_append(src, target)
     for n, df in src.items():
         back = SK.read_catalog(spark, target, n)
-        assert back.schema == df.select(*back.columns).schema or back.columns == df.columns
+        assert back.dtypes == df.dtypes
         assert rows_of(back.toPandas()) == rows_of(df.toPandas())
     SK.catalog_append(src, target)
     assert SK.read_catalog(spark, target, "files").count() == 2 * src["files"].count()
@@ -87,12 +87,12 @@ def test_payload_sink_keeps_only_successes(spark, data_dir):
     from conftest import attempt, attempts_df
     rows = [attempt(file_id=1, head=b"PK\x03\x04"), attempt(file_id=2, status=404)]
     v = DL.attempt_verdict(attempts_df(spark, rows))
-    o = DL.download_outcome(v).join(v.select("file_id", "run_id", F.col("head").alias("content")),
+    o = DL.download_outcome(v).join(v.select("file_id", "run_id", F.col("head").alias("content"), "received_bytes"),
                                     ["file_id", "run_id"]).withColumn("path", F.concat_ws("/", "source", "file_id"))
     out = tempfile.mkdtemp(prefix="quarry-sink-") + "/payloads"
     SK.payload_sink(o, out)
     back = spark.read.parquet(out).collect()
-    assert [(r.file_id, bytes(r.content)) for r in back] == [(1, b"PK\x03\x04")]
+    assert [(r.file_id, bytes(r.content), r.length, r.complete) for r in back] == [(1, b"PK\x03\x04", 10, False)]
 
 
 def test_payload_tree_scan(spark):
@@ -122,8 +122,11 @@ def test_download_step_writes_payloads_and_snapshot(spark, data_dir):
     assert payloads.join(res.filter(F.col("status") != "SUCCEEDED"), "file_id", "left_semi").count() == 0
     snap = spark.read.parquet(f"{out}/files")
     assert snap.count() == t.files.count()
-    merged = snap.join(res.select(F.col("file_id").alias("id"), F.col("status").alias("s")), "id")
-    assert merged.filter(~F.col("status").eqNullSafe(F.col("s"))).count() == 0
+    before = t.files.select("id", F.col("status").alias("before"))
+    merged = snap.join(res.select(F.col("file_id").alias("id"), F.col("status").alias("s")), "id").join(before, "id")
+    untried = F.col("s") == "QUEUED"     # neither held nor attempted: the catalog status stays
+    assert merged.filter(untried).count() > 0
+    assert merged.filter(~F.col("status").eqNullSafe(F.when(untried, F.col("before")).otherwise(F.col("s")))).count() == 0
 
 
 def test_response_stream_equals_batch_and_quarantines_rows(spark, data_dir):
@@ -139,3 +142,17 @@ def test_response_stream_equals_batch_and_quarantines_rows(spark, data_dir):
     assert "body" in bad.columns
     accepted = read_latest(spark, f"{base}/out/accepted", "run_id bigint")
     assert accepted.count() == want.filter(F.col("verdict") == "ok").count()
+
+
+def test_empty_catalog_tables_can_be_appended_and_read(spark):
+    from quarry.tables import SCHEMAS
+    target = tempfile.mkdtemp(prefix="quarry-empty-")
+    SK.catalog_append({n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()}, target)
+    assert all(SK.read_catalog(spark, target, n).count() == 0 for n in SCHEMAS)
+
+
+def test_one_table_can_be_exported(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="quarry-csv-")
+    projects = Tables(spark, os.path.join(data_dir, "sf0.001")).projects
+    assert SK.csv_export({"projects": projects}, out) == {"projects": projects.count()}
+    assert os.listdir(out) == ["projects_export"]
