@@ -53,7 +53,8 @@ def fit(sample: DataFrame) -> dict[str, float]:
                 seen[int(toxic)].update({t for w in set(WORD.findall(text.lower())) for t in terms_of(w)})
                 seen[int(toxic)][""] += 1
         for toxic, found in enumerate(seen):
-            yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
 
     counts = (sample.mapInPandas(count, "term string, toxic int, n bigint").groupBy("term")
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
