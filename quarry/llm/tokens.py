@@ -15,7 +15,7 @@ from itertools import chain, compress
 
 import numpy as np
 
-WORDS_KEPT = 1_000_000      # distinct words remembered per worker
+WORDS_KEPT = 800_000        # distinct words remembered per worker
 RUN = 1000                  # words handed to the tokenizer in one string
 CHARS_AT_ONCE = 2_000_000   # text worked on at a time
 SEPARATORS = "×®°©€"
