@@ -19,8 +19,7 @@ def _text(c: str) -> Column:
 def repository_lookup(df: DataFrame, repositories: DataFrame, source_col: str = "source") -> DataFrame:
     """Add ``repository_id`` and ``repository_url`` for each row's source name (upper-case match).
 
-    The repositories dictionary is broadcast after a size check; unknown
-    sources get ``0`` and ``''``.
+    Unknown sources get ``0`` and ``''``.
     """
     repos = repositories.select(F.upper("name").alias("_rkey"), F.col("repository_id").alias("_rid"),
                                 F.col("url").alias("_rurl")).dropDuplicates(["_rkey"])

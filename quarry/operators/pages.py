@@ -18,7 +18,7 @@ from quarry.functions.jsonvals import license_text
 from quarry.functions.licence import is_open_license
 from quarry.functions.text import py_strip
 from quarry.operators.requests import request_outcome
-from quarry.session import checkpoint_root
+from quarry.session import scratch_path
 from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts,
                                       oai_parsed, parse_oai)
 
@@ -77,11 +77,14 @@ def settle_pages(responses: DataFrame, with_body: bool = False,
 
 
 def settled_table(responses: DataFrame, markers: list[str] | None = None) -> DataFrame:
-    """Settled requests with bodies and page facts, checkpointed to the shared checkpoint folder.
+    """Settled requests with bodies and page facts, written as Parquet by kind to the shared checkpoint folder.
 
     This is the one shuffle of landed bodies that a harvest needs. Every later
-    step reads the checkpointed table, so the settle runs once even where a
-    plan reads it twice, and lost executors do not replay it.
+    step reads only its kind and columns of the written table, and lost
+    executors do not replay the settling.
     """
-    checkpoint_root(responses.sparkSession)
-    return settle_pages(responses, with_body=True, markers=markers).checkpoint(eager=True)
+    spark = responses.sparkSession
+    path = scratch_path(spark, "settled")
+    settled = settle_pages(responses, with_body=True, markers=markers)
+    settled.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(settled.schema).parquet(path)

@@ -31,7 +31,7 @@ def run_times(responses: DataFrame) -> DataFrame:
 
 
 def settle(responses: DataFrame) -> DataFrame:
-    """Settle every request once and keep the result as a checkpointed table.
+    """Settle every request once and keep the result as a stored table.
 
     This is the harvest's one shuffle of landed responses: each request keeps
     only its deciding attempt's body and page facts. Every later step (search
@@ -70,7 +70,7 @@ def catalog_tables(records: DataFrame, file_records: DataFrame, repositories: Da
     """
     existing = existing or {}
     key = ["run_id", "url", "attempt", "pos", "source_rank"]
-    with_ids = C.surrogate_ids(records, PROJECT_ORDER, existing.get("projects")).cache()
+    with_ids = C.surrogate_ids(records, PROJECT_ORDER, existing.get("projects"))
     ts = run_times(responses)
     proj = C.project_rows(with_ids.join(ts, "run_id", "left"), repositories, F.col("run_ts"))
     parent = with_ids.select(*key, F.col("id").alias("project_id"))

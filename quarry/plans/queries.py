@@ -27,10 +27,9 @@ from quarry.functions.licence import normalize_license
 from quarry.session import scratch_path
 from quarry.sources import responses as SR
 from quarry.sources import sinks as SK
+from quarry.sources.responses import ITEM_KEY
 from quarry.tables import Tables
 
-ITEM_KEY = ["run_id", "url", "attempt", "pos"]
-
 
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
@@ -113,22 +112,23 @@ def request_error_summary(spark, root):
 # ---------------------------------------------------------------- JSON source
 
 def _items(spark, root):
-    return SR.search_page_scan(_t(spark, root).responses)
+    return SR.landed_items(_t(spark, root).responses)
 
 
 def open_license_filter(spark, root):
-    return _cast(D.open_license_filter(_items(spark, root)),
+    return _cast(D.open_license_filter(_items(spark, root)).dropDuplicates(ITEM_KEY),
                  "run_id bigint, url string, attempt int, pos int, license string")
 
 
 def json_field_coerce(spark, root):
-    return _cast(D.json_field_coerce(_items(spark, root)),
+    return _cast(D.json_field_coerce(_items(spark, root)).dropDuplicates(ITEM_KEY),
                  "run_id bigint, url string, attempt int, pos int, license string, keywords string, "
                  "subject_area string")
 
 
 def author_format(spark, root):
-    return _cast(D.author_format(_items(spark, root)), "run_id bigint, url string, attempt int, pos int, authors string")
+    return _cast(D.author_format(_items(spark, root)).dropDuplicates(ITEM_KEY),
+                 "run_id bigint, url string, attempt int, pos int, authors string")
 
 
 def doi_normalize(spark, root):
@@ -137,8 +137,8 @@ def doi_normalize(spark, root):
 
 def _normalized(spark, root):
     t = _t(spark, root)
-    return D.dataset_normalize(D.open_license_filter(SR.search_page_scan(t.responses)),
-                               D.dryad_base_url(t.repositories))
+    return D.dataset_normalize(D.open_license_filter(SR.landed_items(t.responses)),
+                               D.dryad_base_url(t.repositories)).dropDuplicates(ITEM_KEY)
 
 
 def dataset_normalize(spark, root):
@@ -441,7 +441,7 @@ def license_normalize(spark, root):
     """Canonical names of every distinct licence text of the catalog and of the search items."""
     t = _t(spark, root)
     a = t.licenses.select(F.col("license").alias("license_raw"))
-    items = D.parse_items(SR.search_page_scan(t.responses)).select(D.item_license().alias("license_raw"))
+    items = D.parse_items(SR.landed_items(t.responses)).select(D.item_license().alias("license_raw"))
     texts = a.unionByName(items).filter(F.col("license_raw").isNotNull()).distinct()
     return texts.select("license_raw", normalize_license(F.col("license_raw")).alias("license_norm"))
 

@@ -1,9 +1,10 @@
 """Scans of landed metadata responses.
 
 Each scan filters the response kind and status first (pushed into the Parquet
-scan), drops landed copies of an attempt, and parses the body with Spark's
-JSON and XML readers. Parsing happens before any shuffle of parsed rows, so
-only the parsed fields travel.
+scan) and parses the body with Spark's JSON and XML readers. Landed copies of an
+attempt are dropped from the parsed rows, so only the fields that a caller uses
+are shuffled, never the bodies. Term and page are part of a request's URL: run,
+URL and attempt tell the attempts of one kind apart.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from quarry.functions.identifiers import absolute_url
 from quarry.functions.text import ascii_digits, py_strip
 from quarry.functions.files import file_type
 from quarry import vocab
-from quarry.tables import RESPONSE_KEY
 
+PAGE_KEY = ["run_id", "url", "attempt"]
+ITEM_KEY = [*PAGE_KEY, "pos"]
 FILE_ITEM_SCHEMA = "struct<path: string, name: string, _links: variant>"
 
 DC_ELEMENTS = ["title", "creator", "subject", "description", "date", "language", "identifier", "rights"]
@@ -36,14 +38,9 @@ def ok_status(c=None):
     return (s >= 200) & (s < 400)
 
 
-def landed_attempts(responses: DataFrame, kind: str | None = None, ok_only: bool = True) -> DataFrame:
-    """Distinct landed attempts of one kind; copies of an attempt count once."""
-    df = responses
-    if kind is not None:
-        df = df.filter(F.col("kind") == kind)
-    if ok_only:
-        df = df.filter(ok_status())
-    return df.dropDuplicates(RESPONSE_KEY)
+def succeeded(responses: DataFrame, kind: str) -> DataFrame:
+    """Landed rows of one kind with a body to read, copies included."""
+    return responses.filter((F.col("kind") == kind) & ok_status())
 
 
 def json_documents(body):
@@ -97,30 +94,39 @@ def search_items_of(pages: DataFrame) -> DataFrame:
     return p.withColumn("item", F.to_json("item"))
 
 
+def landed_items(responses: DataFrame) -> DataFrame:
+    """Items of :func:`search_page_scan` before copies are dropped.
+
+    For callers that read a few fields of each item and drop copies of those (``ITEM_KEY``) afterwards.
+    """
+    return search_items_of(succeeded(responses, "search"))
+
+
 def search_page_scan(responses: DataFrame) -> DataFrame:
     """One row per item of ``_embedded["stash:datasets"]`` of successful search pages.
 
     ``item`` is the element as JSON text. A body that is not a JSON object, or
     that has no dataset array, yields nothing.
     """
-    return search_items_of(landed_attempts(responses, "search"))
+    return landed_items(responses).dropDuplicates(ITEM_KEY)
 
 
 def file_listing_elements(responses: DataFrame, dryad_url, pages: DataFrame | None = None) -> DataFrame:
     """Every element of ``_embedded["stash:files"]`` of successful listings, with its resolved URL.
 
-    ``pages`` (run, url, attempt, body) replaces the landed listings when given.
+    ``pages`` (run, url, attempt, body), free of copies, replaces the landed listings when given.
     """
-    src = landed_attempts(responses, "files") if pages is None else pages
-    pages = embedded_items(src.select("run_id", "url", "attempt", "body"), "stash:files")
-    el = pages.select("run_id", "url", "attempt", F.posexplode("items").alias("file_pos", "item"))
+    src = succeeded(responses, "files") if pages is None else pages
+    listings = embedded_items(src.select("run_id", "url", "attempt", "body"), "stash:files")
+    el = listings.select("run_id", "url", "attempt", F.posexplode("items").alias("file_pos", "item"))
     el = el.withColumn("j", F.from_json(F.to_json("item"), FILE_ITEM_SCHEMA))
     hrefs = [F.try_variant_get(F.col("j._links"), f'$["{n}"].href', "string") for n in vocab.FILE_LINK_NAMES]
     href = F.coalesce(*[F.when(h != "", h) for h in hrefs])
     name = F.coalesce(F.when(F.col("j.path") != "", F.col("j.path")),
                       F.when(F.col("j.name") != "", F.col("j.name")))
-    return el.select("run_id", "url", "attempt", "file_pos", name.alias("file_name"),
-                     absolute_url(href, dryad_url).alias("file_url"))
+    found = el.select("run_id", "url", "attempt", "file_pos", name.alias("file_name"),
+                      absolute_url(href, dryad_url).alias("file_url"))
+    return found.dropDuplicates([*PAGE_KEY, "file_pos"]) if pages is None else found
 
 
 def link_resolve(responses: DataFrame, dryad_url) -> DataFrame:
@@ -139,7 +145,7 @@ def file_listing_scan(responses: DataFrame, dryad_url, pages: DataFrame | None =
 
 def oai_record_scan(responses: DataFrame) -> DataFrame:
     """One row per live Dublin Core record of well-formed, error-free OAI-PMH pages."""
-    return oai_records_of(landed_attempts(responses, "oai"))
+    return oai_records_of(succeeded(responses, "oai")).dropDuplicates(ITEM_KEY)
 
 
 def oai_records_of(pages: DataFrame) -> DataFrame:
@@ -161,7 +167,7 @@ def oai_records_of(pages: DataFrame) -> DataFrame:
 
 def oai_page_audit(responses: DataFrame) -> DataFrame:
     """One row per landed OAI-PMH page: parse state, protocol error, token and declared size."""
-    pages = landed_attempts(responses, "oai", ok_only=False)
+    pages = responses.filter(F.col("kind") == "oai")
     x = parse_oai(F.col("body"))
     pages = pages.select("run_id", "url", "attempt", "page", "http_status", "body", x.alias("x"))
     parsed = oai_parsed(F.col("x"), F.col("body"))
@@ -174,7 +180,7 @@ def oai_page_audit(responses: DataFrame) -> DataFrame:
         F.when(parsed & (token != ""), token).alias("token"),
         F.when(parsed & size.rlike(r"^[+-]?[0-9]+$"), size.try_cast("bigint")).alias("list_size"),
         F.when(parsed, F.coalesce(F.size("x.ListRecords.record"), F.lit(0))).otherwise(0)
-        .cast("int").alias("records"))
+        .cast("int").alias("records")).dropDuplicates(PAGE_KEY)
 
 
 SHOWING_PATTERN = r"(?U)Showing\s+(\d+)\s*/\s*(\d+)"
@@ -191,13 +197,13 @@ def catalogue_counts(body):
 
 def catalogue_page_scan(responses: DataFrame) -> DataFrame:
     """Open study numbers and 'Showing n / m' counts of successful catalogue pages."""
-    pages = landed_attempts(responses, "catalogue")
+    pages = succeeded(responses, "catalogue")
     shown, total = catalogue_counts(F.col("body"))
     studies = F.transform(
         F.regexp_extract_all(F.coalesce(F.col("body"), F.lit("")), F.lit(CATALOGUE_LINK_PATTERN), 1),
         lambda s: F.upper(s))
     return pages.select("run_id", "url", "attempt", "page", studies.alias("studies"),
-                        shown.alias("shown"), total.alias("total"))
+                        shown.alias("shown"), total.alias("total")).dropDuplicates(PAGE_KEY)
 
 
 # Reference SQL (DuckDB dialect) over the landed responses as a view.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -53,9 +54,18 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)), key=repr)
 
 
-def diff(spark_df, expected: pd.DataFrame, limit: int = 5) -> list[str]:
-    """Multiset difference between a Spark DataFrame and expected rows; empty when equal."""
+def _ordered_json(text: str | None) -> str | None:
+    return text if text is None else json.dumps(json.loads(text), sort_keys=True)
+
+
+def diff(spark_df, expected: pd.DataFrame, limit: int = 5, json_columns: tuple[str, ...] = ()) -> list[str]:
+    """Multiset difference between a Spark DataFrame and expected rows; empty when equal.
+
+    ``json_columns`` hold JSON text, in which the order of an object's keys doesn't matter.
+    """
     got = spark_df.toPandas()[list(expected.columns)]
+    for name in json_columns:
+        got[name], expected[name] = got[name].map(_ordered_json), expected[name].map(_ordered_json)
     a, b = rows_of(got), rows_of(expected)
     if a == b:
         return []

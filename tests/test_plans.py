@@ -57,6 +57,17 @@ def test_page_facts_never_shuffle_bodies(spark, data_dir, name):
     assert inputs and not any(re.search(r"\bbody#", i) for i in inputs), (name, inputs)
 
 
+@pytest.mark.parametrize("name", [
+    "open_license_filter", "json_field_coerce", "author_format", "doi_normalize", "dataset_normalize", "keyword_rows", "license_rows",
+    "file_listing_scan", "link_resolve", "oai_record_scan", "oai_page_audit", "identifier_resolve", "catalogue_page_scan",
+    "license_normalize"])
+def test_copies_are_dropped_from_parsed_fields(spark, data_dir, name):
+    text = formatted_plan(getattr(q, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert exchange_inputs(text)
+    assert not re.search(r"first\((body|item|items|documents|x|j)#", text), name     # an aggregate renames what it carries
+    assert not any(re.search(r"\b(body|item|items|documents|x|j)#", i) for i in exchange_inputs(text)), name
+
+
 def test_validation_summary_never_shuffles_bodies(spark, data_dir):
     from quarry.operators.requests import response_validation
     from quarry.tables import Tables
