@@ -131,16 +131,17 @@ def test_download_step_writes_payloads_and_snapshot(spark, data_dir):
 
 def test_response_stream_equals_batch_and_quarantines_rows(spark, data_dir):
     from quarry.operators.requests import response_validation
-    from quarry.streaming.snapshots import read_latest
+    from quarry.streaming.snapshots import read_current
+    from quarry.tables import RESPONSE_KEY
     root = os.path.join(data_dir, "sf0.001")
     base = tempfile.mkdtemp(prefix="quarry-stream-")
     got = SJ.response_stream_validation(spark, table_path(root, "responses"), f"{base}/out", f"{base}/ck")
     want = response_validation(Tables(spark, root).responses)
     assert rows_of(got.toPandas()) == rows_of(want.select(*got.columns).toPandas())
-    bad = read_latest(spark, f"{base}/out/quarantine", "run_id bigint")
+    bad = read_current(spark, f"{base}/out/quarantine", RESPONSE_KEY, "run_id bigint")
     assert bad.count() == want.filter(F.col("verdict") != "ok").count()
     assert "body" in bad.columns
-    accepted = read_latest(spark, f"{base}/out/accepted", "run_id bigint")
+    accepted = read_current(spark, f"{base}/out/accepted", RESPONSE_KEY, "run_id bigint")
     assert accepted.count() == want.filter(F.col("verdict") == "ok").count()
 
 
@@ -156,3 +157,31 @@ def test_one_table_can_be_exported(spark, data_dir):
     projects = Tables(spark, os.path.join(data_dir, "sf0.001")).projects
     assert SK.csv_export({"projects": projects}, out) == {"projects": projects.count()}
     assert os.listdir(out) == ["projects_export"]
+
+
+def test_batches_add_only_their_own_rows(spark):
+    from quarry.streaming.snapshots import add_batch, complete_versions, read_current
+    root, schema = tempfile.mkdtemp(prefix="quarry-versions-") + "/t", "k int, page int, x string"
+    assert read_current(spark, root, ["k", "page"], schema).collect() == []
+    batches = [[(1, None, "a"), (2, 1, "b")], [(1, None, "c")], [(3, 1, None)]]
+    for number, rows in enumerate([*batches, batches[2]]):
+        add_batch(spark.createDataFrame(rows, schema), min(number, 2), root)       # the last batch runs twice
+    os.makedirs(f"{root}/v=000000000003")                                          # a write that never finished
+    assert [spark.read.parquet(p).count() for p in complete_versions(spark, root)] == [2, 1, 1]
+    current = read_current(spark, root, ["k", "page"], schema)
+    assert sorted(map(tuple, current.collect())) == [(1, None, "c"), (2, 1, "b"), (3, 1, None)]
+
+
+def test_response_stream_over_several_files_counts_later_copies_once(spark, data_dir):
+    from quarry.operators.requests import response_validation
+    from quarry.streaming.snapshots import read_current
+    from quarry.tables import RESPONSE_KEY
+    base = tempfile.mkdtemp(prefix="quarry-stream-")
+    landed = Tables(spark, os.path.join(data_dir, "sf0.001")).responses
+    for _ in range(2):                                                             # every row lands in two files
+        landed.coalesce(1).write.mode("append").parquet(f"{base}/log")
+    got = SJ.response_stream_validation(spark, f"{base}/log", f"{base}/out", f"{base}/ck", files_per_trigger=1)
+    want = response_validation(landed.unionAll(landed))
+    assert rows_of(got.toPandas()) == rows_of(want.select(*got.columns).toPandas())
+    kept = [read_current(spark, f"{base}/out/{n}", RESPONSE_KEY, "run_id bigint").count() for n in ("accepted", "quarantine")]
+    assert sum(kept) == want.count() and kept[0] == want.filter("verdict = 'ok'").count()
