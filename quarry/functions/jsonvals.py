@@ -46,11 +46,6 @@ def list_or_scalar_text(v: Column, sep: str = "; ") -> Column:
             .otherwise(F.lit("")))
 
 
-def list_or_string(v: Column, sep: str = "; ") -> Column:
-    """Like :func:`list_or_scalar_text`, but a number or boolean gives ``''``."""
-    return F.when(vkind(v) == "scalar", F.lit("")).otherwise(list_or_scalar_text(v, sep))
-
-
 def author_list(v: Column) -> Column:
     """Authors as ``last, first`` (commas and spaces stripped at both ends), joined by ``'; '``.
 

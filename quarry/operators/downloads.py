@@ -96,7 +96,8 @@ def verdicts_only(attempts: DataFrame) -> DataFrame:
 def download_outcome(verdicts: DataFrame) -> DataFrame:
     """Per file and run, the verdict of the lowest attempt that is not RETRY.
 
-    All-RETRY files, and files listed without a URL, are FAILED_SERVER_UNRESPONSIVE.
+    All-RETRY files, and files listed without a URL, are FAILED_SERVER_UNRESPONSIVE; ``never_url`` marks
+    those whose attempts all lack one.
     Only attempts 1..3 count. One partial aggregate per file and run.
     """
     v = verdicts.filter(F.col("attempt").between(1, vocab.MAX_ATTEMPTS))
@@ -104,13 +105,14 @@ def download_outcome(verdicts: DataFrame) -> DataFrame:
     g = v.groupBy("file_id", "run_id").agg(
         F.min(decided).alias("d"), F.max("attempt").alias("last_attempt"),
         F.bool_or(F.coalesce(F.col("file_url"), F.lit("")) == "").alias("no_url"),
+        F.bool_and(F.coalesce(F.col("file_url"), F.lit("")) == "").alias("never_url"),
         F.min_by("source", "attempt").alias("source"))
     has = F.col("d").isNotNull() & ~F.col("no_url")
     return g.select(
         "file_id", "run_id",
         F.when(has, F.col("d.verdict")).otherwise(F.lit(vocab.FAILED_SERVER)).alias("status"),
         F.when(has, F.col("d.attempt")).otherwise(F.col("last_attempt")).cast("int").alias("attempts_used"),
-        "source")
+        "source", "never_url")
 
 
 def retry_queue(verdicts: DataFrame) -> DataFrame:
@@ -150,18 +152,19 @@ def stored_payload_scan(stored: DataFrame) -> DataFrame:
                     (F.col("length") == 0).alias("empty"))
 
 
-def catalog_paths(files: DataFrame, projects: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Storage path of every file whose project exists and whose repository is known.
+def catalog_paths(files: DataFrame, projects: DataFrame, repositories: DataFrame, how: str = "inner") -> DataFrame:
+    """Storage path of every file whose project exists and whose repository is known; a left join keeps all others without one.
 
     Joins files to projects on the project id (adaptive execution splits a hot
     project's partition) and to the repositories dictionary.
     """
     p = projects.select(F.col("id").alias("project_id"), "repository_id", "download_project_folder")
     r = repositories.select("repository_id", F.col("name").alias("source_name"))
-    j = files.join(p, "project_id").join(r, "repository_id")
+    j = files.join(p.join(r, "repository_id"), "project_id", how)
     folder = F.when(F.coalesce(F.col("download_project_folder"), F.lit("")) != "",
                     F.col("download_project_folder")).otherwise(F.col("project_id").cast("string"))
-    return j.withColumn("path", path_expr(F.col("source_name"), folder, F.col("file_name")))
+    path = path_expr(F.col("source_name"), folder, F.col("file_name"))
+    return j.withColumn("path", F.when(F.col("source_name").isNotNull(), path))
 
 
 def pending_files(files: DataFrame, projects: DataFrame) -> DataFrame:
@@ -383,11 +386,11 @@ SELECT f.project_id, f.id, CAST(row_number() OVER (PARTITION BY f.project_id ORD
 FROM files f JOIN p ON p.file_id = f.id
 """
 
-_VALID_HELD = f"""SELECT DISTINCT path FROM stored_payloads
+VALID_HELD_SQL = f"""SELECT DISTINCT path FROM stored_payloads
   WHERE length > 0 AND NOT {_IS_HTML.format(h=_HEAD, n="string_split(path, '/')[-1]")}"""
 
 HELD_OR_QUEUED_SQL = f"""
-WITH pend AS ({PENDING_FILES_SQL}), p AS ({FILE_PATHS_SQL}), h AS ({_VALID_HELD})
+WITH pend AS ({PENDING_FILES_SQL}), p AS ({FILE_PATHS_SQL}), h AS ({VALID_HELD_SQL})
 SELECT pend.id AS file_id, p.path,
        CASE WHEN p.path IN (SELECT path FROM h) THEN 'SUCCEEDED' ELSE 'QUEUED' END AS status
 FROM pend LEFT JOIN p ON p.file_id = pend.id
@@ -397,7 +400,17 @@ RESUME_QUEUE_SQL = f"""
 WITH m AS ({MERGED_FILE_STATUS_SQL}),
 pend AS (SELECT m.* FROM m JOIN projects pr ON pr.id = m.project_id
          WHERE m.status IS NOT NULL AND m.status NOT IN ('SUCCEEDED', 'FAILED_LOGIN_REQUIRED', 'FAILED_TOO_LARGE')),
-p AS ({FILE_PATHS_SQL}), h AS ({_VALID_HELD})
+p AS ({FILE_PATHS_SQL}), h AS ({VALID_HELD_SQL})
 SELECT pend.id, pend.project_id, pend.status, p.path FROM pend LEFT JOIN p ON p.file_id = pend.id
 WHERE p.path IS NULL OR p.path NOT IN (SELECT path FROM h)
 """
+
+DOWNLOADED_FILES_SQL = f"""
+WITH o AS ({DOWNLOAD_OUTCOMES_SQL}), s AS ({HELD_OR_QUEUED_SQL}),
+a AS (SELECT file_id, bool_and(coalesce(file_url, '') = '') AS never_url FROM download_attempts GROUP BY file_id),
+l AS (SELECT file_id, arg_max(status, run_id) AS status FROM o GROUP BY file_id)
+SELECT f.id, f.project_id, f.file_name, f.file_type, f.run_id,
+       CASE WHEN s.file_id IS NULL THEN f.status WHEN a.never_url THEN 'FAILED_LOGIN_REQUIRED'
+            WHEN s.status = 'SUCCEEDED' THEN 'SUCCEEDED' ELSE coalesce(l.status, f.status) END AS status
+FROM files f LEFT JOIN s ON s.file_id = f.id LEFT JOIN a ON a.file_id = f.id LEFT JOIN l ON l.file_id = f.id
+"""

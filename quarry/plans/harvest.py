@@ -218,9 +218,9 @@ def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, r
                    stored: DataFrame) -> DataFrame:
     """Whole download step of the queued catalog files.
 
-    Pending files held as a valid payload are SUCCEEDED without a fetch; the
-    rest take the outcome of their attempts (latest run); files without
-    attempts stay queued. Returns one row per pending file with its new status,
+    Pending files listed without any URL need a login; those held as a valid payload
+    are SUCCEEDED without a fetch; the rest take the outcome of their attempts
+    (latest run); files without attempts stay queued. Returns one row per pending file with its new status,
     path, deciding attempt and the head bytes of a succeeded attempt.
     """
     pending = DL.pending_files(files, projects)
@@ -232,10 +232,11 @@ def download_files(attempts: DataFrame, files: DataFrame, projects: DataFrame, r
         "file_id", "run_id", F.col("attempt").alias("attempts_used"), F.col("head").alias("content"), "received_bytes")
     out = (outcomes.join(heads, ["file_id", "run_id", "attempts_used"], "left")
            .groupBy("file_id").agg(F.max_by(F.struct("status", "attempts_used", "run_id", "source", "content", "received_bytes"),
-                                            "run_id").alias("o")))
+                                            "run_id").alias("o"), F.bool_and("never_url").alias("never_url")))
     j = skip.join(out, "file_id", "left")
-    held = F.col("status") == vocab.SUCCEEDED
-    status = F.when(held, F.lit(vocab.SUCCEEDED)).when(F.col("o").isNotNull(), F.col("o.status")) \
+    never_url = F.coalesce("never_url", F.lit(False))
+    held = (F.col("status") == vocab.SUCCEEDED) & ~never_url
+    status = F.when(never_url, F.lit(vocab.FAILED_LOGIN)).when(held, F.lit(vocab.SUCCEEDED)).when(F.col("o").isNotNull(), F.col("o.status")) \
         .otherwise(F.col("status"))
     return j.select("file_id", "path", status.alias("status"), F.col("o.attempts_used").alias("attempts_used"),
                     held.alias("already_held"), F.col("o.run_id").alias("run_id"), F.col("o.source").alias("source"),

@@ -20,8 +20,11 @@ from quarry.operators import dryad as D
 from quarry.operators import oai as O
 from quarry.operators import reports as RP
 from quarry.operators import requests as RQ
+from quarry.operators import fetches as FE
+from quarry.operators import upkeep as U
 from quarry.operators.pages import settle_pages
 from quarry.plans import harvest as H
+from quarry.plans import load as LD
 from quarry.functions.files import storage_path as path_of
 from quarry.functions.licence import normalize_license
 from quarry.session import scratch_path
@@ -315,6 +318,23 @@ def harvest_catalog(spark, root):
     return reduce(DataFrame.unionByName, stored)
 
 
+def harvest_load(spark, root):
+    """Load every landed run into a catalog of five tables; one row per new project with what it brought."""
+    t = _t(spark, root)
+    out = LD.load_harvest(t.responses, t.repositories, _stored_catalog(t), scratch_path(spark, "harvest_load"))
+    return _cast(out, "id bigint, run_id bigint, source string, doi string, project_url string, license string, "
+                      "keywords bigint, persons bigint, files bigint, listing_url string")
+
+
+def harvest_downloads(spark, root):
+    """Every file of every harvested project with its download's result; bodies and the queue of the rest are stored."""
+    t = _t(spark, root)
+    out = LD.harvest_downloads(t.responses, t.repositories, t.projects, t.stored_payloads, t.file_responses,
+                               scratch_path(spark, "harvest_downloads"))
+    return _cast(out, "project_id bigint, file_pos int, run_id bigint, source string, file_name string, file_url string, "
+                      "referrer string, path string, status string, bytes bigint")
+
+
 def harvest_files(spark, root):
     """The files table of the whole harvest: ids after the stored files, parent project ids, queued statuses."""
     t = _t(spark, root)
@@ -376,6 +396,39 @@ def catalog_current_view(spark, root):
                                           "title string, versions bigint")
 
 
+def catalog_compact(spark, root):
+    """Part the catalog into kept rows and those of superseded or missing projects; counts per table.
+
+    Every table is written anew as ``<table>/standing=<kept, superseded or orphaned>``; the input stays as it is.
+    """
+    t, out, counts = _t(spark, root), scratch_path(spark, "catalog_compact"), []
+    for name, rows in U.catalog_standing(_stored_catalog(t)).items():
+        rows.write.partitionBy("standing").parquet(f"{out}/{name}")
+        stored = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows_before"), *[
+            F.count_if(F.col("standing") == s).alias(s) for s in (U.KEPT, U.SUPERSEDED, U.ORPHANED)])
+            .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def project_version_history(spark, root):
+    t = _t(spark, root)
+    return U.project_version_history(t.projects, t.licenses)
+
+
+def archive_release(spark, root):
+    """Release decision of every catalog file; the manifest of released files is written with licences and paths."""
+    t, out = _t(spark, root), scratch_path(spark, "archive_release")
+    decided = U.archive_release(t.files, t.projects, t.licenses, t.repositories, t.stored_payloads)
+    decided.write.partitionBy("decision").parquet(out)          # decision=release is the manifest
+    return spark.read.schema(decided.schema).parquet(out).select("file_id", "project_id", "decision", "path")
+
+
+def storage_reconcile(spark, root):
+    t = _t(spark, root)
+    return U.storage_reconcile(t.files, t.projects, t.repositories, t.stored_payloads)
+
+
 def run_diff(spark, root):
     return _cast(C.run_diff(_t(spark, root).projects),
                  "repository_id int, natural_key string, change string, id bigint")
@@ -563,6 +616,18 @@ def download_files(spark, root):
                                scratch_path(spark, "download_files"))
 
 
+def download_files_snapshot(spark, root):
+    """The files table after the download step, read from the snapshot that the step writes."""
+    t, out = _t(spark, root), scratch_path(spark, "download_files_snapshot")
+    H.run_download_step(t.download_attempts, t.files, t.projects, t.repositories, t.stored_payloads, out)
+    return spark.read.parquet(f"{out}/files").select("id", "project_id", "file_name", "file_type", "status", "run_id")
+
+
+def duplicate_content_report(spark, root):
+    return _cast(FE.duplicate_content_report(_t(spark, root).file_responses),
+                 "sha256 string, bytes bigint, files bigint, names array<string>, wasted_bytes bigint")
+
+
 def payload_sink(spark, root):
     """Store the held bytes of succeeded attempts under their storage path; returns what was stored.
 

@@ -24,6 +24,8 @@ COLUMNS = {
     "download_attempts": ["file_id", "run_id", "source", "file_name", "file_url", "method", "attempt",
                           "http_status", "final_url", "content_type", "content_length", "retry_after",
                           "received_bytes", "head", "fetched_at"],
+    "file_responses": ["run_id", "source", "file_url", "file_name", "referrer", "attempt", "http_status", "final_url",
+                       "content_type", "content_length", "body", "fetched_at"],
     "stored_payloads": ["source", "path", "file_id", "length", "head", "stored_at"],
     "status_updates": ["file_id", "seq", "status", "updated_at"],
 }

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["responses", "projects", "files", "keywords", "person_role", "licenses", "repositories",
-          "download_attempts", "stored_payloads", "status_updates"]
+          "download_attempts", "stored_payloads", "status_updates", "file_responses"]
 
 
 def duckdb_result(root: str, sql: str, columns: list[str]) -> pd.DataFrame:
