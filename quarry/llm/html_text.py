@@ -28,7 +28,8 @@ DROPPED = set("aside button datalist dialog footer form head iframe menu nav nos
               "template textarea title".split())
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|cookies?|"
+    r"(?<!entry[_-])(?<!post[_-])(?<!article[_-])header|"
     r"consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|replies|respond|"
     r"widget|pagination|pager)(?:$|[\s_-])", re.I)
 SPREAD = 1.0      # standard deviation of the smoothing, in lines

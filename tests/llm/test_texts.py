@@ -26,6 +26,13 @@ def test_article_without_the_parts_around_it(spark):
     assert len(got[5].text) == 249999 and len(got) == 7
 
 
+def test_an_articles_own_header_stays_and_the_sites_goes():
+    page = """<body><div class="site-header">Example site</div><article><header class="entry-header"><h1>A title</h1></header>
+    <p>First paragraph of the article with enough words to count.</p><div class="entry-footer footer">Filed under news</div>
+    <div id="comments"><p>A reader says hello.</p></div></article></body>"""
+    assert html_text.main_text(page) == "A title\nFirst paragraph of the article with enough words to count."
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "a.com", "/en/"), url_filter.Rule("allow", "www.a.com", "/en/"),
              url_filter.Rule("block", "net", "/es/")]
