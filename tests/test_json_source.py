@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import response, responses_df
 from quarry.operators import dryad as D
 from quarry.operators.pages import settle_pages
-from quarry.sources.responses import file_listing_scan, search_page_scan
+from quarry.sources.responses import file_listing_scan, landed_items, search_page_scan
 
 DRYAD = "https://datadryad.example"
 API = DRYAD + "/api/v2"
@@ -132,3 +132,11 @@ def test_listing_routes_and_file_records(spark):
         ("Study.QDPX", "qdpx", f"{API}/files/9/download"), ("notes.txt", "txt", "")]
     scan = file_listing_scan(r, F.lit(DRYAD)).collect()
     assert {x.status for x in scan} == {"FAILED_SERVER_UNRESPONSIVE"}
+
+
+def test_number_and_boolean_keywords_keep_their_text(spark):
+    items = [{"identifier": f"doi:{i}", "license": "CC0", "keywords": k} for i, k in enumerate([12, True, ["a", None, 3], {"x": 1}])]
+    page = json.dumps({"_embedded": {"stash:datasets": items}})
+    rows = responses_df(spark, [response("search", "u", page, keyword="k", page=1)])
+    out = D.dataset_normalize(D.open_license_filter(landed_items(rows)), F.lit("https://repo.example"))
+    assert [r.keywords for r in out.orderBy("pos").collect()] == ["12", "true", "a; 3", ""]
