@@ -5,8 +5,11 @@ numbers drawn from its hash give a value that also depends on its weight, and th
 smallest value is the sample. Two texts have the same sample with a probability equal to their
 generalised Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
 
-Each run belongs to one of SLOTS slots by its hash and every slot has a sample of its own, so a run is
-drawn for once, whatever the number of samples. Likeness is the share of equal slots among those that either text fills.
+Each of SLOTS slots has a sample of its own, drawn over all runs of the text. Likeness is the share of equal slots.
+
+With total weight W, the smallest value of a slot is exponentially distributed with rate W. So only values that can be below
+REACH / W are worked out: the first two numbers drawn for a run and slot give a lower bound that tells which. The
+smallest value is missed with a probability of exp(-REACH), and the slot is then empty.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from quarry.session import checkpoint_root
 SPACE = r"[\x20\x09-\x0D]+"
 RUN = 5
 SLOTS = 64
+REACH = 20
 DIGITS = 4                # hexadecimal digits of a slot in a fingerprint
 EMPTY = "-" * DIGITS
 
@@ -51,13 +55,28 @@ def _uniform(bits: Column, high: bool) -> Column:
     return (F.shiftrightunsigned(bits, 32 if high else 0).bitwiseAND(0xFFFFFFFF) + 0.5) / float(1 << 32)
 
 
-def sample_value(run: Column, weight: Column) -> Column:
-    """The logarithm of a run's value: the smallest one is the sample."""
-    a, b, c = (F.xxhash64(run, F.lit(i)) for i in range(3))
-    rate = -F.log(_uniform(a, True) * _uniform(a, False))        # gamma with shape 2
-    size = -F.log(_uniform(b, True) * _uniform(b, False))        # gamma with shape 2
-    start = _uniform(c, True)
-    return F.log(size) - rate * (F.floor(F.log(weight) / rate + start) - start + 1)
+def first_draw(run: Column, slot: Column) -> Column:
+    """Uniform number from which a run's value at weight 1 follows."""
+    return (F.shiftrightunsigned(F.xxhash64(run, slot), 11) + 0.5) / float(1 << 53)
+
+
+def can_win(first: Column, more: Column, weight: Column, reach: Column) -> Column:
+    """Whether the value may be below ``reach`` / weight: it is at least ``first`` at weight 1, else at least ``first`` * u / weight."""
+    return first * F.when(weight == 1, 1.0).otherwise(_uniform(more, False)) < reach
+
+
+def sample_value(first: Column, more: Column, weight: Column) -> Column:
+    """The logarithm of a run's value: the smallest one is the sample.
+
+    ``rate`` and ``size`` are gamma numbers with shape 2 and ``start`` is uniform, all independent. They are drawn by way of the
+    value at weight 1, size * exp(-rate * (1 - start)), which is exponentially distributed.
+    """
+    at_one = -F.log1p(-first)
+    growth = 1 - F.log(_uniform(more, True)) / at_one
+    ahead = F.log(growth)                                        # rate * (1 - start)
+    rate = ahead - F.log(_uniform(more, False))
+    start = 1 - ahead / rate
+    return F.log(at_one * growth) - rate * (F.floor(F.log(weight) / rate + start) - start + 1)
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -77,9 +96,11 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     weighted = F.when(F.col("repeats"), F.transform("opens", lambda i, j: F.struct(
         F.get("runs", i).alias("run"), (F.coalesce(F.get("opens", j + 1), F.size("runs")) - i).alias("weight")))).otherwise(
             F.transform("runs", lambda r: F.struct(r.alias("run"), F.lit(1).alias("weight"))))
-    terms = runs.select(*keys, F.inline(weighted))
-    samples = terms.groupBy(*keys, F.col("run").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).agg(
-        F.min(sample_value(F.col("run"), F.col("weight"))).alias("value"))
+    terms = runs.select(*keys, F.size("runs").alias("total"), F.inline(weighted)).withColumn("reach", REACH * F.col("weight") / F.col("total"))
+    drawn = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
+    first, more = first_draw(F.col("run"), F.col("slot")), F.xxhash64("slot", "run")
+    samples = drawn.filter(can_win(first, more, F.col("weight"), F.col("reach"))).groupBy(*keys, "slot").agg(
+        F.min(sample_value(first, more, F.col("weight"))).alias("value"))
     digits = F.lower(F.substring(F.lpad(F.hex(F.xxhash64("value")), 16, "0"), 1, DIGITS))
     filled = samples.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("slot", digits))).alias("slots"))
     return filled.select(*keys, F.array_join(F.transform(

@@ -120,6 +120,19 @@ def test_fingerprints_estimate_the_generalised_jaccard_similarity(spark, odd_doc
     assert weighted_sampling.compare_with_edits(no_docs).collect() == []
 
 
+def test_a_line_repeated_many_times_counts_by_its_weight(spark):
+    r = random.Random(9)
+    plain, line = [[" ".join(f"{kind}{r.randrange(10**6)}" for _ in range(n)) for _ in range(40)] for kind, n in (("w", 644), ("x", 10))]
+    texts = [(i, again, a + (" " + b) * 100 * again) for i, (a, b) in enumerate(zip(plain, line)) for again in (0, 1)]
+    texts += [(100 + i, again, a + (" " + b) * (50 + 50 * again)) for i, (a, b) in enumerate(zip(plain, line)) for again in (0, 1)]
+    prints = weighted_sampling.fingerprints(spark.createDataFrame(texts, "id int, again int, text string"), ["id", "again"])
+    pairs = prints.groupBy("id").pivot("again", [0, 1]).agg(F.first("fingerprint"))
+    found = {x.id: x.alike for x in pairs.select("id", weighted_sampling.likeness(F.col("0"), F.col("1")).alias("alike")).collect()}
+    for first, low, high in ((0, 640, 1644), (100, 1144, 1644)):
+        assert abs(sum(found[first + i] for i in range(40)) / 40 - low / high) < 0.04
+    assert not any(weighted_sampling.EMPTY in x.fingerprint for x in prints.collect())
+
+
 def test_toxic_sentences_are_located(spark, odd_docs, no_docs):
     r = random.Random(7)     # the insults are invented words
 
