@@ -4,8 +4,9 @@ The standard library's parser streams a page's tags and texts. Each block of tex
 paragraph, heading, list item ...) is one line with its ratio of characters to tags. The ratios are smoothed
 with a Gaussian and those above the page's own spread mark content. The region that holds the
 marked lines - an article or main element, or else the innermost container with most of
-them - is then taken whole, so that its short paragraphs stay, without the parts of it that its
-markup names as menus, notices, adverts, forms, comments or the like.
+them - is then taken whole, so that its short paragraphs stay, without the parts of it
+that its markup names as menus, notices, adverts, forms, comments or the like. Such a part is kept if it is the
+wrapper of the main content, as with a form round the whole page.
 """
 
 from __future__ import annotations
@@ -24,8 +25,13 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = {"article", "main"}
 CONTAINERS = REGIONS | {"body", "section", "div", "td"}
-DROPPED = set("aside button datalist dialog footer form head iframe menu nav noscript object script select style svg "
+DROPPED = set("aside button datalist dialog footer iframe menu nav noscript object script select style svg "
               "template textarea title".split())
+METADATA = set("base link meta noscript script style template title".split())     # any other tag ends a page's head
+TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 p".split())
+ENDS_P = TEXT_BLOCKS | set("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+                           "header hr li main menu nav ol pre section table ul".split())
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|cookies?|"
@@ -36,47 +42,84 @@ SPREAD = 1.0      # standard deviation of the smoothing, in lines
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags since the last line, containers around it) for every block outside dropped parts."""
+    """Collects (text, tags since the last line, containers around it, innermost named part) for every block outside dropped elements.
+
+    Named parts are forms and what a role, class or id names as something beside the content; 0 stands for none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self.kinds: list[str] = ["page"]              # of each container by its number
-        self.around: list[tuple[str, int | None]] = []  # open elements that matter, with their container's number
+        self.parts_kinds: list[str] = ["page"]        # of each named part by its number
+        self.wrappers = {0}                           # named parts that may hold the main content
+        self.open: list[tuple[str, int, int]] = []    # open elements with their innermost container and named part
+        self.inside: list[int] = [0]                  # open containers
         self.dropping: list[str] = []                 # the dropped element and open ones of its kind inside it
+        self.in_head = False
         self.parts: list[str] = []
         self.tags = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            inside = tuple(n for _, n in self.around if n is not None)
-            self.lines.append((text, self.tags, (0, *inside)))
+            self.lines.append((text, self.tags, tuple(self.inside), self.open[-1][2] if self.open else 0))
             self.tags = 0
         self.parts = []
 
-    def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         named = dict(attrs)
-        inside = any(t in REGIONS for t, _ in self.around)
-        return tag in DROPPED or tag == "header" and not inside or named.get("role") in ROLES or tag in CONTAINERS | {
+        return tag == "form" or named.get("role") in ROLES or tag in CONTAINERS | {
             "ul", "ol", "p", "table", "span", "header"} and tag != "body" and any(
                 DROPPED_NAMES.search(named.get(a) or "") for a in ("class", "id"))
 
+    def _close(self, at: int) -> None:
+        del self.open[at:]
+        last = self.open[-1][1] if self.open else 0
+        while self.inside[-1] > last:
+            self.inside.pop()
+
+    def _end_open(self, tag: str) -> None:
+        """End what HTML ends before this start tag: a paragraph before the next block, a list item before the next one ..."""
+        ended = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
+        at = len(self.open) - 1
+        while ended and at >= 0 and (self.open[at][0] in INLINE or self.open[at][0] in ended):
+            if self.open[at][0] in ended:
+                self._close(at)
+            at -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropping:
             if tag == self.dropping[0]:
                 self.dropping.append(tag)
             return
-        self.tags += 1
+        self.in_head &= tag in METADATA
+        self.tags += not self.in_head
         if tag not in INLINE:
             self.flush()
         elif tag == "br":
             self.parts.append(" ")
-        if tag not in VOID and self._dropped(tag, attrs):
-            self.flush()
+        if tag in VOID:
+            return
+        self._end_open(tag)
+        self.in_head |= tag == "head"
+        if tag in DROPPED or tag == "header" and not any(t in REGIONS for t, _, _ in self.open):
             self.dropping = [tag]
-        elif tag in CONTAINERS:
-            self.around.append((tag, len(self.kinds)))
+            return
+        _, container, part = self.open[-1] if self.open else ("", 0, 0)
+        if named := self._named(tag, attrs):
+            self.flush()
+            if tag in REGIONS and part in self.wrappers:
+                self.wrappers.add(len(self.parts_kinds))
+            part = len(self.parts_kinds)
+            self.parts_kinds.append(tag)
+        elif tag in REGIONS | {"h1"} or tag == "p" and self.parts_kinds[part] == "form":
+            self.wrappers.add(part)
+        if tag in CONTAINERS:
+            container = len(self.kinds)
             self.kinds.append(tag)
+            self.inside.append(container)
+        if named or tag not in INLINE or tag == "span":
+            self.open.append((tag, container, part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)              # HTML ignores the slash
@@ -85,16 +128,20 @@ class Lines(HTMLParser):
         if self.dropping:
             if tag == self.dropping[0]:
                 self.dropping.pop()
-            elif tag in REGIONS | {"body", "html"} and any(t == tag or tag == "html" for t, _ in self.around):
+            elif tag in REGIONS | {"body", "html"} and any(t == tag or tag == "html" for t, _, _ in self.open):
                 self.dropping = []                    # left open by mistake
         if self.dropping:
             return
-        self.tags += 1
-        if tag not in INLINE:
+        self.in_head &= tag != "head"
+        self.tags += not self.in_head
+        at = len(self.open) - 1
+        while at >= 0 and self.open[at][0] != tag and (tag not in INLINE or self.open[at][0] in INLINE):
+            at -= 1
+        found = at >= 0 and self.open[at][0] == tag
+        if tag not in INLINE or found and self.open[at][2] != (self.open[at - 1][2] if at else 0):
             self.flush()
-        if any(t == tag for t, _ in self.around):
-            while self.around.pop()[0] != tag:
-                pass
+        if found:
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
         if not self.dropping:
@@ -107,16 +154,21 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.lines:
+    within = np.zeros(len(page.parts_kinds))
+    for text, _, _, part in page.lines:
+        within[part] += len(text)
+    wrapper = max(sorted(page.wrappers), key=lambda n: within[n])
+    lines = [(text, tags, inside) for text, tags, inside, part in page.lines if part == wrapper]
+    if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = sizes / np.array([max(1, tags) for _, tags, _ in page.lines])
+    sizes = np.array([len(text) for text, _, _ in lines], float)
+    ratios = sizes / np.array([max(1, tags) for _, tags, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-reach**2 / (2 * SPREAD**2))
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), "valid")
     content = smooth >= min(smooth.std(), smooth.max())
     held = np.zeros(len(page.kinds))
-    for (_, _, inside), size, marked in zip(page.lines, sizes, content):
+    for (_, _, inside), size, marked in zip(lines, sizes, content):
         if marked:
             held[list(inside)] += size
     regions = [n for n, kind in enumerate(page.kinds) if kind in REGIONS and held[n]]
@@ -124,7 +176,7 @@ def main_text(html: str) -> str:
         best = max(regions, key=lambda n: (held[n], n))
     else:
         best = max(n for n in range(len(held)) if held[n] >= 0.8 * held[0])
-    return "\n".join(text for text, _, inside in page.lines if best in inside)
+    return "\n".join(text for text, _, inside in lines if best in inside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

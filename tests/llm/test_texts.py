@@ -33,6 +33,15 @@ def test_an_articles_own_header_stays_and_the_sites_goes():
     assert html_text.main_text(page) == "A title\nFirst paragraph of the article with enough words to count."
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta name=a><body>%s</body></html>", "<body><p class=notice>Cookies<div>%s</div></body>",
+    "<body><form action=x><div>%s</div></form></body>", "<body><main class='has-sidebar'>%s<div class=sidebar>Side</div></main></body>",
+    "<body><main><article class='post comments-open'>%s<div id=comments><p>I agree</p></div></article></main></body>"])
+def test_wrappers_and_open_elements_dont_swallow_the_article(page):
+    article = "<h1>Title</h1><p>First paragraph of the article with enough words.</p><p>Second one.</p>"
+    assert html_text.main_text(page % article) == "Title\nFirst paragraph of the article with enough words.\nSecond one."
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "a.com", "/en/"), url_filter.Rule("allow", "www.a.com", "/en/"),
              url_filter.Rule("block", "net", "/es/")]
