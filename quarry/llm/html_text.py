@@ -3,8 +3,8 @@
 The standard library's parser streams a page's tags and texts. Each block of text (a
 paragraph, heading, list item ...) is one line with its ratio of characters to tags. The ratios are smoothed
 with a Gaussian and those above the page's own spread mark content. The region that holds the
-marked lines - an article or main element, or else the innermost container with most of
-them - is then taken whole, so that its short paragraphs stay, without the parts of it
+marked lines - an article or main element, or else the smallest container with all of them and the
+headings and paragraphs beside them - is then taken whole, so that its short paragraphs stay, without the parts of it
 that its markup names as menus, notices, adverts, forms, comments or the like. Such a part is kept if it is the
 wrapper of the main content, as with a form round the whole page.
 """
@@ -51,6 +51,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self.kinds: list[str] = ["page"]              # of each container by its number
+        self.beside: set[int] = set()                 # containers with headings or paragraphs of their own
         self.parts_kinds: list[str] = ["page"]        # of each named part by its number
         self.wrappers = {0}                           # named parts that may hold the main content
         self.open: list[tuple[str, int, int]] = []    # open elements with their innermost container and named part
@@ -62,7 +63,10 @@ class Lines(HTMLParser):
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, tuple(self.inside), self.open[-1][2] if self.open else 0))
+            _, container, part = self.open[-1] if self.open else ("", 0, 0)
+            self.lines.append((text, self.tags, tuple(self.inside), part))
+            if any(t in TEXT_BLOCKS and n == container for t, n, _ in self.open[-3:]):
+                self.beside.add(container)
             self.tags = 0
         self.parts = []
 
@@ -175,7 +179,9 @@ def main_text(html: str) -> str:
     if regions:
         best = max(regions, key=lambda n: (held[n], n))
     else:
-        best = max(n for n in range(len(held)) if held[n] >= 0.8 * held[0])
+        around = next(inside for (_, _, inside), marked in zip(lines, content) if marked)
+        whole = [n for n in around if held[n] == held[0]]
+        best = next((n for n in whole if n in page.beside), whole[-1])
     return "\n".join(text for text, _, inside in lines if best in inside)
 
 

@@ -33,6 +33,13 @@ def test_an_articles_own_header_stays_and_the_sites_goes():
     assert html_text.main_text(page) == "A title\nFirst paragraph of the article with enough words to count."
 
 
+def test_text_beside_the_longest_container_stays():
+    body = "<p>A long paragraph of the body, with many words that all count as content.</p>" * 8
+    page = f"<body><div id=content><h1>Title</h1><p>Intro.</p><div>{body}</div><p>The end.</p></div><div><a>Imprint</a></div></body>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Intro."] and lines[-1] == "The end." and len(lines) == 11
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><title>T</title><meta name=a><body>%s</body></html>", "<body><p class=notice>Cookies<div>%s</div></body>",
     "<body><form action=x><div>%s</div></form></body>", "<body><main class='has-sidebar'>%s<div class=sidebar>Side</div></main></body>",
