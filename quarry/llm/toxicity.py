@@ -1,7 +1,8 @@
 """Toxic documents and the sentences that make them so, learned from labels of whole documents.
 
 A document is a bag of sentences: it is toxic if at least one sentence is. Each sentence gets
-a probability from its words, and a document's score is their noisy-or, 1 - (1-p1)(1-p2)... The
+a probability from its words, and a document's score is their noisy-or, 1 - (1-p1)(1-p2)... Sentences
+without any learned term have none, so that a clean document's length doesn't count against it. The
 weights are fitted so that this score explains the documents' labels, which tells the offending
 sentences apart without any label of a sentence.
 
@@ -42,7 +43,7 @@ def sample_of(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) ->
 
 
 def fit(sample: DataFrame) -> dict[str, float]:
-    """Weights of terms; the term '' has the weight that every sentence starts from.
+    """Weights of terms; the term '' has the weight that every sentence with a term starts from.
 
     ``sample`` (``text``, ``toxic``) has to be of bounded size. Without toxic documents no term has a weight.
     """
@@ -74,16 +75,16 @@ def fit(sample: DataFrame) -> dict[str, float]:
                 sentences = [WORD.findall(s) for s in SENTENCE_END.split(text.lower())]
                 found = [sorted({number[t] for w in s for t in terms_of(w) if t in number}) for s in sentences if s]
                 told = [f for f in found if f]
-                rows.append((int(toxic), len(found) - len(told), [len(f) for f in told], [t for f in told for t in f]))
-            yield pd.DataFrame(rows, columns=["toxic", "plain", "sizes", "terms"])
+                rows.append((int(toxic), [len(f) for f in told], [t for f in told for t in f]))
+            yield pd.DataFrame(rows, columns=["toxic", "sizes", "terms"])
 
-    bags = sample.mapInPandas(bag, "toxic int, plain int, sizes array<int>, terms array<int>").toPandas()
+    bags = sample.mapInPandas(bag, "toxic int, sizes array<int>, terms array<int>").toPandas()
     return dict(zip(["", *terms], _descend(bags, len(terms)).tolist()))
 
 
 def _descend(bags: pd.DataFrame, n_terms: int, steps: int = 400) -> np.ndarray:
     """Maximise the likelihood of the documents' labels under noisy-or, with a small penalty on weights."""
-    toxic, plain = bags["toxic"].to_numpy(float), bags["plain"].to_numpy(float)
+    toxic = bags["toxic"].to_numpy(float)
     sizes = np.concatenate([*bags["sizes"], []]).astype(np.int64)
     terms = np.concatenate([*bags["terms"], []]).astype(np.int64)
     doc = np.repeat(np.arange(len(bags)), bags["sizes"].map(len))
@@ -91,13 +92,12 @@ def _descend(bags: pd.DataFrame, n_terms: int, steps: int = 400) -> np.ndarray:
     weights, mean, square = np.zeros(n_terms + 1), np.zeros(n_terms + 1), np.zeros(n_terms + 1)
     weights[0] = -6.0
     for step in range(1, steps + 1):
-        p0 = 1 / (1 + np.exp(-weights[0]))
         p = 1 / (1 + np.exp(-weights[0] - np.bincount(sentence, weights[terms + 1], len(sizes))))
-        log_clean = np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(bags)) + plain * np.log1p(-p0)
+        log_clean = np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(bags))
         clean = np.exp(log_clean)
         pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
         up = pull[doc] * p
-        slope = np.concatenate([[up.sum() + (pull * plain).sum() * p0], np.bincount(terms, up[sentence], n_terms)])
+        slope = np.concatenate([[up.sum()], np.bincount(terms, up[sentence], n_terms)])
         slope[1:] -= 0.1 * weights[1:]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -107,11 +107,10 @@ def _descend(bags: pd.DataFrame, n_terms: int, steps: int = 400) -> np.ndarray:
 def score(docs: DataFrame, weights: dict[str, float], offending_from: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``offending``: sentences with that probability or more, in order.
 
-    A text without sentences, null included, scores 0. ``position`` counts the sentences that have words, from 0.
+    A text without learned terms, null included, scores 0. ``position`` counts the sentences that have words, from 0.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, known = weights[""], {}
-        plain = np.log1p(-1 / (1 + np.exp(-start)))
         for batch in batches:
             if len(known) > WORDS_KEPT:
                 known.clear()
@@ -124,8 +123,7 @@ def score(docs: DataFrame, weights: dict[str, float], offending_from: float = 0.
                     known[w] = [t for t in terms_of(w) if t in weights]
                 told = {w for w in words if known[w]}
                 log_clean, bad, position = 0.0, [], 0
-                sentences = SENTENCE_END.split(text)
-                for s in sentences if told else ():
+                for s in SENTENCE_END.split(text) if told else ():
                     if own := set(WORD.findall(s.lower())):
                         if found := own & told:
                             z = start + sum(weights[t] for t in {t for w in found for t in known[w]})
@@ -133,11 +131,7 @@ def score(docs: DataFrame, weights: dict[str, float], offending_from: float = 0.
                             log_clean += np.log1p(-min(p, 1 - 1e-12))
                             if p >= offending_from:
                                 bad.append({"position": position, "probability": float(p), "sentence": s.strip()})
-                        else:
-                            log_clean += plain
                         position += 1
-                if not told:
-                    log_clean = plain * sum(map(bool, map(WORD.search, sentences)))
                 scores.append(float(-np.expm1(log_clean)))
                 offending.append(bad)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "offending": offending})

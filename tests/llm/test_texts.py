@@ -164,5 +164,7 @@ def test_toxic_sentences_are_located(spark, odd_docs, no_docs):
     got = toxicity.score(docs.filter("doc_id >= 400"), weights).collect()
     assert all((x.score >= 0.7) == (x.doc_id % 5 == 0) for x in got)
     assert all([s.sentence.split()[0] for s in x.offending] == ["you"] for x in got if x.doc_id % 5 == 0)
+    long_text = spark.createDataFrame([(1, "wab wcd weh. " * 100_000)], "doc_id bigint, text string")
+    assert toxicity.score(long_text, weights).first().score < 0.01
     assert all(0 <= x.score <= 1 for x in toxicity.score(odd_docs, weights).collect())
     assert toxicity.score(no_docs, toxicity.fit(docs.limit(0).select("text", "toxic"))).collect() == []
