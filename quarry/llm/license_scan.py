@@ -3,12 +3,15 @@
 All runs of K words of every document are joined with the runs of the known notices. A hit
 at word p of a document and word t of a notice votes for the diagonal p - t, where the notice would start.
 Neighbouring diagonals are merged, so that a few inserted or missing words don't split a notice,
-and a merged span counts if it has nearly all of the notice's runs. Short phrases count
+and a merged span counts if it has nearly all of the notice's runs, among them those that tell it from
+similar notices of other licences. Short phrases count
 where all their words stand consecutively, that is, where one diagonal has all votes.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # phrases that name a licence, with its label
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 # opening sentences of published licences, with their labels
 NOTICES = [
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -29,12 +36,8 @@ NOTICES = [
      "License as published by the Free Software Foundation", "gpl"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
      "following conditions are met", "bsd"),
-    ("licensed under CC BY 4.0", "cc-by"),
-    ("licensed under CC BY-SA 4.0", "cc-by-sa"),
-    ("licensed under CC BY-NC 4.0", "cc-by-nc"),
-    ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
-    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
-    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    *[(f"licensed under CC {short} 4.0", f"cc-{short.lower()}") for short in CREATIVE_COMMONS],
+    *[(f"licensed under a Creative Commons {name} 4.0 International License", f"cc-{short.lower()}") for short, name in CREATIVE_COMMONS.items()],
 ]
 
 
@@ -51,6 +54,19 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def telling_runs(notices: list[tuple[str, str]]) -> list[list[int]]:
+    """For each notice, the places of its runs that a notice of another licence lacks, though it has enough of them to pass for it."""
+    runs = []
+    for text, _ in notices:
+        words = [w for w in re.split(NO_WORD, text.lower()) if w]
+        runs.append([tuple(words[i:i + K]) for i in range(len(words) - K + 1)])
+    telling = []
+    for own, (_, label) in zip(runs, notices):
+        lacking = [{t for t, run in enumerate(own) if run not in other} for other, (_, of) in zip(runs, notices) if of != label]
+        telling.append(sorted(set().union(*[x for x in lacking if len(x) <= (1 - COVERED) * len(own)])))
+    return telling
+
+
 def scan(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Per document: its words, the places of ``phrases`` with their labels, all labels, and a score.
 
@@ -70,12 +86,14 @@ def scan(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: lis
     votes = hits.groupBy("doc_id", "notice", "label", "phrase", "n_runs", (F.col("p") - F.col("t")).alias("diagonal")).agg(
         F.collect_set("t").alias("found"))
 
+    telling = F.array(*[F.array(*map(F.lit, places)).cast("array<int>") for places in [[] for _ in phrases] + telling_runs(notices)])
     in_order = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("phrase"), 0).otherwise(GAP), F.lit(True))
     spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(in_order))
              .groupBy("doc_id", "notice", "label", "phrase", "n_runs", "span")
-             .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
-             .withColumn("covered", F.col("n_found") / F.col("n_runs"))
+             .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+             .withColumn("covered", F.size("found") / F.col("n_runs"))
+             .filter(F.size(F.array_except(F.get(telling, F.col("notice")), "found")) == 0)
              .filter(F.col("covered") >= F.when(F.col("phrase"), 1.0).otherwise(COVERED)))
     named = F.when(F.col("phrase"), F.col("label"))
     place = F.when(F.col("phrase"), F.col("start").cast("bigint"))

@@ -113,6 +113,14 @@ def test_licences_are_found_and_placed(spark, no_docs):
     assert license_scan.scan(no_docs).collect() == []
 
 
+def test_creative_commons_licences_are_told_apart(spark):
+    texts = [(i, form.format(x), f"cc-{short.lower()}") for i, (form, x, short) in enumerate(
+        (form, x, short) for short, name in license_scan.CREATIVE_COMMONS.items() for form, x in (
+            ("This is licensed under a Creative Commons {} 4.0 International License.", name), ("Licensed under CC {} 4.0", short)))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, label string")
+    assert {x.doc_id: x.labels for x in license_scan.scan(docs).collect()} == {i: label for i, _, label in texts}
+
+
 def test_fingerprints_estimate_the_generalised_jaccard_similarity(spark, odd_docs, no_docs):
     r = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
