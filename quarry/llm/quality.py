@@ -1,12 +1,11 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
-Each rule rejects documents with too much of one signal (symbols, capitals, repeated lines,
-repeated words). Its cutoff comes from labelled documents, for each stratum (language) on its
-own: only cutoffs are allowed for which the exact binomial bound says that at most a set share of good
-documents lies beyond them. Rejecting less is always allowed too, so one bound covers all
-cutoffs of a rule, and the error rate is divided by the number of rules and strata
-(Bonferroni). Among the allowed cutoffs the one that best parts bad from good documents is taken; a stratum
-with too few labels for any guarantee gets no cutoff.
+Documents with too much junk are rejected: the worst of four signals (symbols, capitals, repeated lines,
+repeated words), each measured against an amount that is rare in running text. The cutoff comes from labelled documents, for
+each stratum (language) on its own: only cutoffs are allowed for which the exact binomial bound says that at most a
+set share of good documents lies beyond them. Rejecting less is always allowed too, so one bound covers all
+cutoffs, and the error rate is divided by the number of strata (Bonferroni). Among the allowed cutoffs the one that best
+parts bad from good documents is taken; a stratum with too few labels for any guarantee gets no cutoff.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from quarry.session import checkpoint_root
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
-SIGNALS = ["symbols", "capitals", "repeated_lines", "repeated_words"]    # each from 0 to 1
+SIGNALS = {"symbols": 0.05, "capitals": 0.15, "repeated_lines": 0.3, "repeated_words": 0.2}    # amounts that count as half junk
 STEPS = 1000                # cutoffs are multiples of 1 / STEPS
-FALSE_REJECTIONS = 0.02     # share of a stratum's good documents that all rules together may reject
+FALSE_REJECTIONS = 0.02     # share of a stratum's good documents that the cutoff may reject
 ERROR_RATE = 0.05           # probability that any stratum exceeds that
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
@@ -68,6 +67,11 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         share("n_dup_lines", "n_lines").alias("repeated_lines"), share("n_repeat_words", "n_words").alias("repeated_words"))
 
 
+def junk() -> Column:
+    """From 0 to 1, by the worst signal."""
+    return F.greatest(*[F.col(s) / (F.col(s) + half) for s, half in SIGNALS.items()])
+
+
 def allowed_rejections(n: Column, share: float, error: Column) -> Column:
     """The most of ``n`` good documents that may lie beyond a cutoff, or -1.
 
@@ -85,26 +89,23 @@ def allowed_rejections(n: Column, share: float, error: Column) -> Column:
 
 def cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
             error_rate: float = ERROR_RATE) -> DataFrame:
-    """``stratum`` and a cutoff for each signal: documents beyond it are rejected; null: the rule doesn't apply.
+    """``stratum`` and ``most_junk``: documents beyond it are rejected. Strata without a cutoff are left out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, others are ignored; a document with both is bad).
     """
     told = labels.filter("quality IN (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min("quality").alias("quality"))
-    steps = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.ceil(F.col(s) * STEPS).alias("step")) for s in SIGNALS]))
-    levels = (measured.filter(f"n_words >= {LEAST_WORDS}").join(told, "doc_id").select("stratum", "quality", steps.alias("x"))
-              .groupBy("stratum", "x.signal", "x.step").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    rule = Window.partitionBy("stratum", "signal")                 # at most STEPS + 1 rows each
-    beyond = rule.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (measured.filter(f"n_words >= {LEAST_WORDS}").join(told, "doc_id").select("stratum", "quality", F.ceil(junk() * STEPS).alias("step"))
+              .groupBy("stratum", "step").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
+    whole = Window.partitionBy("stratum")                          # at most STEPS + 1 rows each
+    beyond = whole.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
     for kind in ("good", "bad"):
-        levels = levels.withColumn(f"n_{kind}", F.sum(kind).over(rule)).withColumn(f"lost_{kind}", F.coalesce(F.sum(kind).over(beyond), F.lit(0)))
+        levels = levels.withColumn(f"n_{kind}", F.sum(kind).over(whole)).withColumn(f"lost_{kind}", F.coalesce(F.sum(kind).over(beyond), F.lit(0)))
     strata = levels.agg(F.count_distinct("stratum").alias("strata"))
-    share = false_rejections / len(SIGNALS)
-    sizes = levels.groupBy("stratum", "signal").agg(F.max("n_good").alias("n")).crossJoin(F.broadcast(strata)).select(   # one row
-        "stratum", "signal", allowed_rejections(F.col("n"), share, error_rate / len(SIGNALS) / F.col("strata")).alias("allowed"))
+    sizes = levels.groupBy("stratum").agg(F.max("n_good").alias("n")).crossJoin(F.broadcast(strata)).select(   # one row
+        "stratum", allowed_rejections(F.col("n"), false_rejections, error_rate / F.col("strata")).alias("allowed"))
     gain = F.try_divide("lost_bad", "n_bad") - F.try_divide("lost_good", "n_good")
-    best = (levels.join(sizes, ["stratum", "signal"]).filter("lost_good <= allowed").withColumn("gain", gain).filter("gain > 0")
-            .groupBy("stratum", "signal").agg(F.max_by("step", F.struct("gain", "step")).alias("step")))
-    return best.groupBy("stratum").agg(*[F.max(F.when(F.col("signal") == s, F.col("step") / STEPS)).alias(f"most_{s}") for s in SIGNALS])
+    return (levels.join(sizes, "stratum").filter("lost_good <= allowed").withColumn("gain", gain).filter("gain > 0")
+            .groupBy("stratum").agg((F.max_by("step", F.struct("gain", "step")) / STEPS).alias("most_junk")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -113,7 +114,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     measured = measure(docs, stratum).checkpoint()
     limits = cutoffs(measured, labels)                             # each of its strata has hundreds of labelled documents
     base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
-    beyond = [F.coalesce(F.col(s) > F.col(f"most_{s}"), F.lit(False)) for s in SIGNALS]
+    beyond = F.coalesce(junk() > F.col("most_junk"), F.lit(False))
     return measured.join(F.broadcast(limits), "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
-        (~(base | beyond[0] | beyond[1] | beyond[2] | beyond[3])).alias("kept"), "stratum", *SIGNALS)
+        (~(base | beyond)).alias("kept"), "stratum", *SIGNALS)

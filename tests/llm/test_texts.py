@@ -95,6 +95,14 @@ def test_quality_counts_and_empty_tables(spark, odd_docs, no_docs):
     assert quality.judge(no_docs, labels.limit(0)).collect() == []
 
 
+def test_a_few_hundred_good_labels_are_enough_for_a_cutoff(spark):
+    # texts made up for the test, in four languages with 300 good and 30 bad documents each
+    rows = [(i, " ".join(f"w{i}x{k}" + "#$%" * (i % 11 == 0) for k in range(20)), f"l{i % 4}", int(i % 11 > 0)) for i in range(1320)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
+    kept = {x.doc_id: x.kept for x in quality.judge(docs.drop("quality"), docs.select("doc_id", "quality")).collect()}
+    assert kept == {i: bool(good) for i, _, _, good in rows}
+
+
 @pytest.mark.parametrize("n, share, error", [(0, 0.01, 0.05), (100, 0.01, 0.05), (400, 0.01, 0.05), (3000, 0.02, 0.001)])
 def test_allowed_rejections_keep_the_binomial_bound(spark, n, share, error):
     below = [sum(math.comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(k + 1)) for k in range(60)]
