@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import attempt, attempts_df
+from landed_rows import attempt, attempts_df
 from quarry.operators import downloads as DL
 
 L = 524_288_000

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import response, responses_df
+from landed_rows import response, responses_df
 from quarry.operators import dryad as D
 from quarry.operators.pages import settle_pages
 from quarry.sources.responses import file_listing_scan, landed_items, search_page_scan

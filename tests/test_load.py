@@ -3,7 +3,7 @@
 import hashlib
 import os
 
-from conftest import T0
+from landed_rows import T0
 from pyspark.sql import functions as F
 
 from quarry import vocab

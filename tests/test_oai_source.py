@@ -1,6 +1,6 @@
 """OAI repository: Dublin Core records, identifiers, page chains, open studies and study files."""
 
-from conftest import response, responses_df
+from landed_rows import response, responses_df
 from quarry.operators import oai as O
 from quarry.operators.pages import settle_pages
 from quarry.sources.responses import catalogue_page_scan, oai_page_audit, oai_record_scan

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from conftest import T0, response, responses_df
+from landed_rows import T0, response, responses_df
 from quarry.operators.requests import request_error_summary, request_outcome, response_validation
 
 

@@ -84,7 +84,7 @@ def test_download_stream_equals_batch(spark, data_dir):
 
 
 def test_payload_sink_keeps_only_successes(spark, data_dir):
-    from conftest import attempt, attempts_df
+    from landed_rows import attempt, attempts_df
     rows = [attempt(file_id=1, head=b"PK\x03\x04"), attempt(file_id=2, status=404)]
     v = DL.attempt_verdict(attempts_df(spark, rows))
     o = DL.download_outcome(v).join(v.select("file_id", "run_id", F.col("head").alias("content"), "received_bytes"),

@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from conftest import response, responses_df
+from landed_rows import response, responses_df
 
 from quarry.operators.reports import storage_usage
 from quarry.sources import responses as SR
