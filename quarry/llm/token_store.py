@@ -119,22 +119,30 @@ class Decoder:
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, ``width`` bytes an id: 2 where all fit, else 4), each text ended by ``end_id``.
 
-    A null text is an empty one.
+    A null text is an empty one. Every task adds one row without ids, whose ``counts`` say how often each id
+    occurred in it; that column is null in the rows of documents.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokens.loaded(tokenizer_path)
+        tokenizer, counts = tokens.loaded(tokenizer_path), np.zeros(0, np.int64)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for first, end in tokens.slices(texts):
                 ids, lengths = tokens.with_end(*tokenizer.encode(texts[first:end]), end_id)
+                found = np.bincount(ids, minlength=len(counts))
+                found[: len(counts)] += counts
+                counts = found
                 width = 4 if ids.max() > 0xFFFF else 2
                 data, ends = ids.astype(f"<u{width}"), np.cumsum(lengths)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(first, end - first),
                     "width": pa.array([width] * (end - first), pa.int32()),
-                    "ids": pa.array([data[b - n:b].tobytes() for b, n in zip(ends, lengths)], pa.binary())})
+                    "ids": pa.array([data[b - n:b].tobytes() for b, n in zip(ends, lengths)], pa.binary()),
+                    "counts": pa.nulls(end - first, pa.list_(pa.int64()))})
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.nulls(1, pa.int64()), "width": pa.nulls(1, pa.int32()), "ids": pa.nulls(1, pa.binary()),
+            "counts": pa.array([counts], pa.list_(pa.int64()))})
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, width int, ids binary")
+        run, "doc_id bigint, width int, ids binary, counts array<bigint>")
 
 
 def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -143,16 +151,9 @@ def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def count_ids(tokenized: DataFrame) -> np.ndarray:
-    """How often each id occurs in the whole corpus: summed per task, then over tasks."""
-    def run(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in _arrays(batch):
-                found = np.bincount(ids, minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(total), "n": total[total > 0]})
-    rows = tokenized.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    """How often each id occurs in the whole corpus: the sum of what the tasks counted."""
+    rows = (tokenized.filter("counts IS NOT NULL").select(F.posexplode("counts").alias("id", "n")).filter("n > 0")
+            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)   # one number for each id of the vocabulary
     counts[rows["id"]] = rows["n"]
     return counts
@@ -161,7 +162,7 @@ def count_ids(tokenized: DataFrame) -> np.ndarray:
 def write_tokens(tokenized: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write documents' ids to ``path`` in ascending order of their document ids (null first).
 
-    ``tokenized`` is read three times; give it from a table, not from a tokenizing plan.
+    ``tokenized`` comes from :func:`tokenize` and is read three times; give it from a table, not from a tokenizing plan.
     Documents that share an id are all written, one after the other.
     """
     spark = tokenized.sparkSession
@@ -202,7 +203,7 @@ def write_tokens(tokenized: DataFrame, path: str, partitions: int | None = None)
             yield segment()
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (tokenized.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "ids")
+    (tokenized.filter("counts IS NULL").drop("counts").repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "ids")
      .mapInArrow(run, SEGMENT_SCHEMA).write.parquet(f"{path}/segments"))
 
 

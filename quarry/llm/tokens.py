@@ -3,7 +3,8 @@
 Most words of a corpus repeat, and no token of the supported vocabularies spans
 the space between two words. So texts are cut at spaces, distinct words are
 handed to the tokenizer in long runs, and each text's ids are gathered from
-the words' ids with numpy. The ids equal those of tokenizing the whole text.
+the words' ids with numpy. The ids equal those of tokenizing the whole text. A text
+that holds one of the vocabulary's special tokens is handed to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, compress
+from itertools import chain, compress, groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS_KEPT = 800_000        # distinct words remembered per worker
-RUN = 1000                  # words handed to the tokenizer in one string
+RUN = 50                    # words handed to the tokenizer in one string; it gets slower with longer ones
 CHARS_AT_ONCE = 2_000_000   # text worked on at a time
 SEPARATORS = "×®°©€"
+OPENS, HELD = "\U0010FFFE", "\U0010FFFF"    # mark the start of a text, and spaces that open no word; no characters of their own
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,9 +69,9 @@ class WordIds:
         self.used = end
         self.known.update(zip(words, range(first, first + len(words))))
 
-    def of_texts(self, words: list[str], per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of texts given as consecutive words, and how many ids each text has."""
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def of_texts(self, words: list[str], at: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts whose words stand in ``words`` at the places ``at``, and how many ids each text has."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[at]
         self.uses[: len(self.known)] += np.bincount(at, minlength=len(self.known))
         lengths = self.lengths[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
@@ -76,18 +80,20 @@ class WordIds:
 
 
 class TextTokenizer:
-    """Ids by a file of the tokenizers library, without special tokens around or within a text."""
+    """Ids by a file of the tokenizers library, without special tokens around a text."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [OPENS, HELD, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         about = json.loads(self.tokenizer.to_str())
         splitter, model = about["pre_tokenizer"] or {}, about["model"]
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.words, self.kind = WordIds(), "whole"
+        if any(re.search(r"\s", t) for t in self.special):
+            return
         if about["normalizer"] is None and splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]:
             self.kind = "space first"     # a word's first token starts with the space before the word
             self.opens = np.zeros(max(vocab.values()) + 1, bool)
@@ -102,10 +108,10 @@ class TextTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenize new words; one that starts with a space opens a text, and that space isn't part of it."""
+        """Tokenize new words."""
         if self.kind == "space first":
-            alone = [w for w in words if " " in w]
-            joined = [w for w in words if " " not in w]
+            alone = [w for w in words if OPENS in w or HELD in w]
+            joined = [w for w in words if not (OPENS in w or HELD in w)]
             runs = ["".join(" " + w for w in joined[i:i + RUN]) for i in range(0, len(joined), RUN)]
         else:
             alone = [w for w in words if self.mark in w]
@@ -121,30 +127,38 @@ class TextTokenizer:
                 ids = np.delete(ids, marks)
             self.words.add(joined, ids, lengths)
         if alone:
-            texts = alone if self.kind == "no space" else [w[1:] if w[0] == " " else " " + w for w in alone]
+            texts = alone if self.kind == "no space" else [(" " + w).replace(" " + OPENS, "").replace(HELD, " ") for w in alone]
             each = self._encode(texts)
             self.words.add(alone, np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64))
 
-    def _cut(self, text: str) -> list[str]:
-        if self.kind == "no space":
-            return text.split(" ")
-        # a run of white space leaves only its last space to the next word
-        words = re.split(r" (?=\S)", text) if re.search(r" \s| $", text) else text.split(" ")
-        words[0] = " " + words[0]
-        return words
+    def _marked(self, text: str) -> str:
+        """The text with only those spaces left that open a word."""
+        return text if self.kind == "no space" else OPENS + re.sub(r" (?!\S)", HELD, text)   # a run of white space leaves its last space to the next word
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and how many each text has."""
-        if self.kind == "whole":
-            each = self._encode(texts)
-            return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64)
+        found = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for whole, run in groupby(texts, self._needs_whole):
+            found.append(self._by_text(list(run)) if whole else self._by_word(list(run)))
+        ids, lengths = zip(*found)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _needs_whole(self, text: str) -> bool:
+        return self.kind == "whole" or any(t in text for t in self.special)
+
+    def _by_text(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = self._encode(texts)
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64)
+
+    def _by_word(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.words.known) > WORDS_KEPT:
             self.words = self.words.trimmed()
-        cut = list(map(self._cut, texts))
-        words = list(chain.from_iterable(cut))
-        if new := set(words).difference(self.words.known):
-            self._learn(list(new))
-        return self.words.of_texts(words, np.fromiter(map(len, cut), np.int64, len(cut)))
+        cut = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self.words.known]:
+            self._learn(new)
+        return self.words.of_texts(words, coded.indices.to_numpy(), cut.value_lengths().to_numpy())
 
 
 def slices(texts: list[str], chars: int = CHARS_AT_ONCE):

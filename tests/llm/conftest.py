@@ -8,7 +8,8 @@ def odd_texts():
     """Texts made up for the tests: null, empty, long, repeated, and random mixes of spaces, marks and scripts."""
     r = random.Random(3)
     parts = [" ", " ", " ", "\n", "\t", "  ", "a", "the", "ing", "B", "é", "'s", "1", "!", "§", "×", "▁", "\u0301", "字", "\U0001F600"]
-    return [None, "", " ", "\n \n", "one", "one two", "one two", "x\n y", "end\n \nnext  ", " lead", "<|endoftext|> <s>", "ﬁ １",
+    return [None, "", " ", "\n \n", "one", "one two", "one two", "x\n y", "end\n \nnext  ", " lead", "<|endoftext|> <s>", "see <|endoftext|> here", "x<|startoftext|>", "<|ENDOFTEXT|>",
+            "end.' 's it's, (so) 'tis. ΑΣ. naïve?! a_b, x² ½, Ж.", "ﬁ １",
             "w" * 30000, "word " * 20000, *["".join(r.choices(parts, k=r.randint(1, 40))) for _ in range(300)]]
 
 

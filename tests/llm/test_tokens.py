@@ -12,7 +12,6 @@ BYTES, WORDS = tokens.tokenizer_file("byte_bpe_50k.json"), tokens.tokenizer_file
 
 def plain_ids(path, texts):
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return [e.ids for e in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
