@@ -152,7 +152,7 @@ class PieceEncoder:
         words = list(chain.from_iterable(cut))
         if new := list(set(words).difference(self.words.known)):
             self.words.add(new, *self.encode_words([SPACE + w for w in new]))
-        return self.words.of_texts(words, np.fromiter(map(len, cut), np.int64, len(cut)))
+        return self.words.of_texts(words, np.arange(len(words)), np.fromiter(map(len, cut), np.int64, len(cut)))
 
 
 _loaded: dict[str, PieceEncoder] = {}
