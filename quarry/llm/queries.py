@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (html_text, license_scan, packing, pieces, quality, simhash, token_store, tokens, toxicity, url_filter,
-                        weighted_sampling)
+from quarry.llm import (collocations, html_text, license_scan, packing, pieces, quality, repetition, simhash, token_store, tokens, toxicity,
+                        url_filter, weighted_sampling)
 from quarry.session import scratch_path
 from quarry.tables import read
 
@@ -102,3 +102,20 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, with the sentences that cause it."""
     docs = read(spark, root, "documents")
     return scored_toxicity(docs, docs, read(spark, root, "labels"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the one with the most periods, and checksums of all runs and of the text without them."""
+    found = repetition.collapse_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read(spark, root, "documents"))
