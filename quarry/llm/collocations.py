@@ -99,7 +99,7 @@ def _summed(docs: DataFrame, schema: str, count: Callable[[Words, str], pa.Table
 
 
 def _table(lang: str, key: str, values: pa.Array, n: np.ndarray) -> pa.Table:
-    columns = {"lang": pa.array([lang] * len(values))} if lang is not None else {}
+    columns = {"lang": pa.array([lang] * len(values), pa.string())} if lang is not None else {}
     return pa.table(columns | {key: values, "n": pa.array(n, pa.int64())})
 
 

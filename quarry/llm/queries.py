@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (collocations, html_text, license_scan, packing, pieces, quality, repetition, simhash, token_store, tokens, toxicity,
-                        url_filter, weighted_sampling)
+from quarry.llm import (collocations, html_text, license_scan, line_quality, packing, pieces, quality, repetition, simhash,
+                        token_store, tokens, toxicity, url_filter, weighted_sampling)
 from quarry.session import scratch_path
 from quarry.tables import read
 
@@ -22,6 +22,7 @@ URL_RULES = [
     url_filter.Rule("block", "net", "/fr/"),
 ]
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def _n_ids(ids: str) -> Column:
@@ -119,3 +120,11 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of every language whose words belong together most."""
     return collocations.collocations(read(spark, root, "documents"))
+
+
+def scored_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality by its lines; a fifth of all ids is never learned from."""
+    docs, held_out = read(spark, root, "documents"), F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    weights = line_quality.fit(line_quality.sample_of(docs, read(spark, root, "labels").filter(~held_out)))
+    return line_quality.score(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"), "n_lines", "bad_lines")
