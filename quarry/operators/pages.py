@@ -19,21 +19,18 @@ from quarry.functions.licence import is_open_license
 from quarry.functions.text import py_strip
 from quarry.operators.requests import request_outcome
 from quarry.session import scratch_path
-from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts,
-                                      oai_parsed, parse_oai)
+from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts, json_documents,
+                                      oai_parsed, one_object, parse_oai)
 
 FLAG_NAMES = ["usable", "is_last", "token", "studies"]
 
 
-# Search page with each dataset item kept as VARIANT: the page is parsed once,
-# and items that are not objects simply have no licence.
-SEARCH_PAGE_VARIANT_SCHEMA = "struct<_embedded: struct<`stash:datasets`: array<variant>>>"
-
-
 def page_has_open_item(markers: list[str] | None = None) -> Column:
-    items = F.from_json(F.col("body"), SEARCH_PAGE_VARIANT_SCHEMA)["_embedded"]["stash:datasets"]
+    """True when the body is one JSON object, with nothing behind it, that lists a dataset under an open licence."""
+    documents = json_documents(F.col("body"))
+    items = F.try_variant_get(F.get(documents, 0), '$._embedded["stash:datasets"]', "array<variant>")
     licences = F.transform(items, lambda x: license_text(F.try_variant_get(x, "$.license", "variant")))
-    return F.coalesce(F.exists(licences, lambda lic: is_open_license(lic, markers)), F.lit(False))
+    return one_object(documents) & F.coalesce(F.exists(licences, lambda lic: is_open_license(lic, markers)), F.lit(False))
 
 
 def oai_token() -> Column:
