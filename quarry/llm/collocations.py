@@ -30,6 +30,7 @@ LEAST = 100           # occurrences of a phrase
 LONGEST = 5           # words of a phrase
 BEST = 2000           # phrases of a language
 MAP_BITS = 26         # a bit map has 2**MAP_BITS bits (8 MB)
+SENT_ROWS = 500_000   # words or phrases that are sent to every executor, about 30 MB; more are joined by a shuffle
 ROWS_HELD = 2_000_000 # counts that a task holds before it hands them on
 
 
@@ -169,6 +170,11 @@ def start_levels(runs: DataFrame, words: DataFrame, best: int, least: int) -> Da
     return _best(scored, best).filter(F.col("rank") == best).select("lang", F.col("score").alias("level"))
 
 
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose values in the columns of ``keys`` (a stored table) occur there."""
+    return rows.join(F.broadcast(keys) if keys.count() <= SENT_ROWS else keys, keys.columns, "left_semi")
+
+
 def grow(runs: DataFrame, words: DataFrame, firsts: DataFrame, least: int = LEAST) -> DataFrame:
     """Scores of all surviving phrases that begin with one of the words ``firsts`` (``lang``, ``first``).
 
@@ -176,7 +182,7 @@ def grow(runs: DataFrame, words: DataFrame, firsts: DataFrame, least: int = LEAS
     behind it, as every phrase in between occurs as often too.
     """
     places = _places(runs)
-    begun = places.withColumn("first", F.col("w")[0]).join(firsts, ["lang", "first"], "left_semi").drop("first")
+    begun = _among(places.withColumn("first", F.col("w")[0]), firsts).drop("first")
     counted = (_beginnings(begun, 2, LONGEST).groupBy("lang", "phrase", "size", "before").agg(F.sum("n").alias("n"))
                .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"), F.max(F.when(F.col("before").isNotNull(), F.col("n"))).alias("longer"))
                .filter(F.col("a") >= least).checkpoint())
@@ -186,7 +192,7 @@ def grow(runs: DataFrame, words: DataFrame, firsts: DataFrame, least: int = LEAS
     cuts = alive.select("lang", "phrase", "size", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k")).withColumns({
         "left": F.expr("substring_index(phrase, ' ', k)"), "right": F.expr("substring_index(phrase, ' ', k - size)")}).checkpoint()
     rests = cuts.filter("size - k > 1").select("lang", F.col("right").alias("phrase")).distinct().checkpoint()
-    of_rests = _beginnings(places, 2, LONGEST - 1).join(rests, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    of_rests = _among(_beginnings(places, 2, LONGEST - 1), rests).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     single = words.filter("word <> ''").select("lang", F.col("word").alias("part"), F.col("n"))
     lefts = single.unionByName(counted.select("lang", F.col("phrase").alias("part"), F.col("a").alias("n")))
     rights = single.unionByName(of_rests.withColumnRenamed("phrase", "part"))
