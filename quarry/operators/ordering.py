@@ -8,7 +8,7 @@ that finds the first missing page of each group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
@@ -79,3 +79,20 @@ def bounded_page_runs(pages: DataFrame, group_cols: list[str], start: int, max_p
     g = g.withColumn("_len", run_len).filter(F.col("_len") > 0)
     return g.select(*group_cols, *carry.keys(),
                     F.explode(F.sequence(F.lit(start), F.lit(start) + F.col("_len") - 1)).alias(page_col))
+
+
+def running_max(rows: DataFrame, group: list[str], time: str, order: list[str], values: dict[str, Column], inclusive: bool = True,
+                part: str = "DAY") -> DataFrame:
+    """Add, for each name in ``values``, the greatest value so far in the row's group, in the order of ``time`` and ``order``.
+
+    Without ``inclusive`` the row itself isn't counted. A group is worked on in parts of one ``part`` of time each, so that a
+    group with most of all rows is spread over many tasks; between parts only one row each is passed on.
+    """
+    rows = rows.withColumn("_part", F.date_trunc(part, time)).withColumns({f"_{n}": v for n, v in values.items()})
+    here = Window.partitionBy(*group, "_part").orderBy(time, *order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*group, "_part").agg(*[F.max(f"_{n}").alias(f"_{n}") for n in values])
+    parts = parts.select(*group, "_part", *[F.max(f"_{n}").over(before).alias(f"_{n}_before") for n in values])
+    so_far = rows.withColumns({n: F.max(f"_{n}").over(here) for n in values}).drop(*[f"_{n}" for n in values])
+    return so_far.join(parts, [*group, "_part"]).withColumns({n: F.greatest(n, f"_{n}_before") for n in values}).drop(
+        "_part", *[f"_{n}_before" for n in values])

@@ -21,6 +21,8 @@ from quarry.operators import oai as O
 from quarry.operators import reports as RP
 from quarry.operators import requests as RQ
 from quarry.operators import fetches as FE
+from quarry.operators import studies as ST
+from quarry.operators import timeline as TL
 from quarry.operators import upkeep as U
 from quarry.operators.pages import settle_pages
 from quarry.plans import harvest as H
@@ -704,3 +706,33 @@ def harvested_projects_by_repository(spark, root):
     t = _t(spark, root)
     tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t))
     return _cast(RP.projects_by_repository(tabs["projects"]), "repository_url string, projects bigint")
+
+
+# ---------------------------------------------------------------- studies and times
+
+def cross_source_match(spark, root):
+    """Studies that two repositories hold, found by their titles."""
+    t = _t(spark, root)
+    return _cast(ST.cross_source_match(t.projects, t.person_role, t.repositories),
+                 "id_a bigint, id_b bigint, similarity double, shared_authors bigint")
+
+
+def project_search(spark, root):
+    """The ten best studies of the catalog for every search term of the harvest."""
+    t = _t(spark, root)
+    return _cast(ST.project_search(t.projects, t.keywords, t.responses.select(F.col("keyword").alias("query"))),
+                 "query string, rank int, project_id bigint, score double")
+
+
+def status_as_of(spark, root):
+    """Each file's status at the moment of every download attempt."""
+    t = _t(spark, root)
+    return _cast(TL.status_as_of(t.download_attempts, t.status_updates, t.files),
+                 "file_id bigint, run_id bigint, attempt int, seq bigint, status string, needed boolean")
+
+
+def host_outages(spark, root):
+    """Periods in which a host kept failing, over metadata requests and downloads."""
+    t = _t(spark, root)
+    requests = TL.requests_of_hosts(t.responses, t.download_attempts, t.file_responses)
+    return _cast(TL.host_outages(requests), "host string, started_at timestamp, ended_at timestamp, failures bigint")

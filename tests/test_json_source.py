@@ -96,6 +96,13 @@ def test_cutoff_stops_at_closed_page_not_at_duplicates(spark):
     assert sorted((x.keyword, x.page) for x in capped.collect()) == [("t", 1), ("u", 1)]
 
 
+def test_text_behind_a_page_ends_its_term(spark):
+    body = page([item("d1")])
+    rows = [search("t", 0, 1, [], body=body + "\n "), search("t", 0, 2, [], body=body + " junk"), search("t", 0, 3, [], body=body),
+            search("u", 1, 1, [], body=body + body), search("v", 2, 1, [], body="[" + body + "]")]
+    assert [(x.keyword, x.page) for x in D.search_page_cutoff(responses_df(spark, rows), max_pages=50).collect()] == [("t", 1)]
+
+
 def test_first_seen_dedup_keeps_earliest_term_and_empty_keys(spark):
     rows = [search("t0", 0, 1, [item("x0"), item("x1"), item("x2")]),
             search("t0", 0, 2, [item("x3"), item("dup")]),
