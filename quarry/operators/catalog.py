@@ -161,7 +161,8 @@ def integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan child rows, duplicate ids and NULLs in required columns, one row per violation."""
     projects = tables["projects"]
     parts = []
-    ids = projects.select(F.col("id").alias("project_id")).filter(F.col("project_id").isNotNull()).distinct()
+    # not made distinct: two plain sides let Spark split a project that has most of the rows
+    ids = projects.select(F.col("id").alias("project_id")).filter(F.col("project_id").isNotNull())
     for name in ["files", "keywords", "person_role", "licenses"]:
         orphans = tables[name].join(ids, "project_id", "left_anti")
         parts.append(orphans.select(F.lit(name).alias("table_name"), F.lit("orphan").alias("check"),

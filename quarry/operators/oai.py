@@ -133,8 +133,8 @@ def access_class_enrich(records: DataFrame, open_studies: DataFrame) -> DataFram
 
 
 def study_file_rows(records: DataFrame, open_studies: DataFrame | None,
-                    services_base: str = vocab.OAI_SERVICES_BASE) -> DataFrame:
-    """One ZIP file record per study; open studies get the download and referrer URLs.
+                    services_base: str = vocab.OAI_SERVICES_BASE, carry: list[str] | None = None) -> DataFrame:
+    """One ZIP file record per study; open studies get the download and referrer URLs. Columns named in ``carry`` are kept.
 
     With ``open_studies`` the study is looked up in the run's open set; without
     it the records must already carry their ``access_class`` (class A is open).
@@ -151,7 +151,7 @@ def study_file_rows(records: DataFrame, open_studies: DataFrame | None,
     ref = F.concat(F.lit(f"{services_base}/catalogue/"), F.col("study"),
                    F.lit("?tab=download&lang=en&study_language=en"))
     return j.select(
-        *RECORD_KEY, F.col("study").alias("study_number"),
+        *RECORD_KEY, *(carry or []), F.col("study").alias("study_number"),
         F.concat(F.col("study"), F.lit(".zip")).alias("file_name"), F.lit("zip").alias("file_type"),
         F.lit(vocab.FAILED_LOGIN).alias("status"),
         F.when(is_open, url).otherwise(F.lit("")).alias("file_url"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from quarry.operators import dryad as D
 from quarry.operators import oai as O
 from quarry.operators.pages import settled_table
 from quarry.sources import sinks as SK
-from quarry.sources.responses import oai_records_of
+from quarry.sources.responses import ITEM_KEY, file_listing_scan, oai_records_of
+from quarry.tables import COLUMNS
 
 PROJECT_ORDER = ["run_id", "source_rank", "keyword_rank", "page", "pos"]
 
@@ -44,8 +46,13 @@ def settle(responses: DataFrame) -> DataFrame:
 def json_harvest_records(settled: DataFrame, repositories: DataFrame,
                          max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Deduplicated JSON-source project records of every run, in arrival order."""
-    recs = D.harvested_records(settled, repositories, max_pages)
-    return D.first_seen_dedup(recs).withColumn("source_rank", F.lit(0))
+    return D.first_seen_dedup(D.harvested_records(settled, repositories, max_pages)).withColumn("source_rank", F.lit(0))
+
+
+def with_listings(records: DataFrame, settled: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Add the URL of each record's file listing. Every route reads the records, so they should come from a stored table."""
+    listings = D.file_listing_resolve(records, settled, D.dryad_base_url(repositories)).select(*ITEM_KEY, "listing_url").checkpoint()
+    return records.join(listings, ITEM_KEY, "left")
 
 
 def oai_harvest_records(settled: DataFrame) -> DataFrame:
@@ -59,38 +66,72 @@ def oai_harvest_records(settled: DataFrame) -> DataFrame:
         .withColumn("keyword", F.lit(None).cast("string"))
 
 
-def catalog_tables(records: DataFrame, file_records: DataFrame, repositories: DataFrame,
-                   existing: dict[str, DataFrame] | None, responses: DataFrame) -> dict[str, DataFrame]:
-    """Records (any sources) and their file records to the five catalog tables with dense ids.
+def json_files(records: DataFrame, settled: DataFrame, repositories: DataFrame) -> DataFrame:
+    """The files on each record's listing; their folder is the DOI after its last ``/``."""
+    pages = settled.filter((F.col("kind") == "files") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
+    listed = file_listing_scan(None, D.dryad_base_url(repositories), pages).select(
+        "run_id", F.col("url").alias("listing_url"), "file_pos", "file_name", "file_url", "file_type", "status")
+    owners = records.filter("listing_url IS NOT NULL").select(
+        "project_id", "run_id", "source", "listing_url", F.when(F.col("doi") != "", F.substring_index("doi", "/", -1)).alias("folder"))
+    return owners.join(listed, ["run_id", "listing_url"]).drop("listing_url").withColumn("referrer", F.lit(""))
+
 
-    ``file_records`` carries the record key (run_id, url, attempt, pos, source_rank)
-    and a file position. Each table's ids continue after the largest id of the
-    same table in ``existing`` (the stored catalog), numbered in the order of
-    parent and position.
+def oai_files(records: DataFrame, settled: DataFrame, repositories: DataFrame) -> DataFrame:
+    """One archive for each study, with a URL and the page to visit first where the study is open."""
+    return O.study_file_rows(records, None, carry=["project_id", "source"]).select(
+        "project_id", "run_id", "source", F.lit(0).alias("file_pos"), "file_name", "file_url", "file_type", "status",
+        F.col("study_number").alias("folder"), F.col("file_url_referrer").alias("referrer"))
+
+
+@dataclass(frozen=True)
+class SourceAdapter:
+    """One repository's part of a harvest: which response kinds it reads and its transforms.
+
+    ``records(settled, repositories)`` turns settled requests into project
+    records carrying ``source, run_id, source_rank, keyword_rank, page, pos``
+    and the record fields. When they have their ``project_id``, ``locate`` may add to them where their files
+    are listed, and ``files`` (both with the same three arguments) lists the files as ``project_id, run_id, source,
+    file_pos, file_name, file_url, file_type, status, folder, referrer``. Any repository can be
+    added to a harvest by writing these DataFrame transforms.
     """
-    existing = existing or {}
-    key = ["run_id", "url", "attempt", "pos", "source_rank"]
-    with_ids = C.surrogate_ids(records, PROJECT_ORDER, existing.get("projects"))
-    ts = run_times(responses)
-    proj = C.project_rows(with_ids.join(ts, "run_id", "left"), repositories, F.col("run_ts"))
-    parent = with_ids.select(*key, F.col("id").alias("project_id"))
-
-    def children(rows: DataFrame, pos_col: str, table: str) -> DataFrame:
-        c = rows.join(parent, key)
-        return C.surrogate_ids(c, ["project_id", pos_col], existing.get(table), "id")
-
-    builders = {
-        "projects": lambda: proj,
-        "files": lambda: children(C.file_rows(file_records, key + ["file_pos"]), "file_pos", "files")
-        .select("id", "project_id", "file_name", "file_type", "status", "run_id"),
-        "keywords": lambda: children(C.keyword_rows(with_ids, key), "kw_pos", "keywords")
-        .select("id", "project_id", "keyword", "run_id"),
-        "person_role": lambda: children(C.person_rows(with_ids, key), "person_pos", "person_role")
-        .select("id", "project_id", "name", "role", "run_id"),
-        "licenses": lambda: children(C.license_rows(with_ids, key).withColumn("_p", F.lit(0)), "_p", "licenses")
-        .select("id", "project_id", "license", "run_id"),
-    }
-    return CatalogTables(builders)
+    name: str
+    kinds: tuple[str, ...]
+    records: Callable[[DataFrame, DataFrame], DataFrame]
+    files: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    locate: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] = lambda records, settled, repositories: records
+
+
+def json_adapter(max_pages: int = vocab.MAX_SEARCH_PAGES) -> SourceAdapter:
+    return SourceAdapter(vocab.JSON_SOURCE, tuple(vocab.JSON_KINDS),
+                         lambda settled, repos: json_harvest_records(settled, repos, max_pages), json_files, with_listings)
+
+
+def oai_adapter() -> SourceAdapter:
+    return SourceAdapter(vocab.OAI_SOURCE, ("oai", "catalogue"), lambda settled, repos: oai_harvest_records(settled), oai_files)
+
+
+@dataclass(frozen=True)
+class NumberedHarvest:
+    """``projects``: records of all sources with their ``project_id``; ``located``: the same with where their files are listed; ``files``."""
+    projects: DataFrame
+    located: DataFrame
+    files: DataFrame
+
+
+def numbered_harvest(responses: DataFrame, repositories: DataFrame, stored_projects: DataFrame | None = None,
+                     adapters: list[SourceAdapter] | None = None) -> NumberedHarvest:
+    """Records of every landed run, numbered after the stored projects, with the files that each of them lists.
+
+    Numbering stores the records, so child rows and file records are made from there, not from the responses again.
+    """
+    adapters = adapters or [json_adapter(), oai_adapter()]
+    settled = settle(responses.filter(F.col("kind").isin(sorted({k for a in adapters for k in a.kinds}))))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    records = reduce(union, [a.records(settled, repositories) for a in adapters])
+    numbered = C.surrogate_ids(records, PROJECT_ORDER, stored_projects, "project_id")
+    located = [a.locate(numbered.filter(F.col("source") == a.name), settled, repositories) for a in adapters]
+    files = reduce(union, [a.files(r, settled, repositories) for a, r in zip(adapters, located)])
+    return NumberedHarvest(numbered, reduce(union, located), files.withColumn("file_url", F.coalesce("file_url", F.lit(""))))
 
 
 class CatalogTables(dict):
@@ -118,48 +159,28 @@ class CatalogTables(dict):
         return [(n, self[n]) for n in self._builders]
 
 
-def json_file_records(records: DataFrame, settled: DataFrame, repositories: DataFrame,
-                      download: bool = True) -> DataFrame:
-    files = D.listed_files(records, settled, D.dryad_base_url(repositories)).withColumn("source_rank", F.lit(0))
-    files = files.withColumn("source", F.lit(vocab.JSON_SOURCE))
-    return DL.download_queue(files) if download else files
+def child_ids(rows: DataFrame, position: str, stored: dict[str, DataFrame], table: str) -> DataFrame:
+    """Number the child rows of projects in the order of their parent and position, after the stored rows."""
+    return C.surrogate_ids(rows, ["project_id", position], stored.get(table))
 
 
-def oai_file_records(records: DataFrame, settled: DataFrame, download: bool = True) -> DataFrame:
-    """Study files of OAI records that already carry their access class (see :func:`oai_harvest_records`)."""
-    files = O.study_file_rows(records, None).withColumn("source_rank", F.lit(1)) \
-        .withColumn("file_pos", F.lit(0)).withColumn("source", F.lit(vocab.OAI_SOURCE))
-    return DL.download_queue(files) if download else files
+def numbered_files(harvest: NumberedHarvest, stored: dict[str, DataFrame], download: bool = True) -> DataFrame:
+    """Catalog rows of the files, with URL and referrer. With ``download``, a file without a URL needs a login."""
+    files = DL.download_queue(harvest.files) if download else harvest.files
+    return child_ids(C.file_rows(files, ["project_id", "run_id", "file_pos", "file_url", "referrer"]), "file_pos", stored, "files")
 
 
-@dataclass(frozen=True)
-class SourceAdapter:
-    """One repository's part of a harvest: which response kinds it reads and two transforms.
-
-    ``records(settled, repositories)`` turns settled requests into project
-    records carrying ``run_id, url, attempt, pos, source_rank, keyword_rank, page``
-    and the record fields; ``files(records, settled, repositories)`` lists the
-    file records of those projects with a ``file_pos``. Any repository can be
-    added to a harvest by writing these two DataFrame transforms.
-    """
-    name: str
-    kinds: tuple[str, ...]
-    records: Callable[[DataFrame, DataFrame], DataFrame]
-    files: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-
-
-def json_adapter(max_pages: int = vocab.MAX_SEARCH_PAGES) -> SourceAdapter:
-    return SourceAdapter(
-        vocab.JSON_SOURCE, tuple(vocab.JSON_KINDS),
-        lambda settled, repos: json_harvest_records(settled, repos, max_pages),
-        lambda recs, settled, repos: json_file_records(recs, settled, repos, download=False))
-
-
-def oai_adapter() -> SourceAdapter:
-    return SourceAdapter(
-        vocab.OAI_SOURCE, ("oai", "catalogue"),
-        lambda settled, repos: oai_harvest_records(settled),
-        lambda recs, settled, repos: oai_file_records(recs, settled, download=False))
+def catalog_tables(harvest: NumberedHarvest, repositories: DataFrame, stored: dict[str, DataFrame], times: DataFrame,
+                   download: bool = True) -> CatalogTables:
+    """The five catalog tables of a harvest; ids continue after those of ``stored``."""
+    records, key = harvest.projects, ["project_id", "run_id"]
+    return CatalogTables({
+        "projects": lambda: C.project_rows(records.withColumnRenamed("project_id", "id").join(times, "run_id", "left"), repositories, F.col("run_ts")),
+        "files": lambda: numbered_files(harvest, stored, download).select("id", *COLUMNS["files"][1:]),
+        "keywords": lambda: child_ids(C.keyword_rows(records, key), "kw_pos", stored, "keywords").select(*COLUMNS["keywords"]),
+        "person_role": lambda: child_ids(C.person_rows(records, key), "person_pos", stored, "person_role").select(*COLUMNS["person_role"]),
+        "licenses": lambda: child_ids(C.license_rows(records, key), "license", stored, "licenses").select(*COLUMNS["licenses"]),
+    })
 
 
 def harvest_catalog(responses: DataFrame, repositories: DataFrame, catalog: DataFrame | dict | None = None,
@@ -175,27 +196,11 @@ def harvest_catalog(responses: DataFrame, repositories: DataFrame, catalog: Data
     the outcome of its attempts; without it the harvest is metadata-only. A
     project whose listing failed is kept with no files.
     """
-    if adapters is None:
-        adapters = [a for a in (json_adapter(max_pages), oai_adapter()) if a.name in sources]
-    kinds = sorted({k for a in adapters for k in a.kinds})
-    settled = settle(responses.filter(F.col("kind").isin(kinds)))
-    recs, files = [], []
-    for a in adapters:
-        r = a.records(settled, repositories)
-        recs.append(r)
-        f = a.files(r, settled, repositories)
-        files.append(DL.download_queue(f) if download else f)
-    records = recs[0]
-    for r in recs[1:]:
-        records = records.unionByName(r, allowMissingColumns=True)
-    file_records = files[0]
-    for f in files[1:]:
-        file_records = file_records.unionByName(f, allowMissingColumns=True)
-    existing = catalog if isinstance(catalog, dict) or catalog is None else {"projects": catalog}
-    tables = catalog_tables(records, file_records, repositories, existing, responses)
-    if attempts is not None:
-        tables = with_download_outcomes(tables, attempts)
-    return tables
+    adapters = adapters or [a for a in (json_adapter(max_pages), oai_adapter()) if a.name in sources]
+    stored = catalog if isinstance(catalog, dict) else {"projects": catalog} if catalog is not None else {}
+    harvest = numbered_harvest(responses, repositories, stored.get("projects"), adapters)
+    tables = catalog_tables(harvest, repositories, stored, run_times(responses), download)
+    return tables if attempts is None else with_download_outcomes(tables, attempts)
 
 
 def with_download_outcomes(tables, attempts: DataFrame):

@@ -6,8 +6,6 @@ and file records carry the project's id from there on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,83 +13,38 @@ from quarry import vocab
 from quarry.functions.files import storage_path
 from quarry.functions.licence import normalize_license
 from quarry.functions.text import split_strip
-from quarry.operators import catalog as C
-from quarry.operators import dryad as D
-from quarry.operators import oai as O
 from quarry.operators.downloads import valid_held_paths
 from quarry.operators.fetches import FILE, settled_fetches
 from quarry.plans import harvest as H
 from quarry.sources import sinks as SK
-from quarry.sources.responses import file_listing_scan
 from quarry.tables import SCHEMAS
 
 FILE_SOURCES_SCHEMA = "id bigint, project_id bigint, file_url string, referrer string, run_id bigint"
 
 
-@dataclass(frozen=True)
-class NumberedHarvest:
-    """``projects``: records of both sources with their ``project_id`` and ``listing_url``; ``files``: their file records."""
-    projects: DataFrame
-    files: DataFrame
-
-
-def numbered_harvest(responses: DataFrame, repositories: DataFrame, stored_projects: DataFrame) -> NumberedHarvest:
-    """Records of every landed run, numbered after the stored projects, with the files that each of them lists."""
-    settled, base = H.settle(responses), D.dryad_base_url(repositories)
-    records = H.json_harvest_records(settled, repositories).unionByName(H.oai_harvest_records(settled), allowMissingColumns=True)
-    numbered = C.surrogate_ids(records, H.PROJECT_ORDER, stored_projects, "project_id")
-    of_json = numbered.filter(F.col("source") == vocab.JSON_SOURCE)
-    key = ["run_id", "url", "attempt", "pos"]
-    listings = (D.file_listing_resolve(of_json, settled, base).join(of_json.select(*key, "project_id"), key)
-                .select("project_id", "run_id", "listing_url").checkpoint())
-
-    pages = settled.filter((F.col("kind") == "files") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
-    listed = file_listing_scan(None, base, pages).select(
-        "run_id", F.col("url").alias("listing_url"), "file_pos", "file_name", "file_url", "file_type", "status")
-    json_files = listings.join(listed, ["run_id", "listing_url"]).drop("listing_url").join(
-        of_json.select("project_id", F.when(F.col("doi") != "", F.substring_index("doi", "/", -1)).alias("folder")), "project_id")
-    of_oai = numbered.filter(F.col("source") == vocab.OAI_SOURCE)
-    oai_files = O.study_file_rows(of_oai, None).join(of_oai.select(*key, "project_id"), key).select(
-        "project_id", "run_id", F.lit(0).alias("file_pos"), "file_name", "file_url", "file_type", "status",
-        F.col("study_number").alias("folder"), F.col("file_url_referrer").alias("referrer"))
-    files = json_files.withColumn("source", F.lit(vocab.JSON_SOURCE)).withColumn("referrer", F.lit("")).unionByName(
-        oai_files.withColumn("source", F.lit(vocab.OAI_SOURCE)))
-    projects = numbered.join(listings.select("project_id", "listing_url"), "project_id", "left")
-    return NumberedHarvest(projects, files.withColumn("file_url", F.coalesce("file_url", F.lit(""))))
-
-
-def load_harvest(responses: DataFrame, repositories: DataFrame, stored: dict[str, DataFrame], target: str) -> DataFrame:
+def load_harvest(responses: DataFrame, repositories: DataFrame, stored: dict[str, DataFrame], target: str,
+                 adapters: list[H.SourceAdapter] | None = None) -> DataFrame:
     """Append every landed run to the catalog under ``target`` and report what each new project brought.
 
     Ids of all five tables continue after those of ``stored``, whose rows stay as they are. Each file's URL and
     referrer are kept in ``file_sources`` beside the catalog, under the id of its files row. Projects are written last.
     """
-    harvest, spark = numbered_harvest(responses, repositories, stored["projects"]), responses.sparkSession
-    records, key = harvest.projects, ["project_id", "run_id"]
-
-    def numbered(rows: DataFrame, position: str, table: str) -> DataFrame:
-        return C.surrogate_ids(rows, ["project_id", position], stored[table])
-
-    queued = harvest.files.withColumn("status", F.when(F.col("file_url") == "", vocab.FAILED_LOGIN).otherwise(F.col("status")))
-    files = numbered(C.file_rows(queued, [*key, "file_pos", "file_url", "referrer"]), "file_pos", "files")
-    times = H.run_times(responses)
+    harvest, spark = H.numbered_harvest(responses, repositories, stored["projects"], adapters), responses.sparkSession
+    records, tables = harvest.located, H.catalog_tables(harvest, repositories, stored, H.run_times(responses))
+    files = H.numbered_files(harvest, stored)
     files.select("id", "project_id", "file_url", "referrer", "run_id").write.mode("append").parquet(f"{target}/file_sources")
-    SK.catalog_append({
-        "files": files,
-        "keywords": numbered(C.keyword_rows(records, key), "kw_pos", "keywords"),
-        "person_role": numbered(C.person_rows(records, key), "person_pos", "person_role"),
-        "licenses": numbered(C.license_rows(records, key), "license", "licenses"),
-        "projects": C.project_rows(records.withColumnRenamed("project_id", "id").join(times, "run_id"), repositories, F.col("run_ts")),
-    }, target)
-    counts = spark.read.schema(SCHEMAS["files"]).parquet(f"{target}/files").join(records.select("project_id"), "project_id", "left_semi")
+    tables["files"] = files
+    SK.catalog_append(tables, target)
+    counts = spark.read.schema(SCHEMAS["files"]).parquet(f"{target}/files").join(harvest.projects.select("project_id"), "project_id", "left_semi")
     counts = counts.groupBy("project_id").agg(F.count(F.lit(1)).alias("files"))
     licence = normalize_license(F.col("license"))
+    listing = F.col("listing_url") if "listing_url" in records.columns else F.lit(None).cast("string")
     return records.join(counts, "project_id", "left").select(
         F.col("project_id").alias("id"), "run_id", "source", F.when(F.col("doi") != "", F.col("doi")).alias("doi"),
         F.col("source_url").alias("project_url"), F.when(licence != "", licence).alias("license"),
         F.size(split_strip(F.col("keywords"))).cast("bigint").alias("keywords"),
         F.size(split_strip(F.col("authors"))).cast("bigint").alias("persons"),
-        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), "listing_url")
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), listing.alias("listing_url"))
 
 
 def harvest_downloads(responses: DataFrame, repositories: DataFrame, stored_projects: DataFrame, held: DataFrame,
@@ -102,7 +55,7 @@ def harvest_downloads(responses: DataFrame, repositories: DataFrame, stored_proj
     files that a resumed run has still to fetch, with URL and referrer.
     """
     spark = responses.sparkSession
-    files = numbered_harvest(responses, repositories, stored_projects).files
+    files = H.numbered_harvest(responses, repositories, stored_projects).files
     folder = F.coalesce("folder", F.col("project_id").cast("string"))
     files = files.withColumn("path", storage_path(F.col("source"), folder, F.col("file_name")))
     on_disk = valid_held_paths(held).withColumn("_held", F.lit(True))

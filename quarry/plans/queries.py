@@ -217,23 +217,25 @@ def file_listing_resolve(spark, root):
 
 
 def download_queue(spark, root):
-    """Listed files of the harvested JSON projects: queued with their storage path, or login-required."""
+    """Listed files of every harvested project of both sources: queued with their storage path, or login-required."""
     t = _t(spark, root)
-    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
-    recs = H.json_harvest_records(settled, t.repositories)
-    q = H.json_file_records(recs, settled, t.repositories, download=True)
-    folder = F.when(F.col("doi") != "", F.substring_index(F.col("doi"), "/", -1))
-    q = q.join(recs.select(*ITEM_KEY, "doi"), ITEM_KEY, "left")
-    path = F.when(F.col("queued"), path_of(F.col("source"), folder, F.col("file_name")))
-    return q.select(*ITEM_KEY, "file_pos", "file_name", "file_url", "file_type", "status", "queued",
+    q = DL.download_queue(H.numbered_harvest(t.responses, t.repositories).files)
+    path = F.when(F.col("queued"), path_of(F.col("source"), F.coalesce("folder", F.col("project_id").cast("string")), F.col("file_name")))
+    return q.select("source", "run_id", "project_id", "file_pos", "file_name", "file_url", "referrer", "file_type", "status", "queued",
                     path.alias("path"))
 
 
-def dryad_keyword_harvest(spark, root):
-    """JSON-source harvest of every run: catalog project rows, ids continuing after the stored catalog."""
+def _loaded(spark, root, name, adapters=None):
+    """Load landed runs into a catalog of five tables; one row per new project with what it brought."""
     t = _t(spark, root)
-    tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t), sources=(vocab.JSON_SOURCE,))
-    return tabs["projects"]
+    out = LD.load_harvest(t.responses, t.repositories, _stored_catalog(t), scratch_path(spark, name), adapters)
+    return _cast(out, "id bigint, run_id bigint, source string, doi string, project_url string, license string, "
+                      "keywords bigint, persons bigint, files bigint, listing_url string")
+
+
+def dryad_keyword_harvest(spark, root):
+    """JSON-source harvest of every run into a catalog of five tables, and what each new project brought."""
+    return _loaded(spark, root, "dryad_keyword_harvest", [H.json_adapter()])
 
 
 # ---------------------------------------------------------------- OAI source
@@ -287,10 +289,8 @@ def oai_token_chain(spark, root):
 
 
 def fsd_oai_harvest(spark, root):
-    """OAI-source harvest of every run: catalog project rows of the records the harvest reads."""
-    t = _t(spark, root)
-    tabs = H.harvest_catalog(t.responses, t.repositories, _stored_catalog(t), sources=(vocab.OAI_SOURCE,))
-    return tabs["projects"]
+    """OAI-source harvest of every run into a catalog of five tables, licences and study files included, and what each new project brought."""
+    return _loaded(spark, root, "fsd_oai_harvest", [H.oai_adapter()]).drop("listing_url")
 
 
 def source_union(spark, root):
@@ -322,10 +322,7 @@ def harvest_catalog(spark, root):
 
 def harvest_load(spark, root):
     """Load every landed run into a catalog of five tables; one row per new project with what it brought."""
-    t = _t(spark, root)
-    out = LD.load_harvest(t.responses, t.repositories, _stored_catalog(t), scratch_path(spark, "harvest_load"))
-    return _cast(out, "id bigint, run_id bigint, source string, doi string, project_url string, license string, "
-                      "keywords bigint, persons bigint, files bigint, listing_url string")
+    return _loaded(spark, root, "harvest_load")
 
 
 def harvest_downloads(spark, root):
@@ -359,12 +356,9 @@ def listing_route_summary(spark, root):
 
 def harvest_summary(spark, root):
     t = _t(spark, root)
-    settled = H.settle(t.responses)
-    j = H.json_harvest_records(settled, t.repositories)
-    jf = H.json_file_records(j, settled, t.repositories)
-    o = H.oai_harvest_records(settled)
-    of = H.oai_file_records(o, settled)
-    return RP.harvest_summary(j, jf, o, of)
+    harvest = H.numbered_harvest(t.responses, t.repositories)
+    of = [F.col("source") == s for s in (vocab.JSON_SOURCE, vocab.OAI_SOURCE)]
+    return RP.harvest_summary(*[rows.filter(source) for source in of for rows in (harvest.projects, harvest.files)])
 
 
 def project_rows(spark, root):
