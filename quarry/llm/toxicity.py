@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_DOCS = 20_000      # labelled documents that a model is fitted on at most
-TRAINING_TERMS = 20_000     # terms that get a weight at most, by how much they tell toxic documents
+PENALTY = 0.01              # on the squares of weights; labels are scarce in small languages, so weights have to be able to grow
 LEAST_DOCS = 4              # toxic documents that a term has to occur in
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -65,7 +65,7 @@ def fit(sample: DataFrame) -> dict[str, float]:
         return {"": -20.0}
     more = F.log((F.col("bad") + 0.5) / (total.bad + 1)) - F.log((F.col("good") + 0.5) / (total.good + 1))
     told = counts.filter("term <> ''").withColumn("more", more).filter("more > 1")
-    terms = [r.term for r in told.orderBy(F.desc(F.col("more") * F.sqrt("bad")), "term").limit(TRAINING_TERMS).collect()]
+    terms = [r.term for r in told.orderBy("term").collect()]       # of a bounded sample
     number = {t: i for i, t in enumerate(terms)}
 
     def bag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +98,7 @@ def _descend(bags: pd.DataFrame, n_terms: int, steps: int = 400) -> np.ndarray:
         pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
         up = pull[doc] * p
         slope = np.concatenate([[up.sum()], np.bincount(terms, up[sentence], n_terms)])
-        slope[1:] -= 0.1 * weights[1:]
+        slope[1:] -= PENALTY * weights[1:]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
@@ -107,7 +107,7 @@ def _descend(bags: pd.DataFrame, n_terms: int, steps: int = 400) -> np.ndarray:
 def score(docs: DataFrame, weights: dict[str, float], offending_from: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``offending``: sentences with that probability or more, in order.
 
-    A text without learned terms, null included, scores 0. ``position`` counts the sentences that have words, from 0.
+    A text without learned terms, null included, scores 0; repeated rows each give their row. ``position`` counts the sentences that have words, from 0.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, known = weights[""], {}
