@@ -11,19 +11,21 @@ from quarry.operators.downloads import ATTEMPT_VERDICTS_SQL, verdict_expr
 FILE = ["run_id", "file_url", "file_name"]
 
 
+def with_digest(fetches: DataFrame) -> DataFrame:
+    """Adds ``head``, ``received_bytes``, ``method`` and the body's ``sha256``: what judging a download needs, without moving the body."""
+    body = F.coalesce("body", F.expr("X''"))
+    return (fetches.withColumn("head", F.substring(body, 1, vocab.SNIFF_BYTES)).withColumn("received_bytes", F.length(body).cast("bigint"))
+            .withColumn("method", F.lit("GET")).withColumn("sha256", F.sha2(body, 256)))
+
+
 def settled_fetches(fetches: DataFrame) -> DataFrame:
     """Per run and file: its ``status``, and of a success the deciding ``attempt``, ``sha256`` and ``bytes`` of the body.
 
     The first attempt that isn't to be retried decides. Bodies are digested before the shuffle and never move;
     landed copies of an attempt can't change the result.
     """
-    body = F.coalesce("body", F.expr("X''"))
-    judged = (fetches.filter(F.col("attempt").between(1, vocab.MAX_ATTEMPTS))
-              .withColumn("head", F.substring(body, 1, vocab.SNIFF_BYTES))
-              .withColumn("received_bytes", F.length(body).cast("bigint"))
-              .withColumn("method", F.lit("GET"))
-              .select(*FILE, "attempt", verdict_expr().alias("verdict"), F.sha2(body, 256).alias("sha256"),
-                      F.col("received_bytes").alias("bytes")))
+    judged = with_digest(fetches.filter(F.col("attempt").between(1, vocab.MAX_ATTEMPTS))).select(
+        *FILE, "attempt", verdict_expr().alias("verdict"), "sha256", F.col("received_bytes").alias("bytes"))
     decided = F.when(F.col("verdict") != vocab.RETRY, F.struct("attempt", "verdict", "sha256", "bytes"))
     first = judged.groupBy(*FILE).agg(F.min(decided).alias("d"))
     won = (F.col("d.verdict") == vocab.SUCCEEDED) & (F.col("file_url") != "")
@@ -32,14 +34,19 @@ def settled_fetches(fetches: DataFrame) -> DataFrame:
                         *[F.when(won, F.col(f"d.{c}")).alias(c) for c in ("attempt", "sha256", "bytes")])
 
 
-def duplicate_content_report(fetches: DataFrame) -> DataFrame:
-    """Contents that at least two downloaded files share, with the bytes that the extra ones waste.
+def latest_contents(fetches: DataFrame) -> DataFrame:
+    """``sha256`` and ``bytes`` of every downloaded file, from the latest run that got it.
 
-    A file is a URL with a name; of several runs that got it, the latest counts. Empty contents are left out.
+    A file is a URL (``file_url``) with a name (``file_name``). Empty contents are left out.
     """
     got = settled_fetches(fetches).filter(F.col("status") == vocab.SUCCEEDED)
     latest = got.groupBy("file_url", "file_name").agg(F.max_by(F.struct("sha256", "bytes"), "run_id").alias("c"))
-    same = latest.filter("c.bytes > 0").groupBy("c.sha256", "c.bytes").agg(
+    return latest.select("file_url", "file_name", "c.*").filter("bytes > 0")
+
+
+def duplicate_content_report(fetches: DataFrame) -> DataFrame:
+    """Contents that at least two downloaded files share, with the bytes that the extra ones waste."""
+    same = latest_contents(fetches).groupBy("sha256", "bytes").agg(
         F.count(F.lit(1)).alias("files"), F.sort_array(F.collect_set("file_name")).alias("names"))
     return same.filter("files > 1").withColumn("wasted_bytes", F.col("bytes") * (F.col("files") - 1))
 

@@ -21,7 +21,10 @@ from quarry.operators import oai as O
 from quarry.operators import reports as RP
 from quarry.operators import requests as RQ
 from quarry.operators import fetches as FE
+from quarry.operators import networks as N
+from quarry.operators import parts as PA
 from quarry.operators import studies as ST
+from quarry.operators import summaries as SU
 from quarry.operators import timeline as TL
 from quarry.operators import upkeep as U
 from quarry.operators.pages import settle_pages
@@ -695,6 +698,15 @@ def response_stream_validation(spark, root):
                  "attempt int, copies bigint, verdict string, late boolean")
 
 
+def live_download_state(spark, root):
+    """Every download attempt with the status updates that follow it, from both logs read as streams."""
+    from quarry.streaming.jobs import live_download_state as run
+    from quarry.tables import table_path
+    out, ck = _stream_paths(spark, "live_download_state")
+    return _cast(run(spark, table_path(root, "download_attempts"), table_path(root, "status_updates"), out, ck),
+                 "file_id bigint, run_id bigint, attempt int, verdict string, seq bigint, status string")
+
+
 def harvested_projects_by_repository(spark, root):
     """Projects per repository of a fresh harvest of both sources: landed pages to catalog to report."""
     t = _t(spark, root)
@@ -730,3 +742,31 @@ def host_outages(spark, root):
     t = _t(spark, root)
     requests = TL.requests_of_hosts(t.responses, t.download_attempts, t.file_responses)
     return _cast(TL.host_outages(requests), "host string, started_at timestamp, ended_at timestamp, failures bigint")
+
+
+# ---------------------------------------------------------------- networks, summaries and payload parts
+
+def keyword_sets(spark, root):
+    """Themes that are studied together: sets of keywords that many current studies share."""
+    t = _t(spark, root)
+    return _cast(N.keyword_sets(t.keywords, t.projects), "keywords array<string>, studies bigint, lift double")
+
+
+def author_rank(spark, root):
+    """Authors by how central they are among the studies they wrote together."""
+    t = _t(spark, root)
+    return _cast(N.author_rank(t.person_role, t.projects), "name string, rank double")
+
+
+def catalog_sketches(spark, root):
+    """Distinct authors and keywords per run and up to it, from stored summaries of single runs."""
+    t, path = _t(spark, root), scratch_path(spark, "catalog_sketches")
+    SU.add_runs(t.person_role, t.keywords, path)
+    return _cast(SU.distinct_so_far(SU.stored_summaries(spark, path)),
+                 "run_id bigint, authors bigint, keywords bigint, authors_so_far bigint, keywords_so_far bigint")
+
+
+def shared_payload_parts(spark, root):
+    """The parts of all downloaded contents, each stored once, and how many contents have them."""
+    return _cast(PA.store_parts(_t(spark, root).file_responses, scratch_path(spark, "shared_payload_parts")),
+                 "sha256 string, part_no int, start bigint, bytes bigint, part_sha256 string, contents bigint")

@@ -14,7 +14,7 @@ SKIP = {"catalog_append", "csv_export", "status_update_stream", "download_outcom
         "file_status_merge", "catalog_current_view", "oai_token_chain", "harvest_catalog", "project_rows",
         "dryad_keyword_harvest", "fsd_oai_harvest", "harvest_summary", "download_queue", "file_listing_resolve",
         "harvest_files", "listing_route_summary", "harvested_projects_by_repository", "first_seen_dedup",
-        "surrogate_ids", "term_yield", "source_union"}
+        "surrogate_ids", "term_yield", "source_union", "live_download_state"}
 NAMES = sorted(n for n, f in vars(q).items() if callable(f) and not n.startswith("_")
                and getattr(f, "__module__", "") == q.__name__ and n not in SKIP)
 
