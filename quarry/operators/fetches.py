@@ -34,6 +34,11 @@ def settled_fetches(fetches: DataFrame) -> DataFrame:
                         *[F.when(won, F.col(f"d.{c}")).alias(c) for c in ("attempt", "sha256", "bytes")])
 
 
+def succeeded_bodies(fetches: DataFrame) -> DataFrame:
+    """``sha256`` and ``body`` of every attempt that got a content, copies included."""
+    return with_digest(fetches).filter((verdict_expr() == vocab.SUCCEEDED) & (F.col("received_bytes") > 0)).select("sha256", "body")
+
+
 def latest_contents(fetches: DataFrame) -> DataFrame:
     """``sha256`` and ``bytes`` of every downloaded file, from the latest run that got it.
 

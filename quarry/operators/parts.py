@@ -9,9 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry import vocab
-from quarry.operators.downloads import verdict_expr
-from quarry.operators.fetches import with_digest, latest_contents
+from quarry.operators.fetches import latest_contents, succeeded_bodies
 
 SHORTEST, LONGEST = 256, 4096
 SEEN = 64                   # bytes before a place that decide about a cut there
@@ -91,8 +89,7 @@ def store_parts(fetches: DataFrame, out: str) -> DataFrame:
     Bodies are cut where they are read, once for each table, and only single parts move. Empty contents are left out.
     """
     spark = fetches.sparkSession
-    succeeded = with_digest(fetches).filter((verdict_expr() == vocab.SUCCEEDED) & (F.col("received_bytes") > 0))
-    cut = cut_contents(succeeded.select("sha256", "body")).withColumn("part_sha256", F.sha2("part", 256))
+    cut = cut_contents(succeeded_bodies(fetches)).withColumn("part_sha256", F.sha2("part", 256))
     wanted = latest_contents(fetches).select("sha256").distinct()
     places = cut.select("sha256", "part_no", "start", F.length("part").cast("bigint").alias("bytes"), "part_sha256")
     places.dropDuplicates(["sha256", "part_no"]).join(wanted, "sha256", "left_semi").write.parquet(f"{out}/contents")

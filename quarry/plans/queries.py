@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import vocab
+from quarry.operators import archives as AR
 from quarry.operators import catalog as C
 from quarry.operators import downloads as DL
 from quarry.operators import dryad as D
@@ -27,6 +28,7 @@ from quarry.operators import studies as ST
 from quarry.operators import summaries as SU
 from quarry.operators import timeline as TL
 from quarry.operators import upkeep as U
+from quarry.operators import withdrawals as W
 from quarry.operators.pages import settle_pages
 from quarry.plans import harvest as H
 from quarry.plans import load as LD
@@ -770,3 +772,16 @@ def shared_payload_parts(spark, root):
     """The parts of all downloaded contents, each stored once, and how many contents have them."""
     return _cast(PA.store_parts(_t(spark, root).file_responses, scratch_path(spark, "shared_payload_parts")),
                  "sha256 string, part_no int, start bigint, bytes bigint, part_sha256 string, contents bigint")
+
+
+def archive_unpack(spark, root):
+    """The members of all downloaded archives, unpacked."""
+    return _cast(AR.archive_unpack(_t(spark, root).file_responses, scratch_path(spark, "archive_unpack")),
+                 "file_url string, file_name string, member_pos int, member_name string, bytes bigint, sha256 string, file_type string, file_class string")
+
+
+def withdraw_studies(spark, root):
+    """Studies that the OAI repository has deleted, taken out of the catalog."""
+    t = _t(spark, root)
+    return _cast(W.withdraw_studies(t.responses, _stored_catalog(t), t.repositories, t.stored_payloads, scratch_path(spark, "withdraw_studies")),
+                 "project_id bigint, study_number string, run_id bigint, files bigint, payloads bigint")

@@ -9,12 +9,10 @@ import random
 import numpy as np
 import pytest
 
-from landed_rows import T0
+from landed_rows import FETCH_SCHEMA, T0
 from quarry.operators import networks, parts, summaries
 
 PROJECT = "id bigint, repository_id int, title string, doi string, project_url string, run_id bigint"
-FETCH = ("run_id bigint, source string, file_url string, file_name string, referrer string, attempt int, http_status int, final_url string, "
-         "content_type string, content_length bigint, body binary, fetched_at timestamp")
 
 
 def projects_df(spark, n, replaced=()):
@@ -142,7 +140,7 @@ def test_stored_parts_rebuild_every_content(spark, tmp_path):
     rows = [(1, "Dryad", f"https://files.example/{i}", f"{i}.zip", "", 1, 200, f"https://files.example/{i}", "application/zip", None, bytearray(b), T0)
             for i, b in enumerate([*bodies, bodies[3], bodies[3] + b"end"])]
     rows += rows[:4] + [(1, "Dryad", "https://files.example/no", "no.zip", "", 1, 404, "", "", None, bytearray(b"PK gone"), T0)]
-    got = parts.store_parts(spark.createDataFrame(rows, FETCH), str(tmp_path)).collect()
+    got = parts.store_parts(spark.createDataFrame(rows, FETCH_SCHEMA), str(tmp_path)).collect()
     stored = {p.part_sha256: bytes(p.part) for p in spark.read.parquet(f"{tmp_path}/parts").collect()}
     assert len(stored) == spark.read.parquet(f"{tmp_path}/parts").count()
     rebuilt, holders = {}, {}
