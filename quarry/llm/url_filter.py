@@ -8,6 +8,7 @@ corpus the cascade answers exactly, at about ten bits for each listed key, and n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,13 +39,13 @@ def parsed(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def keys_of(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every rule text that could fit, longest first: the host and its parents, each with beginnings of the path.
+def keys_of(host: Column, path: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
+    """Every rule text that could fit, longest first: the host's last labels, with beginnings of the path.
 
-    ``path_lengths`` are those that occur among the rules.
+    ``label_counts`` and ``path_lengths`` are those that occur among the rules, so very long hosts and paths give no more keys than others.
     """
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels = F.length(host) - F.length(F.translate(host, ".", "")) + 1
+    hosts = F.array_compact(F.array(*[F.when(labels >= n, F.substring_index(host, ".", -n)) for n in label_counts]))
     starts = F.array_compact(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]))
     both = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
     ordered = F.sort_array(F.transform(both, lambda k: F.struct(F.length(k).alias("n"), k.alias("key"))), asc=False)
@@ -83,8 +84,11 @@ class Cascade:
 
     @classmethod
     def build(cls, universe: DataFrame) -> "Cascade":
-        """``universe`` has each key the corpus can ask for once: hashes ``a`` and ``b``, and whether it is ``listed``."""
-        cascade = cls()
+        """``universe`` has each key the corpus can ask for once: hashes ``a`` and ``b``, and whether it is ``listed``.
+
+        The first filter gets enough bits to let through no more other keys than are listed, so all sizes follow the list, not the corpus.
+        """
+        cascade, asked = cls(), universe.count()
         while True:
             level = len(cascade.levels)
             wrong = universe.filter(F.col("listed") == F.lit(level % 2 == 0))
@@ -93,7 +97,8 @@ class Cascade:
             n = wrong.count()
             if not n:
                 return cascade
-            words = max(1, -(-n * BITS_PER_KEY // 64))
+            bits = n * BITS_PER_KEY if level else max(n * BITS_PER_KEY, math.ceil(-HASHES * n / math.log1p(-min(0.5, n / asked) ** (1 / HASHES))))
+            words = max(1, -(-bits // 64))
             if 64 * words > MOST_BITS:
                 raise ValueError(f"{n} keys need a filter of over {MOST_BITS} bits; split the list and look each part up")
 
@@ -123,14 +128,14 @@ class Cascade:
 def judge(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, the longest ``rule`` that fits (else null) and the ``verdict``.
 
-    A URL on neither list gets the verdict ``otherwise``. If both lists hold a rule, the block list counts.
+    A URL on neither list gets the verdict ``otherwise``, a null one too. If both lists hold a rule, the block list counts. Repeated rows each give one.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
     host, path = parsed(F.col("url").cast("string"))
-    lengths = sorted({len(r.path) for r in rules})
+    labels, lengths = sorted({r.host.count(".") + 1 for r in rules}), sorted({len(r.path) for r in rules})
     asked = pages.select(F.col("page_id").cast("bigint").alias("page_id"), host.alias("host"), path.alias("path"))
-    asked = asked.withColumn("keys", keys_of(F.col("host"), F.col("path"), lengths))
+    asked = asked.withColumn("keys", keys_of(F.col("host"), F.col("path"), labels, lengths))
     keys = asked.select(F.explode("keys").alias("key")).distinct().select("key", *[h.alias(n) for h, n in zip(hashes(F.col("key")), "ab")]).checkpoint()
     lists = {}
     for verdict in ("block", "allow"):

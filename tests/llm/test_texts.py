@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -49,6 +50,29 @@ def test_wrappers_and_open_elements_dont_swallow_the_article(page):
     assert html_text.main_text(page % article) == "Title\nFirst paragraph of the article with enough words.\nSecond one."
 
 
+def test_names_that_only_hint_at_menus_keep_prose():
+    prose = "Some patients reported headaches and tiredness during the first two weeks of the treatment."
+    page = f"""<body><article><h1>Title</h1><p>A word in <span class='nav'>the middle</span> of its sentence stays there.</p>
+    <section id='side-effects'><p>{prose}</p></section><div class='social-science'><p>{prose}</p></div>
+    <div class='nav-top'><a href=a>Home</a> <a href=b>News</a></div><div class='site-nav'><a href=a>Home</a></div></article></body>"""
+    assert html_text.main_text(page) == f"Title\nA word in the middle of its sentence stays there.\n{prose}\n{prose}"
+
+
+@pytest.mark.parametrize("page", ["<div><p>a" * 10_000, "<span></b>" * 10_000, "<a " * 10_000, "<div><span>" * 9000 + "</p></b></main>" * 9000])
+def test_odd_markup_takes_no_longer(page):
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 3
+
+
+def test_no_pages_and_very_long_hosts(spark):
+    rules = [url_filter.Rule("block", "b.com"), url_filter.Rule("allow", "com")]
+    none = spark.createDataFrame([], PAGE_SCHEMA)
+    assert html_text.extract_text(none).count() == 0 and url_filter.judge(none, rules).count() == 0
+    long = spark.createDataFrame([(i, f"http://{'a.' * 50_000}{host}/x", "", "", "") for i, host in enumerate(["b.com", "c.com", "net"])], PAGE_SCHEMA)
+    assert [(g["rule"], g.verdict) for g in sorted(url_filter.judge(long, rules).collect())] == [("b.com/", "block"), ("com/", "allow"), (None, "allow")]
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "a.com", "/en/"), url_filter.Rule("allow", "www.a.com", "/en/"),
              url_filter.Rule("block", "net", "/es/")]
