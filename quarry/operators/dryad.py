@@ -17,7 +17,7 @@ from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import bounded_page_runs
 from quarry.operators.pages import settle_pages, settled_table
-from quarry.sources.responses import file_listing_scan, search_items_of
+from quarry.sources.responses import computed_once, file_listing_scan, search_items_of
 
 ITEM_SCHEMA = (
     "struct<identifier: variant, title: variant, abstract: variant, description: variant, "
@@ -33,8 +33,9 @@ def dryad_base_url(repositories: DataFrame, name: str = vocab.JSON_SOURCE) -> Co
 
 
 def parse_items(items: DataFrame) -> DataFrame:
-    """Parse each item's JSON once into a struct of variant fields (column ``j``)."""
-    return items.withColumn("j", F.from_json("item", ITEM_SCHEMA))
+    """Read each item's fields once into a struct of variants (column ``j``)."""
+    item = F.parse_json("item") if items.schema["item"].dataType.typeName() == "string" else F.col("item")
+    return computed_once(items, j=F.try_variant_get(item, "$", ITEM_SCHEMA)).drop("item")
 
 
 def item_license() -> Column:
@@ -43,7 +44,7 @@ def item_license() -> Column:
 
 def open_license_filter(items: DataFrame, markers: list[str] | None = None) -> DataFrame:
     """Items whose licence contains an open marker, with the derived licence text."""
-    p = parse_items(items).withColumn("license", item_license())
+    p = computed_once(parse_items(items), license=item_license())
     return p.filter(is_open_license(F.col("license"), markers))
 
 
@@ -151,7 +152,7 @@ def harvested_records(settled: DataFrame, repositories: DataFrame,
 def first_seen_dedup(records: DataFrame) -> DataFrame:
     """Keep the first record per run and key (DOI, else source URL) in (term, page, position) order.
 
-    Records with an empty key are all kept and skip the shuffle. The winner is
+    Records with an empty key are all kept: they are grouped with their equals only, as often as these occur. The winner is
     picked by ``min_by`` over a partial (map-side) aggregate, so a key found on
     very many pages never gathers its rows in one task.
     """
@@ -159,13 +160,11 @@ def first_seen_dedup(records: DataFrame) -> DataFrame:
                      F.when(F.col("source_url") != "", F.col("source_url")), F.lit(""))
     r = records.withColumn("dedup_key", key)
     order = F.struct("keyword_rank", "page", "pos", "url", "attempt")
-    keyed = r.filter(F.col("dedup_key") != "")
+    no_key = F.col("dedup_key") == ""
     cols = [c for c in r.columns if c not in ("run_id", "dedup_key")]
-    firsts = (keyed.groupBy("run_id", "dedup_key")
-              .agg(F.min_by(F.struct(*cols), order).alias("w"))
-              .select("run_id", "dedup_key", "w.*"))
-    unkeyed = r.filter(F.col("dedup_key") == "")
-    out = firsts.unionByName(unkeyed)
+    firsts = (r.groupBy("run_id", "dedup_key", F.when(no_key, F.struct(*cols)).alias("itself"))
+              .agg(F.min_by(F.struct(*cols), order).alias("w"), F.count(F.lit(1)).cast("int").alias("n")))
+    out = firsts.select("run_id", "dedup_key", F.inline(F.array_repeat("w", F.when(no_key, F.col("n")).otherwise(1))))
     return out.withColumn("query_string", F.col("keyword"))
 
 
@@ -199,43 +198,26 @@ def file_listing_resolve(records: DataFrame, settled: DataFrame, dryad_url: Colu
     Routes: 1 the dataset's ``stash:files`` link; 2 its ``stash:version`` link,
     then that document's ``stash:files`` link; 3 the DOI's version list, then
     the ``stash:files`` link of its first version; 4 the DOI's files endpoint.
-    Every lookup is an equi-join of URLs against settled requests of the run.
+    Every lookup is an equi-join of URLs against settled requests of the run; the records are read once for all routes.
     Records without a DOI have no listing. ``settled`` holds settled requests with bodies.
     """
-    api = F.concat(dryad_url, F.lit("/api/v2"))
     ok = settled.filter(F.col("ok") & F.col("kind").isin("version", "versions", "files"))
     files_ok = ok.filter(F.col("kind") == "files").select("run_id", F.col("url").alias("listing_url"))
-    version_docs = ok.filter(F.col("kind") == "version").select(
-        "run_id", F.col("url").alias("version_url"),
-        absolute_url(F.get_json_object("body", "$._links['stash:files'].href"), dryad_url).alias("next_url"))
-    versions_docs = ok.filter(F.col("kind") == "versions").select(
-        "run_id", F.col("url").alias("versions_url"),
-        absolute_url(F.get_json_object("body", "$._embedded['stash:versions'][0]._links['stash:files'].href"),
-                     dryad_url).alias("next_url"))
-
-    r = records.filter(F.col("doi") != "").select(
-        "run_id", "url", "attempt", "pos", "doi", "files_href", "version_href")
-    enc = percent_encode(F.col("doi"))
-    r1 = r.select("run_id", "url", "attempt", "pos", F.lit(1).alias("route"),
-                  absolute_url(F.col("files_href"), dryad_url).alias("listing_url"))
-    r2 = (r.select("run_id", "url", "attempt", "pos",
-                   absolute_url(F.col("version_href"), dryad_url).alias("version_url"))
-          .join(version_docs, ["run_id", "version_url"])
-          .select("run_id", "url", "attempt", "pos", F.lit(2).alias("route"),
-                  F.col("next_url").alias("listing_url")))
-    r3 = (r.select("run_id", "url", "attempt", "pos",
-                   F.concat(api, F.lit("/datasets/"), enc, F.lit("/versions")).alias("versions_url"))
-          .join(versions_docs, ["run_id", "versions_url"])
-          .select("run_id", "url", "attempt", "pos", F.lit(3).alias("route"),
-                  F.col("next_url").alias("listing_url")))
-    r4 = r.select("run_id", "url", "attempt", "pos", F.lit(4).alias("route"),
-                  F.concat(api, F.lit("/datasets/"), enc, F.lit("/files")).alias("listing_url"))
-    routes = r1.unionByName(r2).unionByName(r3).unionByName(r4).filter(F.col("listing_url") != "")
-    found = routes.join(files_ok, ["run_id", "listing_url"], "left_semi")
-    return (found.groupBy("run_id", "url", "attempt", "pos")
-            .agg(F.min_by(F.struct("route", "listing_url"), F.col("route")).alias("b"))
-            .select("run_id", "url", "attempt", "pos", F.col("b.route").alias("route"),
-                    F.col("b.listing_url").alias("listing_url")))
+    href = F.when(F.col("kind") == "version", F.get_json_object("body", "$._links['stash:files'].href")).otherwise(
+        F.get_json_object("body", "$._embedded['stash:versions'][0]._links['stash:files'].href"))
+    documents = computed_once(ok.filter(F.col("kind") != "files").select("run_id", "kind", F.col("url").alias("first_url"), "body"), href=href)
+    documents = documents.select("run_id", "kind", "first_url", absolute_url(F.col("href"), dryad_url).alias("next_url"))
+
+    dataset = F.concat(dryad_url, F.lit("/api/v2/datasets/"), percent_encode(F.col("doi")))
+    routes = [("files", absolute_url(F.col("files_href"), dryad_url)), ("version", absolute_url(F.col("version_href"), dryad_url)),
+              ("versions", F.concat(dataset, F.lit("/versions"))), ("files", F.concat(dataset, F.lit("/files")))]
+    tried = records.filter(F.col("doi") != "").select(*ITEM_KEY, F.inline(F.array(*[
+        F.struct(F.lit(n).alias("route"), F.lit(kind).alias("kind"), url.alias("first_url")) for n, (kind, url) in enumerate(routes, 1)])))
+    listed = tried.join(documents, ["run_id", "kind", "first_url"], "left").select(
+        *ITEM_KEY, "route", F.when(F.col("kind") == "files", F.col("first_url")).otherwise(F.col("next_url")).alias("listing_url"))
+    found = listed.filter(F.col("listing_url") != "").join(files_ok, ["run_id", "listing_url"], "left_semi")
+    return (found.groupBy(*ITEM_KEY).agg(F.min_by(F.struct("route", "listing_url"), F.col("route")).alias("b"))
+            .select(*ITEM_KEY, F.col("b.route").alias("route"), F.col("b.listing_url").alias("listing_url")))
 
 
 def listed_files(records: DataFrame, settled: DataFrame, dryad_url: Column) -> DataFrame:

@@ -25,12 +25,12 @@ from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts,
 FLAG_NAMES = ["usable", "is_last", "token", "studies"]
 
 
-def page_has_open_item(markers: list[str] | None = None) -> Column:
-    """True when the body is one JSON object, with nothing behind it, that lists a dataset under an open licence."""
-    documents = json_documents(F.col("body"))
+def page_has_open_item(documents: Column, markers: list[str] | None = None) -> Column:
+    """True when the body, with its parsed ``documents``, is one JSON object, with nothing behind it, that lists a dataset under an open licence."""
     items = F.try_variant_get(F.get(documents, 0), '$._embedded["stash:datasets"]', "array<variant>")
-    licences = F.transform(items, lambda x: license_text(F.try_variant_get(x, "$.license", "variant")))
-    return one_object(documents) & F.coalesce(F.exists(licences, lambda lic: is_open_license(lic, markers)), F.lit(False))
+    licence = lambda x: F.array(F.try_variant_get(x, "$.license", "variant"))       # in an array, so that it is looked up once
+    is_open = F.exists(items, lambda x: F.exists(licence(x), lambda v: is_open_license(license_text(v), markers)))
+    return one_object(documents, F.col("body")) & F.coalesce(is_open, F.lit(False))
 
 
 def oai_token() -> Column:
@@ -55,8 +55,8 @@ def with_page_flags(df: DataFrame, markers: list[str] | None = None) -> DataFram
     The OAI token is parsed once; whether an OAI page is the last one reads it.
     """
     kind = F.col("kind")
-    df = df.withColumn("token", F.when(kind == "oai", oai_token()))
-    return (df.withColumn("usable", F.when(kind == "search", page_has_open_item(markers)))
+    df = df.withColumn("token", F.when(kind == "oai", oai_token())).withColumn("_documents", F.when(kind == "search", json_documents(F.col("body"))))
+    return (df.withColumn("usable", F.when(kind == "search", page_has_open_item(F.col("_documents"), markers))).drop("_documents")
             .withColumn("is_last", F.when(kind == "catalogue", catalogue_is_last())
                         .when(kind == "oai", F.col("token").isNull()))
             .withColumn("studies", F.when(kind == "catalogue", catalogue_studies())))

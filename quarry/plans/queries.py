@@ -350,7 +350,7 @@ def listing_route_summary(spark, root):
     """Per run, how many deduplicated JSON datasets found their file listing by each route, or none."""
     t = _t(spark, root)
     settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
-    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories))
+    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories)).select(*ITEM_KEY, "doi", "files_href", "version_href").checkpoint()
     routes = D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
     key = ["run_id", "url", "attempt", "pos"]
     j = recs.select(*key).join(routes.select(*key, "route"), key, "left")

@@ -147,3 +147,12 @@ def test_number_and_boolean_keywords_keep_their_text(spark):
     rows = responses_df(spark, [response("search", "u", page, keyword="k", page=1)])
     out = D.dataset_normalize(D.open_license_filter(landed_items(rows)), F.lit("https://repo.example"))
     assert [r.keywords for r in out.orderBy("pos").collect()] == ["12", "true", "a; 3", ""]
+
+
+def test_filters_do_not_parse_documents_again(spark):
+    settled = settle_pages(responses_df(spark, [search("t", 0, 1, [OPEN_ITEM, CLOSED_ITEM])]), with_body=True).checkpoint()
+    records = D.first_seen_dedup(D.harvested_records(settled, repos(spark)))
+    listed = file_listing_scan(None, F.lit(DRYAD), settled.withColumn("attempt", F.col("decided_attempt")))
+    for df in (records, listed):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and ("from_json" in line or "variant_get" in line)]
