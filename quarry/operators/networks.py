@@ -64,6 +64,16 @@ def keyword_sets(keywords: DataFrame, projects: DataFrame, least: int = LEAST_ST
     return rarity.select(F.col("found").alias("keywords"), F.col("n").alias("studies"), F.exp(F.log(F.col("n") / F.lit(float(total))) + F.col("rarity")).alias("lift"))
 
 
+def one_step(linked: DataFrame, sizes: DataFrame, shares: DataFrame) -> DataFrame:
+    """What has ``reached`` each author (``name``) when the ``share`` of every author went to each of their projects and on to its authors.
+
+    The joins are merge joins: a broadcast one would send the authors or projects through the driver again in every round.
+    """
+    passed = linked.join(shares.hint("merge"), "name").groupBy("project_id").agg(F.sum("share").alias("share"))
+    passed = passed.join(sizes.hint("merge"), "project_id").select("project_id", (F.col("share") / F.col("size")).alias("share"))
+    return linked.join(passed.hint("merge"), "project_id").groupBy("name").agg(F.sum("share").alias("reached"))
+
+
 def author_rank(person_role: DataFrame, projects: DataFrame, follow: float = FOLLOW, accuracy: float = 1e-5) -> DataFrame:
     """Share of steps (``rank``) that end at each author (``name``) of current projects on an endless walk over common projects.
 
@@ -75,7 +85,7 @@ def author_rank(person_role: DataFrame, projects: DataFrame, follow: float = FOL
     checkpoint_root(person_role.sparkSession)
     current = catalog_current_view(projects).select(F.col("id").alias("project_id")).distinct()
     linked = (person_role.filter(F.col("role") == vocab.AUTHOR_ROLE).select("project_id", author_name(F.col("name")).alias("name"))
-              .filter("name <> ''").distinct().join(current, "project_id", "left_semi").checkpoint())
+              .filter("name <> ''").distinct().join(current.hint("merge"), "project_id", "left_semi").checkpoint())
     sizes = linked.groupBy("project_id").agg(F.count("*").alias("size"))
     middle, reach = 1 - follow / 2, follow / 2
     # x: rank so far, with a mean of 1; rest: what is missing on the right-hand side; step: next change of x
@@ -83,12 +93,10 @@ def author_rank(person_role: DataFrame, projects: DataFrame, follow: float = FOL
                                                                             F.lit((1 - follow) / middle).alias("step")).checkpoint()
     ratio = reach / middle
     while True:
-        passed = linked.join(state.select("name", (F.col("step") / F.col("degree")).alias("share")), "name").groupBy("project_id").agg(F.sum("share").alias("share"))
-        passed = passed.join(sizes, "project_id").select("project_id", (F.col("share") / F.col("size")).alias("share"))
-        reached = linked.join(passed, "project_id").groupBy("name").agg(F.sum("share").alias("reached"))
+        reached = one_step(linked, sizes, state.select("name", (F.col("step") / F.col("degree")).alias("share")))
         following = 1 / (2 * middle / reach - ratio)
         rest = F.col("rest") - F.col("step") + follow * F.col("reached")
-        state = state.join(reached, "name").select("name", "degree", (F.col("x") + F.col("step")).alias("x"), rest.alias("rest"),
+        state = state.join(reached.hint("merge"), "name").select("name", "degree", (F.col("x") + F.col("step")).alias("x"), rest.alias("rest"),
                                                    (following * ratio * F.col("step") + 2 * following / reach * rest).alias("step")).checkpoint()
         ratio = following
         # walking keeps the degrees in proportion, so no error exceeds its author's degree times the greatest rest per degree / (1 - follow)

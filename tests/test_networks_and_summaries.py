@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from landed_rows import FETCH_SCHEMA, T0
 from quarry.operators import networks, parts, summaries
@@ -150,3 +151,11 @@ def test_stored_parts_rebuild_every_content(spark, tmp_path):
         holders.setdefault(g.part_sha256, set()).add(g.sha256)
     assert rebuilt == {hashlib.sha256(b).hexdigest(): b for b in [*bodies, bodies[3] + b"end"]}
     assert all(g.contents == len(holders[g.part_sha256]) for g in got) and max(g.contents for g in got) > 1
+
+
+def test_steps_between_authors_send_no_table_to_the_driver(spark):
+    linked = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "project_id long, name string")
+    sizes, shares = linked.groupBy("project_id").agg(F.count("*").alias("size")), spark.createDataFrame([("a", 1.0), ("b", 0.5)], "name string, share double")
+    reached = networks.one_step(linked, sizes, shares)
+    assert {r.name: r.reached for r in reached.collect()} == {"a": 0.75, "b": 1.25}
+    assert "Broadcast" not in reached._jdf.queryExecution().executedPlan().toString()
