@@ -31,19 +31,20 @@ def vfield(v: Column, path: str) -> Column:
 
 def license_text(v: Column) -> Column:
     """A string licence as is; an object's ``uri``, else its ``name``; otherwise ``''``."""
-    k = vkind(v)
+    schema = F.schema_of_variant(v)
     uri, name = vfield(v, "$.uri"), vfield(v, "$.name")
     from_obj = F.coalesce(F.when(uri != "", uri), F.when(name != "", name), F.lit(""))
-    return (F.when(k == "string", vtext(v)).when(k == "object", from_obj).otherwise(F.lit("")))
+    return F.when(schema == "STRING", vtext(v)).when(schema.startswith("OBJECT"), from_obj).otherwise(F.lit(""))
 
 
 def list_or_scalar_text(v: Column, sep: str = "; ") -> Column:
-    """A list's non-null elements as text joined by ``sep``; a string as is; a number or boolean as JSON text."""
-    k = vkind(v)
+    """A list's non-null elements as text joined by ``sep``; a string as is; a number or boolean as JSON text.
+
+    Whether a value is a list shows when it is read as one; working out the schema of a long list costs more than reading it.
+    """
     elems = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: vtext(e))
     joined = F.array_join(F.filter(elems, lambda x: x.isNotNull()), sep)
-    return (F.when(k == "array", joined).when(k.isin("string", "scalar"), vtext(v))
-            .otherwise(F.lit("")))
+    return F.coalesce(joined, F.when(vkind(v).isin("string", "scalar"), vtext(v)), F.lit(""))
 
 
 def author_list(v: Column) -> Column:
@@ -52,9 +53,8 @@ def author_list(v: Column) -> Column:
     Only author objects count; a missing or null name part is ``''``. A value
     that is not a list gives ``''``.
     """
-    elems = F.try_variant_get(v, "$", "array<variant>")
-    objs = F.filter(elems, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    names = F.transform(objs, lambda e: F.btrim(
-        F.concat(F.coalesce(vfield(e, "$.lastName"), F.lit("")), F.lit(", "),
-                 F.coalesce(vfield(e, "$.firstName"), F.lit(""))), F.lit(", ")))
-    return F.when(vkind(v) == "array", F.array_join(names, "; ")).otherwise(F.lit(""))
+    elems = F.transform(F.try_variant_get(v, "$", "array<variant>"),
+                        lambda e: F.try_variant_get(e, "$", "struct<lastName: string, firstName: string>"))
+    names = F.transform(F.filter(elems, lambda e: e.isNotNull()), lambda e: F.btrim(
+        F.concat(F.coalesce(e["lastName"], F.lit("")), F.lit(", "), F.coalesce(e["firstName"], F.lit(""))), F.lit(", ")))
+    return F.coalesce(F.array_join(names, "; "), F.lit(""))

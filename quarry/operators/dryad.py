@@ -17,6 +17,7 @@ from quarry.functions.jsonvals import author_list, license_text, list_or_scalar_
 from quarry.functions.licence import is_open_license
 from quarry.operators.ordering import bounded_page_runs
 from quarry.operators.pages import settle_pages, settled_table
+from quarry.session import checkpoint_root
 from quarry.sources.responses import computed_once, file_listing_scan, search_items_of
 
 ITEM_SCHEMA = (
@@ -25,6 +26,7 @@ ITEM_SCHEMA = (
     "keywords: variant, fieldOfScience: variant, _links: variant>"
 )
 ITEM_KEY = ["run_id", "url", "attempt", "pos"]
+FOUND_COLUMNS = [*ITEM_KEY, "keyword", "keyword_rank", "page", "doi", "source_url"]      # what tells which record was seen first
 
 
 def dryad_base_url(repositories: DataFrame, name: str = vocab.JSON_SOURCE) -> Column:
@@ -130,10 +132,10 @@ def search_page_cutoff(responses: DataFrame, max_pages: int = vocab.MAX_SEARCH_P
     return search_cutoff_of(settled, max_pages)
 
 
-def settled_search_items(settled: DataFrame) -> DataFrame:
-    """Items of the deciding attempt of each successful search request."""
-    pages = settled.filter((F.col("kind") == "search") & F.col("ok")).withColumn("attempt", F.col("decided_attempt"))
-    return search_items_of(pages)
+def settled_search_items(settled: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
+    """Items of the deciding attempt of each search page that :func:`search_cutoff_of` may keep; others aren't parsed."""
+    pages = settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable") & F.col("page").between(1, max_pages))
+    return search_items_of(pages.withColumn("attempt", F.col("decided_attempt")))
 
 
 def harvested_records(settled: DataFrame, repositories: DataFrame,
@@ -143,10 +145,10 @@ def harvested_records(settled: DataFrame, repositories: DataFrame,
 
     ``settled`` is the output of :func:`quarry.operators.pages.settle_pages` with bodies.
     """
-    items = settled_search_items(settled)
-    pages = search_cutoff_of(settled, max_pages).select("run_id", "keyword", "page")
-    items = items.join(pages, ["run_id", "keyword", "page"], "left_semi")
-    return dataset_normalize(open_license_filter(items, markers), dryad_base_url(repositories))
+    kept = search_cutoff_of(settled, max_pages).select("run_id", "keyword", "page")
+    records = dataset_normalize(open_license_filter(settled_search_items(settled, max_pages), markers), dryad_base_url(repositories))
+    records = computed_once(records, page=F.col("page"))        # keeps the join above the parsing: it moves records, not page bodies
+    return records.join(kept, ["run_id", "keyword", "page"], "left_semi")
 
 
 def first_seen_dedup(records: DataFrame) -> DataFrame:
@@ -177,11 +179,9 @@ def term_yield(responses: DataFrame, repositories: DataFrame,
     settled = settled_table(responses.filter(F.col("kind") == "search"))
     pages = search_cutoff_of(settled, max_pages)
     pages_read = pages.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("pages_read"))
-    items = settled_search_items(settled).join(
-        pages.select("run_id", "keyword", "page"), ["run_id", "keyword", "page"], "left_semi")
-    open_items = open_license_filter(items)
-    hits = open_items.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("open_hits"))
-    recs = dataset_normalize(open_items, dryad_base_url(repositories))
+    checkpoint_root(responses.sparkSession)
+    recs = harvested_records(settled, repositories, max_pages).select(*FOUND_COLUMNS).checkpoint()      # read for both counts
+    hits = recs.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("open_hits"))
     new = (first_seen_dedup(recs).groupBy("run_id", F.col("query_string").alias("keyword"))
            .agg(F.count(F.lit(1)).alias("new_projects")))
     out = terms.join(pages_read, ["run_id", "keyword"], "left").join(hits, ["run_id", "keyword"], "left") \

@@ -194,7 +194,7 @@ def _settled(spark, root, kinds, with_body=True):
 def _first_seen(spark, root):
     t = _t(spark, root)
     settled = H.settle(t.responses.filter(F.col("kind") == "search"))
-    return D.first_seen_dedup(D.harvested_records(settled, t.repositories))
+    return D.first_seen_dedup(D.harvested_records(settled, t.repositories).select(*D.FOUND_COLUMNS))
 
 
 def first_seen_dedup(spark, root):
@@ -214,11 +214,16 @@ def term_yield(spark, root):
     return D.term_yield(t.responses, t.repositories)
 
 
+def _listed_records(settled, repositories):
+    """First-seen records with the links to their file listings, stored: the routes read them from there, not from the search pages."""
+    found = D.harvested_records(settled, repositories).select(*D.FOUND_COLUMNS, "files_href", "version_href")
+    return D.first_seen_dedup(found).select(*ITEM_KEY, "doi", "files_href", "version_href").checkpoint()
+
+
 def file_listing_resolve(spark, root):
     t = _t(spark, root)
     settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
-    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories))
-    return D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
+    return D.file_listing_resolve(_listed_records(settled, t.repositories), settled, D.dryad_base_url(t.repositories))
 
 
 def download_queue(spark, root):
@@ -350,7 +355,7 @@ def listing_route_summary(spark, root):
     """Per run, how many deduplicated JSON datasets found their file listing by each route, or none."""
     t = _t(spark, root)
     settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
-    recs = D.first_seen_dedup(D.harvested_records(settled, t.repositories)).select(*ITEM_KEY, "doi", "files_href", "version_href").checkpoint()
+    recs = _listed_records(settled, t.repositories)
     routes = D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
     key = ["run_id", "url", "attempt", "pos"]
     j = recs.select(*key).join(routes.select(*key, "route"), key, "left")

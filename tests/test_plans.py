@@ -74,3 +74,26 @@ def test_validation_summary_never_shuffles_bodies(spark, data_dir):
     df = response_validation(Tables(spark, os.path.join(data_dir, "sf0.001")).responses)
     inputs = exchange_inputs(formatted_plan(df))
     assert inputs and not any(re.search(r"\bbody#", i) for i in inputs)
+
+
+def body_scans(df):
+    """The scans of a formatted plan that read bodies."""
+    scans = re.findall(r"\(\d+\) Scan parquet.*?(?=\n\n)", formatted_plan(df), re.S)
+    return [s for s in scans if re.search(r"ReadSchema: .*\bbody:", s)]
+
+
+def test_listing_routes_read_stored_records(spark, data_dir):
+    df = q.file_listing_resolve(spark, os.path.join(data_dir, "sf0.001"))
+    assert body_scans(df) and "stash:datasets" not in formatted_plan(df)
+
+
+@pytest.mark.parametrize("name", ["first_seen_dedup", "source_union"])
+def test_first_seen_records_come_from_pages_within_the_limit_only(spark, data_dir, name):
+    df = getattr(q, name)(spark, os.path.join(data_dir, "sf0.001"))
+    searches = [s for s in body_scans(df) if "kind#" in s and "= search" in s]
+    assert searches and all("LessThanOrEqual(page,50)" in s and "usable" in s.split("PushedFilters")[1] for s in searches)
+    assert "lastName" not in formatted_plan(df)
+
+
+def test_term_yield_parses_search_pages_once(spark, data_dir):
+    assert not body_scans(q.term_yield(spark, os.path.join(data_dir, "sf0.001")))
