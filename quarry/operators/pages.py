@@ -20,7 +20,7 @@ from quarry.functions.text import py_strip
 from quarry.operators.requests import request_outcome
 from quarry.session import scratch_path
 from quarry.sources.responses import (CATALOGUE_LINK_PATTERN, catalogue_counts, json_documents,
-                                      oai_parsed, one_object, parse_oai)
+                                      oai_parsed, one_object, parse_oai, read_once)
 
 FLAG_NAMES = ["usable", "is_last", "token", "studies"]
 
@@ -34,9 +34,11 @@ def page_has_open_item(documents: Column, markers: list[str] | None = None) -> C
 
 
 def oai_token() -> Column:
-    x = parse_oai(F.col("body"))
-    token = py_strip(x["ListRecords"]["resumptionToken"]["_VALUE"])
-    return F.when(oai_parsed(x, F.col("body")) & (token != ""), token)
+    def stated(x):
+        token = py_strip(x["ListRecords"]["resumptionToken"]["_VALUE"])
+        return F.when(oai_parsed(x, F.col("body")) & (token != ""), token)
+
+    return read_once(parse_oai(F.col("body")), stated)
 
 
 def catalogue_is_last() -> Column:
@@ -55,8 +57,8 @@ def with_page_flags(df: DataFrame, markers: list[str] | None = None) -> DataFram
     The OAI token is parsed once; whether an OAI page is the last one reads it.
     """
     kind = F.col("kind")
-    df = df.withColumn("token", F.when(kind == "oai", oai_token())).withColumn("_documents", F.when(kind == "search", json_documents(F.col("body"))))
-    return (df.withColumn("usable", F.when(kind == "search", page_has_open_item(F.col("_documents"), markers))).drop("_documents")
+    usable = read_once(json_documents(F.col("body")), lambda documents: page_has_open_item(documents, markers))
+    return (df.withColumn("token", F.when(kind == "oai", oai_token())).withColumn("usable", F.when(kind == "search", usable))
             .withColumn("is_last", F.when(kind == "catalogue", catalogue_is_last())
                         .when(kind == "oai", F.col("token").isNull()))
             .withColumn("studies", F.when(kind == "catalogue", catalogue_studies())))
