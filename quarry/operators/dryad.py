@@ -87,9 +87,9 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
     Keeps the item key, its term and page alongside the record fields.
     """
     j = F.col("j")
-    doi, doi_url = doi_parts(_text_or_blank(j["identifier"]))
-    self_href = vfield(j["_links"], "$.self.href")
-    self_url = absolute_url(self_href, dryad_url)
+    open_items = open_items.withColumns({"identifier": _text_or_blank(j["identifier"]), "self_href": vfield(j["_links"], "$.self.href")})
+    doi, doi_url = doi_parts(F.col("identifier"))
+    self_url = absolute_url(F.col("self_href"), dryad_url)
     lic = F.col("license")
     return open_items.select(
         *ITEM_KEY, "keyword", "keyword_rank", "page",
@@ -112,6 +112,11 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
     )
 
 
+def within_page_limit(max_pages: int = vocab.MAX_SEARCH_PAGES) -> Column:
+    """True for landed rows that a harvest may read: search pages up to the limit, and all other kinds."""
+    return (F.col("kind") != "search") | F.col("page").between(1, max_pages)
+
+
 def search_cutoff_of(settled: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Kept search pages from settled requests carrying the ``usable`` page fact."""
     usable = settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable"))
@@ -176,7 +181,7 @@ def term_yield(responses: DataFrame, repositories: DataFrame,
 
     terms = (responses.filter(F.col("kind") == "search")
              .groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank")))
-    settled = settled_table(responses.filter(F.col("kind") == "search"))
+    settled = settled_table(responses.filter((F.col("kind") == "search") & within_page_limit(max_pages)))
     pages = search_cutoff_of(settled, max_pages)
     pages_read = pages.groupBy("run_id", "keyword").agg(F.count(F.lit(1)).alias("pages_read"))
     checkpoint_root(responses.sparkSession)

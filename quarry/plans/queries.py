@@ -193,7 +193,7 @@ def _settled(spark, root, kinds, with_body=True):
 
 def _first_seen(spark, root):
     t = _t(spark, root)
-    settled = H.settle(t.responses.filter(F.col("kind") == "search"))
+    settled = H.settle(t.responses.filter((F.col("kind") == "search") & D.within_page_limit()))
     return D.first_seen_dedup(D.harvested_records(settled, t.repositories).select(*D.FOUND_COLUMNS))
 
 
@@ -222,7 +222,7 @@ def _listed_records(settled, repositories):
 
 def file_listing_resolve(spark, root):
     t = _t(spark, root)
-    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
+    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS) & D.within_page_limit()))
     return D.file_listing_resolve(_listed_records(settled, t.repositories), settled, D.dryad_base_url(t.repositories))
 
 
@@ -354,7 +354,7 @@ def harvest_files(spark, root):
 def listing_route_summary(spark, root):
     """Per run, how many deduplicated JSON datasets found their file listing by each route, or none."""
     t = _t(spark, root)
-    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS)))
+    settled = H.settle(t.responses.filter(F.col("kind").isin(vocab.JSON_KINDS) & D.within_page_limit()))
     recs = _listed_records(settled, t.repositories)
     routes = D.file_listing_resolve(recs, settled, D.dryad_base_url(t.repositories))
     key = ["run_id", "url", "attempt", "pos"]
