@@ -1,4 +1,4 @@
-"""Landed documents are parsed once per step. All bodies are made up for the tests."""
+"""Landed documents are parsed once per step, and only those that a harvest can use. All bodies are made up for the tests."""
 
 import json
 
@@ -9,6 +9,8 @@ from quarry.operators.pages import with_page_flags
 from quarry.plans import harvest as H
 from quarry.sources.responses import oai_parsed, oai_records_of, one_root_element, parse_oai
 
+REPOSITORIES = "repository_id int, name string, url string"
+
 
 def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
@@ -38,3 +40,21 @@ def test_an_xml_body_counts_as_parsed_only_with_nothing_behind_its_root(spark):
     found = spark.createDataFrame([(b,) for b in bodies], "body string").select(
         "body", oai_parsed(parse_oai(body), body).alias("parsed"), F.coalesce(strictly, F.lit(False)).alias("strictly")).collect()
     assert [r.parsed for r in found] == [r.strictly for r in found] == [True] * 5 + [False] * 8
+
+
+def test_search_pages_past_the_limit_are_not_settled(spark):
+    landed = responses_df(spark, [search(1), search(2), search(3)])
+    repositories = spark.createDataFrame([(1, "Dryad", "https://datadryad.example")], REPOSITORIES)
+    harvest = H.numbered_harvest(landed, repositories, adapters=[H.json_adapter(max_pages=2)])
+    assert sorted(r.page for r in harvest.settled.collect()) == [1, 2]
+    assert sorted(r.doi for r in harvest.projects.collect()) == ["doi:10.1/1", "doi:10.1/2"]
+
+
+def test_projects_need_no_file_listings(spark, monkeypatch):
+    def looked_up(*_):
+        raise AssertionError("listings were looked up")
+
+    monkeypatch.setattr(H, "with_listings", looked_up)
+    repositories = spark.createDataFrame([(1, "Dryad", "https://datadryad.example")], REPOSITORIES)
+    tables = H.harvest_catalog(responses_df(spark, [search(1)]), repositories, sources=("Dryad",))
+    assert [r.doi for r in tables["projects"].collect()] == ["doi:10.1/1"]
