@@ -11,28 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import scratch_path
 
 
 def ordered_positions(df: DataFrame, order_cols: list[str], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order of ``order_cols`` (dense, unique).
 
-    The sorted rows are checkpointed to the shared checkpoint folder, so both
+    The sorted rows are written as Parquet to the shared checkpoint folder, so both
     passes over them (counting and numbering) see the same partitions, even if
-    an executor is lost and tasks rerun.
+    an executor is lost and tasks rerun. Every later use of the numbered rows reads only the columns it needs.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    path = scratch_path(spark, "ordered")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_mid", F.monotonically_increasing_id()))
-    stable = sorted_rows.checkpoint(eager=True)
+    sorted_rows.write.parquet(path)
+    stable = spark.read.schema(sorted_rows.schema).parquet(path)
     counts = stable.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = stable.join(F.broadcast(offsets.select("_pid", "_before", "_first")), "_pid")
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"), "_first").checkpoint()
+    out = stable.join(F.broadcast(offsets), "_pid")
     pos = F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1)
     return out.withColumn(name, pos.cast("bigint")).drop("_pid", "_mid", "_before", "_first")
 

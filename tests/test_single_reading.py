@@ -5,6 +5,7 @@ import json
 from landed_rows import response, responses_df
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import ordered_positions
 from quarry.operators.pages import with_page_flags
 from quarry.plans import harvest as H
 from quarry.sources.responses import oai_parsed, oai_records_of, one_root_element, parse_oai
@@ -58,3 +59,10 @@ def test_projects_need_no_file_listings(spark, monkeypatch):
     repositories = spark.createDataFrame([(1, "Dryad", "https://datadryad.example")], REPOSITORIES)
     tables = H.harvest_catalog(responses_df(spark, [search(1)]), repositories, sources=("Dryad",))
     assert [r.doi for r in tables["projects"].collect()] == ["doi:10.1/1"]
+
+
+def test_numbered_rows_are_read_without_the_columns_that_are_not_asked_for(spark):
+    numbered = ordered_positions(spark.createDataFrame([(2, "long"), (1, "text")], "a int, description string"), ["a"])
+    assert sorted((r.a, r.position, r.description) for r in numbered.collect()) == [(1, 1, "text"), (2, 2, "long")]
+    read = numbered.select("a", "position")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in read and "description" not in read
