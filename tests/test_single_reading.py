@@ -5,6 +5,7 @@ import json
 from landed_rows import response, responses_df
 from pyspark.sql import functions as F
 
+from quarry.functions.text import py_strip
 from quarry.operators.ordering import ordered_positions
 from quarry.operators.pages import with_page_flags
 from quarry.plans import harvest as H
@@ -66,3 +67,11 @@ def test_numbered_rows_are_read_without_the_columns_that_are_not_asked_for(spark
     assert sorted((r.a, r.position, r.description) for r in numbered.collect()) == [(1, 1, "text"), (2, 2, "long")]
     read = numbered.select("a", "position")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in read and "description" not in read
+
+
+def test_text_is_stripped_at_its_ends_without_a_search_through_it(spark):
+    blank = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    texts = [blank + "a" + blank + "b" + blank, blank, "", "\u200ba\u180e", "a", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", py_strip(F.col("t")).alias("s"))
+    assert [r.s for r in found.collect()] == [t and t.strip() for t in texts]
+    assert "regexp_replace" not in optimized(found)
