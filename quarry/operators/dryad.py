@@ -21,8 +21,8 @@ from quarry.session import checkpoint_root
 from quarry.sources.responses import computed_once, file_listing_scan, search_items_of
 
 ITEM_SCHEMA = (
-    "struct<identifier: variant, title: variant, abstract: variant, description: variant, "
-    "license: variant, publicationDate: variant, lastModificationDate: variant, authors: variant, "
+    "struct<identifier: variant, title: string, abstract: string, description: string, "
+    "license: variant, publicationDate: string, lastModificationDate: string, authors: variant, "
     "keywords: variant, fieldOfScience: variant, _links: variant>"
 )
 ITEM_KEY = ["run_id", "url", "attempt", "pos"]
@@ -35,7 +35,9 @@ def dryad_base_url(repositories: DataFrame, name: str = vocab.JSON_SOURCE) -> Co
 
 
 def parse_items(items: DataFrame) -> DataFrame:
-    """Read each item's fields once into a struct of variants (column ``j``)."""
+    """Read each item's fields once into a struct (column ``j``); fields whose type differs from item to item are variants."""
+    if items.schema["item"].dataType.typeName() == "struct":
+        return items.withColumnRenamed("item", "j")
     item = F.parse_json("item") if items.schema["item"].dataType.typeName() == "string" else F.col("item")
     return computed_once(items, j=F.try_variant_get(item, "$", ITEM_SCHEMA)).drop("item")
 
@@ -73,12 +75,8 @@ def doi_normalize(items: DataFrame) -> DataFrame:
                       percent_encode(doi).alias("doi_encoded"))
 
 
-def _text_or_blank(v: Column) -> Column:
-    return F.coalesce(vtext(v), F.lit(""))
-
-
-def _first_text(*vs: Column) -> Column:
-    return F.coalesce(*[F.when(vtext(v) != "", vtext(v)) for v in vs], F.lit(""))
+def _first_text(*texts: Column) -> Column:
+    return F.coalesce(*[F.when(t != "", t) for t in texts], F.lit(""))
 
 
 def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
@@ -87,7 +85,7 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
     Keeps the item key, its term and page alongside the record fields.
     """
     j = F.col("j")
-    open_items = open_items.withColumns({"identifier": _text_or_blank(j["identifier"]), "self_href": vfield(j["_links"], "$.self.href")})
+    open_items = open_items.withColumns({"identifier": F.coalesce(vtext(j["identifier"]), F.lit("")), "self_href": vfield(j["_links"], "$.self.href")})
     doi, doi_url = doi_parts(F.col("identifier"))
     self_url = absolute_url(F.col("self_href"), dryad_url)
     lic = F.col("license")
@@ -96,7 +94,7 @@ def dataset_normalize(open_items: DataFrame, dryad_url: Column) -> DataFrame:
         F.lit(vocab.JSON_SOURCE).alias("source"),
         doi.alias("doi"),
         F.when(self_url != "", self_url).otherwise(doi_url).alias("source_url"),
-        _text_or_blank(j["title"]).alias("project_title"),
+        F.coalesce(j["title"], F.lit("")).alias("project_title"),
         _first_text(j["abstract"], j["description"]).alias("project_description"),
         _first_text(j["publicationDate"], j["lastModificationDate"]).alias("publication_date"),
         author_list(j["authors"]).alias("authors"),
@@ -140,7 +138,7 @@ def search_page_cutoff(responses: DataFrame, max_pages: int = vocab.MAX_SEARCH_P
 def settled_search_items(settled: DataFrame, max_pages: int = vocab.MAX_SEARCH_PAGES) -> DataFrame:
     """Items of the deciding attempt of each search page that :func:`search_cutoff_of` may keep; others aren't parsed."""
     pages = settled.filter((F.col("kind") == "search") & F.col("ok") & F.col("usable") & F.col("page").between(1, max_pages))
-    return search_items_of(pages.withColumn("attempt", F.col("decided_attempt")))
+    return search_items_of(pages.withColumn("attempt", F.col("decided_attempt")), ITEM_SCHEMA)
 
 
 def harvested_records(settled: DataFrame, repositories: DataFrame,

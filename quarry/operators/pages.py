@@ -27,9 +27,8 @@ FLAG_NAMES = ["usable", "is_last", "token", "studies"]
 
 def page_has_open_item(documents: Column, markers: list[str] | None = None) -> Column:
     """True when the body, with its parsed ``documents``, is one JSON object, with nothing behind it, that lists a dataset under an open licence."""
-    items = F.try_variant_get(F.get(documents, 0), '$._embedded["stash:datasets"]', "array<variant>")
-    licence = lambda x: F.array(F.try_variant_get(x, "$.license", "variant"))       # in an array, so that it is looked up once
-    is_open = F.exists(items, lambda x: F.exists(licence(x), lambda v: is_open_license(license_text(v), markers)))
+    items = F.try_variant_get(F.get(documents, 0), '$._embedded["stash:datasets"]', "array<struct<license: variant>>")
+    is_open = F.exists(items, lambda x: is_open_license(license_text(x["license"]), markers))
     return one_object(documents, F.col("body")) & F.coalesce(is_open, F.lit(False))
 
 

@@ -9,7 +9,7 @@ from quarry.functions.text import py_strip
 from quarry.operators.ordering import ordered_positions
 from quarry.operators.pages import with_page_flags
 from quarry.plans import harvest as H
-from quarry.sources.responses import oai_parsed, oai_records_of, one_root_element, parse_oai
+from quarry.sources.responses import file_listing_elements, oai_parsed, oai_records_of, one_root_element, parse_oai
 
 REPOSITORIES = "repository_id int, name string, url string"
 
@@ -69,6 +69,13 @@ def test_numbered_rows_are_read_without_the_columns_that_are_not_asked_for(spark
     assert "ReadSchema" in read and "description" not in read
 
 
+def test_items_are_not_copied_whole_out_of_their_page(spark):
+    pages = responses_df(spark, [search(1)])
+    settled = pages.withColumns({"ok": F.lit(True), "usable": F.lit(True), "decided_attempt": F.col("attempt")})
+    for read in (with_page_flags(pages).select("usable"), H.D.settled_search_items(settled), file_listing_elements(pages, F.lit("https://datadryad.example"))):
+        assert "ArrayType(VariantType,true), false" not in optimized(read)
+
+
 def test_text_is_stripped_at_its_ends_without_a_search_through_it(spark):
     blank = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
     texts = [blank + "a" + blank + "b" + blank, blank, "", "\u200ba\u180e", "a", None]
